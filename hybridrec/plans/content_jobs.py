@@ -43,3 +43,73 @@ def recommend_content(spark: SparkSession, tables_dir: str, n: int = 5,
     """Content-based lists for every light user."""
     return content.recommend_content_for_light_users(read_table(spark, tables_dir, "ratings"),
                                                      read_table(spark, tables_dir, "movies"), n, threshold)
+
+
+# Reference SQL (DuckDB).  Among the tokens genre labels can produce, 'no' is
+# the only English stop word, so the reference filters just that one.
+
+GENRE_TOKENS_SQL = """
+SELECT item_id,
+       list_filter(regexp_extract_all(lower(coalesce(genres, '')), '[\\p{L}\\p{N}_]{2,}'), lambda t: t <> 'no') AS tokens
+FROM movies
+"""
+
+GENRE_IDF_SQL = """
+WITH t AS (""" + GENRE_TOKENS_SQL + """),
+     d AS (SELECT DISTINCT item_id, unnest(tokens) AS term FROM t)
+SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM movies)) / (1 + count(*))) + 1 AS idf
+FROM d GROUP BY term
+"""
+
+ITEM_GENRE_TFIDF_SQL = """
+WITH t AS (""" + GENRE_TOKENS_SQL + """),
+     i AS (""" + GENRE_IDF_SQL + """),
+     tf AS (SELECT item_id, term, count(*) AS tf FROM (SELECT item_id, unnest(tokens) AS term FROM t) GROUP BY ALL),
+     raw AS (SELECT item_id, term, tf * idf AS raw FROM tf JOIN i USING (term))
+SELECT item_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY item_id)) AS weight FROM raw
+"""
+
+# Brute force over all item pairs: fine for test tables, quadratic in the catalog.
+ALL_PAIR_SCORES_SQL = """
+WITH w AS (""" + ITEM_GENRE_TFIDF_SQL + """),
+     pos AS (SELECT a.item_id AS seed, b.item_id AS other, sum(a.weight * b.weight) AS score
+             FROM w a JOIN w b USING (term) GROUP BY ALL)
+SELECT s.item_id AS seed, o.item_id AS other, coalesce(pos.score, 0.0) AS score
+FROM movies s CROSS JOIN movies o LEFT JOIN pos ON pos.seed = s.item_id AND pos.other = o.item_id
+"""
+
+NEAREST_TEN_SQL = """
+WITH p AS (""" + ALL_PAIR_SCORES_SQL + """)
+SELECT seed AS item_id, rank, other AS neighbor_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed ORDER BY round(score, 9) DESC, other) AS rank
+  FROM p WHERE other <> seed) WHERE rank <= 10
+"""
+
+NEAREST_TEN_AFTER_FIRST_SQL = """
+WITH p AS (""" + ALL_PAIR_SCORES_SQL + """)
+SELECT seed AS item_id, pos - 1 AS rank, other AS neighbor_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed ORDER BY round(score, 9) DESC, other) AS pos
+  FROM p) WHERE pos BETWEEN 2 AND 11
+"""
+
+NEAREST_TEN_BY_TITLE_SQL = """
+WITH n AS (""" + NEAREST_TEN_SQL + """)
+SELECT s.title AS query_title, s.item_id AS seed_id, n.rank, o.item_id, o.title, o.genres, n.score
+FROM movies s JOIN n ON n.item_id = s.item_id JOIN movies o ON o.item_id = n.neighbor_id
+WHERE s.title IS NOT NULL
+"""
+
+LIGHT_USER_CONTENT_LISTS_SQL = """
+WITH p AS (""" + ALL_PAIR_SCORES_SQL + """),
+     nearest AS (SELECT seed, other FROM (
+       SELECT *, row_number() OVER (PARTITION BY seed ORDER BY round(score, 9) DESC, other) AS r
+       FROM p WHERE other <> seed) WHERE r = 1),
+     light AS (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) <= 200),
+     seeds AS (SELECT user_id, item_id, row_number() OVER (
+                 PARTITION BY user_id ORDER BY rating DESC NULLS LAST, item_id) AS rank
+               FROM ratings WHERE user_id IN (SELECT user_id FROM light)
+                 AND item_id IN (SELECT item_id FROM movies))
+SELECT s.user_id, s.rank, m.item_id, CAST(NULL AS DOUBLE) AS rating, m.title, m.genres
+FROM seeds s JOIN nearest n ON n.seed = s.item_id JOIN movies m ON m.item_id = n.other
+WHERE s.rank <= 5
+"""

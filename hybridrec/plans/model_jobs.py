@@ -135,3 +135,44 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
     fitted = collaborative.fit_als(cohort, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"])
     save_factor_tables(fitted, output)
     return spark.read.parquet(f"{output}/tuning_report")
+
+
+# Reference SQL (DuckDB).  Scores are exact: factors are multiples of 1/64.
+
+RATED_PAIR_SCORES_SQL = """
+SELECT r.user_id, r.item_id, r.rating,
+       list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[]) AS prediction
+FROM ratings r JOIN user_factors u ON u.id = r.user_id JOIN item_factors i ON i.id = r.item_id
+"""
+
+HEAVY_HOLDOUT_RMSE_SQL = """
+WITH heavy AS (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) > 200),
+     t AS (SELECT * FROM ratings WHERE user_id IN (SELECT user_id FROM heavy) AND rating IS NOT NULL
+             AND ('0x' || substr(md5('2020:' || user_id || ':' || item_id), 1, 8))::BIGINT % 10000 >= 8000),
+     s AS (SELECT t.rating, list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[]) AS prediction
+           FROM t JOIN user_factors u ON u.id = t.user_id JOIN item_factors i ON i.id = t.item_id)
+SELECT count(*) AS scored, sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse FROM s
+"""
+
+# Ties in score make the exact ids at a rank open; compare scores per rank.
+MODEL_TOP_TEN_SQL = """
+WITH s AS (SELECT u.id AS user_id, i.id AS item_id, list_dot_product(u.features, i.features) AS score
+           FROM user_factors u CROSS JOIN item_factors i)
+SELECT user_id, rank, item_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM s)
+WHERE rank <= 10
+"""
+
+MODEL_GAPS_SQL = """
+WITH act AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id)
+SELECT 'user' AS kind, user_id AS id, 'heavy_without_factors' AS status FROM act
+  WHERE n > 200 AND user_id NOT IN (SELECT id FROM user_factors)
+UNION ALL SELECT 'user', id, 'factors_without_ratings' FROM user_factors WHERE id NOT IN (SELECT user_id FROM act)
+UNION ALL SELECT 'item', item_id, 'cold_item' FROM movies WHERE item_id NOT IN (SELECT id FROM item_factors)
+UNION ALL SELECT 'item', id, 'factors_not_in_catalog' FROM item_factors WHERE id NOT IN (SELECT item_id FROM movies)
+"""
+
+PUBLISHED_FACTORS_SQL = """
+SELECT 'user' AS kind, id, features FROM user_factors
+UNION ALL SELECT 'item' AS kind, id, features FROM item_factors
+"""

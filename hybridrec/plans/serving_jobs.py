@@ -96,3 +96,77 @@ def unanswered_request_users(spark: SparkSession, tables_dir: str, n: int = 5,
               .when(F.col("cohort") == "light", F.lit("no_seed"))
               .otherwise(F.lit("no_catalog_item")))
     return missing.select("request_id", "position", "user_ref", reason.alias("reason"))
+
+
+# Reference SQL (DuckDB).  Ties in model scores make the ids at a rank open.
+
+REQUEST_USERS_SQL = """
+WITH t AS (SELECT *, regexp_replace(user_ref, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS s
+           FROM rec_requests)
+SELECT request_id, position, user_ref,
+       CASE WHEN regexp_full_match(s, '[0-9]+(\\.0+)?')
+            THEN TRY_CAST(regexp_extract(s, '^([0-9]+)', 1) AS BIGINT) END AS user_id
+FROM t
+"""
+
+RESOLVED_REQUEST_USERS_SQL = """
+WITH p AS (""" + REQUEST_USERS_SQL + """)
+SELECT request_id, user_id, min(position) AS first_position FROM p
+WHERE user_id IN (SELECT user_id FROM ratings) GROUP BY request_id, user_id
+"""
+
+_USER_LISTS_SQL = """
+act AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id),
+scores AS (SELECT u.id AS user_id, i.id AS item_id, list_dot_product(u.features, i.features) AS score
+           FROM user_factors u CROSS JOIN item_factors i
+           WHERE u.id IN (SELECT user_id FROM act WHERE n > 200)),
+als AS (SELECT user_id, 'ALS' AS algo, rank, item_id, score::DOUBLE AS rating FROM (
+          SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM scores)
+        WHERE rank <= {n} AND item_id IN (SELECT item_id FROM movies)),
+pairs AS (SELECT a.item_id AS seed, b.item_id AS other, sum(a.weight * b.weight) AS score
+          FROM w a JOIN w b USING (term) GROUP BY ALL),
+nearest AS (SELECT seed, other FROM (
+          SELECT s.item_id AS seed, o.item_id AS other, coalesce(pairs.score, 0.0) AS score,
+                 row_number() OVER (PARTITION BY s.item_id ORDER BY round(coalesce(pairs.score, 0.0), 9) DESC,
+                                    o.item_id) AS r
+          FROM movies s CROSS JOIN movies o LEFT JOIN pairs ON pairs.seed = s.item_id AND pairs.other = o.item_id
+          WHERE o.item_id <> s.item_id) WHERE r = 1),
+seeds AS (SELECT user_id, item_id, row_number() OVER (
+            PARTITION BY user_id ORDER BY rating DESC NULLS LAST, item_id) AS rank
+          FROM ratings WHERE user_id IN (SELECT user_id FROM act WHERE n <= 200)
+            AND item_id IN (SELECT item_id FROM movies)),
+cb AS (SELECT s.user_id, 'CB' AS algo, s.rank, n.other AS item_id, CAST(NULL AS DOUBLE) AS rating
+       FROM seeds s JOIN nearest n ON n.seed = s.item_id WHERE s.rank <= {n}),
+lists AS (SELECT l.*, m.title, m.genres FROM (SELECT * FROM als UNION ALL SELECT * FROM cb) l
+          JOIN movies m USING (item_id))
+"""
+
+
+def _with_weights(tfidf_sql: str) -> str:
+    return "w AS (" + tfidf_sql + "),"
+
+
+def stored_lists_sql(n: int = 10) -> str:
+    """Reference SQL of every user's lists of depth ``n``."""
+    from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
+    return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=n)
+            + "SELECT user_id, algo, rank, item_id, rating, title, genres FROM lists")
+
+
+def request_answers_sql(n: int = 5) -> str:
+    """Reference SQL of the answers to every request."""
+    from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
+    return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=n)
+            + ", r AS (" + RESOLVED_REQUEST_USERS_SQL + ")"
+            + " SELECT r.request_id, l.user_id, l.algo, l.rank, l.item_id, l.rating, l.title, l.genres"
+            + " FROM r JOIN lists l USING (user_id)")
+
+
+def stored_lookup_sql(n: int = 5) -> str:
+    """Reference SQL of answers from stored lists of depth 10: the ``n`` lowest stored ranks."""
+    from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
+    return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=10)
+            + ", q AS (SELECT DISTINCT request_id, user_id FROM (" + REQUEST_USERS_SQL + ") WHERE user_id IS NOT NULL)"
+            + " SELECT request_id, user_id, algo, rank, item_id, rating, title, genres FROM ("
+            + "   SELECT q.request_id, l.*, row_number() OVER (PARTITION BY q.request_id, l.user_id, l.algo"
+            + "     ORDER BY l.rank) AS pos FROM q JOIN lists l USING (user_id)) WHERE pos <= " + str(n))
