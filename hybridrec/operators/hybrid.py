@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hybridrec import schemas
 from hybridrec.operators.activity import DEFAULT_THRESHOLD, user_activity
 from hybridrec.operators.collaborative import recommend_top
-from hybridrec.operators.content import recommend_content
+from hybridrec.operators.content import best_rated, in_catalog, recommend_for_seeds
 from hybridrec.operators.requests import resolve_request_users
 
 REC_COLUMNS = [f.name for f in schemas.RECOMMENDATIONS.fields]
@@ -29,10 +29,32 @@ def als_lists(model: ALSModel, users: DataFrame, movies: DataFrame, n: int) -> D
                     F.col("score").cast("double").alias("rating"), "title", "genres"))
 
 
-def cb_lists(light_ratings: DataFrame, movies: DataFrame, n: int, neighbors: DataFrame | None = None) -> DataFrame:
-    """Content rows for the users whose ratings rows are given."""
-    return (recommend_content(light_ratings, movies, n, neighbors)
-            .select("user_id", F.lit("CB").alias("algo"), "rank", "item_id", "rating", "title", "genres"))
+def serving_state(ratings: DataFrame, movies: DataFrame, n: int,
+                  threshold: int = DEFAULT_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """``(activity, seeds)``: every user's row count and cohort, and the light users'
+    ``n`` best-rated catalog items (``user_id, rank, item_id``).
+
+    Both are keyed by user and much smaller than the ratings, so a serving
+    job can build them once and answer many requests from them.
+    """
+    activity = user_activity(ratings, threshold)
+    light = activity.where(F.col("cohort") == "light").select("user_id")
+    light_rows = ratings.join(light, "user_id", "left_semi")
+    seeds = best_rated(in_catalog(light_rows, movies), n).select("user_id", "rank", "item_id")
+    return activity, seeds
+
+
+def lists_from_state(activity: DataFrame, seeds: DataFrame, movies: DataFrame, model: ALSModel, n: int,
+                     users: DataFrame | None = None, neighbors: DataFrame | None = None) -> DataFrame:
+    """Lists (``REC_COLUMNS``) for ``users`` (every user in ``activity`` when None)."""
+    if users is not None:
+        wanted = users.select("user_id").distinct()
+        activity = activity.join(wanted, "user_id", "left_semi")
+        seeds = seeds.join(wanted, "user_id", "left_semi")
+    heavy = activity.where(F.col("cohort") == "heavy").select("user_id")
+    content_rows = (recommend_for_seeds(seeds, movies, neighbors)
+                    .select("user_id", F.lit("CB").alias("algo"), "rank", "item_id", "rating", "title", "genres"))
+    return als_lists(model, heavy, movies, n).unionByName(content_rows)
 
 
 def recommend_users(ratings: DataFrame, movies: DataFrame, model: ALSModel, n: int,
@@ -40,16 +62,21 @@ def recommend_users(ratings: DataFrame, movies: DataFrame, model: ALSModel, n: i
                     neighbors: DataFrame | None = None) -> DataFrame:
     """Lists for ``users`` (all users in ``ratings`` when None): ``REC_COLUMNS``.
 
-    With ``users`` given, only those users' ratings rows are read into the
-    plan (a semi-join the planner can broadcast or turn into a runtime
-    filter), so the cost follows the request, not the table.
+    With ``users`` given, only those users' ratings rows enter the plan (a
+    semi-join the planner can broadcast or turn into a runtime filter), so
+    the cost follows the request, not the table.
     """
     rows = ratings if users is None else ratings.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    activity = user_activity(rows, threshold)
-    heavy = activity.where(F.col("cohort") == "heavy").select("user_id")
-    light = activity.where(F.col("cohort") == "light").select("user_id")
-    light_rows = rows.join(light, "user_id", "left_semi")
-    return als_lists(model, heavy, movies, n).unionByName(cb_lists(light_rows, movies, n, neighbors))
+    activity, seeds = serving_state(rows, movies, n, threshold)
+    return lists_from_state(activity, seeds, movies, model, n, neighbors=neighbors)
+
+
+def answer_requests(resolved: DataFrame, activity: DataFrame, seeds: DataFrame, movies: DataFrame,
+                    model: ALSModel, n: int, neighbors: DataFrame | None = None) -> DataFrame:
+    """Answers for resolved ``request_id, user_id`` rows from a serving state."""
+    lists = lists_from_state(activity, seeds, movies, model, n, users=resolved, neighbors=neighbors)
+    return (resolved.select("request_id", "user_id").distinct().join(lists, "user_id")
+            .select("request_id", *REC_COLUMNS))
 
 
 def recommend_on_request(requests: DataFrame, ratings: DataFrame, movies: DataFrame, model: ALSModel,
