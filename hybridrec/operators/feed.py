@@ -22,9 +22,9 @@ from hybridrec.operators.quality import latest_ratings
 PAIR = ["user_id", "item_id"]
 
 
-def is_valid_event(action=F.col("action"), rating=F.col("rating")):
+def is_valid_event(action: str = "action", rating: str = "rating"):
     """True for 'remove', and for 'rate' with a rating on the half-step scale."""
-    return (action == "remove") | ((action == "rate") & is_half_step(rating))
+    return (F.col(action) == "remove") | ((F.col(action) == "rate") & is_half_step(F.col(rating)))
 
 
 def feed_problems(feed: DataFrame) -> DataFrame:

@@ -41,21 +41,28 @@ def _signatures(tokens: DataFrame) -> DataFrame:
     return tokens.select("item_id", F.array_join(F.array_sort("tokens"), " ").alias("signature"))
 
 
-def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True) -> tuple[DataFrame, DataFrame]:
-    """``(item_signature, lists)``: each item's signature, and per signature its
-    ``depth`` best items ``signature, pos, neighbor_id, score`` (seed items included)."""
+def signature_vectors(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(item_signature, weights)``: each item's signature and each signature's
+    unit TF-IDF vector ``signature, term, weight`` (idf fitted on the whole catalog)."""
     tokens = genre_tokens(movies)
     item_sig = _signatures(tokens)
     sig_tokens = (item_sig.select("signature").distinct()
                   .withColumn("tokens", F.filter(F.split("signature", " "), lambda t: t != "")))
-    weights = term_weights(sig_tokens, genre_idf(tokens), key="signature")
+    return item_sig, term_weights(sig_tokens, genre_idf(tokens), key="signature")
+
 
+def exact_signature_scores(weights: DataFrame) -> DataFrame:
+    """Cosine of every pair of signatures sharing a term: ``seed_sig, target_sig, score``."""
     left = weights.select(F.col("signature").alias("seed_sig"), "term", F.col("weight").alias("w1"))
     right = weights.select(F.col("signature").alias("target_sig"), "term", F.col("weight").alias("w2"))
-    sig_scores = (left.join(right, "term")
-                  .groupBy("seed_sig", "target_sig")
-                  .agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
+    return (left.join(right, "term")
+            .groupBy("seed_sig", "target_sig")
+            .agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
 
+
+def neighbor_lists(item_sig: DataFrame, sig_scores: DataFrame, depth: int, pad: bool = True) -> DataFrame:
+    """Per signature its ``depth`` best items ``signature, pos, neighbor_id, score``
+    (seed items included), from signature-pair scores."""
     members = _ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth, "member_rank")
     first_member = members.where(F.col("member_rank") == 1).select(
         F.col("signature").alias("target_sig"), F.col("item_id").alias("first_id"))
@@ -75,7 +82,24 @@ def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True) -> tupl
                       .groupBy("seed_sig", "neighbor_id").agg(F.max("score").alias("score")))
 
     lists = _ranked(candidates, "seed_sig", "score", "neighbor_id", depth, "pos")
-    return item_sig, lists.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
+    return lists.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
+
+
+def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(item_signature, lists)`` with exact signature scores."""
+    item_sig, weights = signature_vectors(movies)
+    return item_sig, neighbor_lists(item_sig, exact_signature_scores(weights), depth, pad)
+
+
+def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str) -> DataFrame:
+    per_item = salted_join(item_sig, lists, "signature", hot=_busiest_signatures(item_sig))
+    if self_match == "exclude":
+        kept = per_item.where(F.col("neighbor_id") != F.col("item_id"))
+        ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy("pos")))
+    else:
+        ranked = per_item.withColumn("rank", F.col("pos") - 1)
+    return (ranked.where((F.col("rank") >= 1) & (F.col("rank") <= k))
+            .select("item_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score"))
 
 
 def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", pad: bool = True) -> DataFrame:
@@ -89,16 +113,7 @@ def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", p
     if self_match not in ("exclude", "drop_first"):
         raise ValueError(f"self_match must be 'exclude' or 'drop_first', not {self_match!r}")
     item_sig, lists = signature_neighbors(movies, k + 1, pad)
-    per_item = salted_join(item_sig, lists, "signature",
-                           hot=_busiest_signatures(item_sig))
-    if self_match == "exclude":
-        kept = per_item.where(F.col("neighbor_id") != F.col("item_id"))
-        ranked = kept.withColumn("rank", F.row_number().over(
-            Window.partitionBy("item_id").orderBy("pos")))
-    else:
-        ranked = per_item.withColumn("rank", F.col("pos") - 1)
-    return (ranked.where((F.col("rank") >= 1) & (F.col("rank") <= k))
-            .select("item_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score"))
+    return _per_item(item_sig, lists, k, self_match)
 
 
 def _busiest_signatures(item_sig: DataFrame, limit: int = 1000) -> DataFrame:
@@ -120,3 +135,41 @@ def similar_to_title(movies: DataFrame, k: int = 10) -> DataFrame:
     return (seeds.join(lists, "seed_id")
             .join(movies, "item_id")
             .select("query_title", "seed_id", "rank", "item_id", "title", "genres", "score"))
+
+
+def pruned_signature_scores(weights: DataFrame, postings: int) -> DataFrame:
+    """Cosine of candidate signature pairs only: ``seed_sig, target_sig, score``.
+
+    Each term keeps a posting list of its ``postings`` signatures with the
+    largest weight for it; a seed's candidates are the signatures on the
+    posting lists of its terms, plus itself.  A popular term therefore
+    contributes at most ``postings`` candidates per seed instead of every
+    signature that contains it, and each candidate's score is still the
+    exact dot product over all shared terms.
+    """
+    top = _ranked(weights, "term", "weight", "signature", postings, "p_rank")
+    seeds = weights.select(F.col("signature").alias("seed_sig"), "term")
+    pairs = (seeds.join(top.select("term", F.col("signature").alias("target_sig")), "term")
+             .select("seed_sig", "target_sig")
+             .unionByName(weights.select(F.col("signature").alias("seed_sig"),
+                                         F.col("signature").alias("target_sig")))
+             .distinct())
+    left = weights.select(F.col("signature").alias("seed_sig"), "term", F.col("weight").alias("w1"))
+    right = weights.select(F.col("signature").alias("target_sig"), "term", F.col("weight").alias("w2"))
+    return (pairs.join(left, "seed_sig").join(right, ["target_sig", "term"])
+            .groupBy("seed_sig", "target_sig").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
+
+
+def approx_similar_items(movies: DataFrame, k: int = 10, postings: int = 64) -> DataFrame:
+    """Approximate ``k`` nearest items per catalog item, seed excluded, positive scores only.
+
+    Candidates come from truncated posting lists (see
+    :func:`pruned_signature_scores`), so the work per seed is bounded by its
+    number of terms times ``postings`` whatever the catalog size.  Returned
+    scores are exact; only neighbours outside every candidate list can be
+    missed.  With ``postings > k`` a seed with at least ``k`` positive-score
+    items still gets ``k`` rows.
+    """
+    item_sig, weights = signature_vectors(movies)
+    lists = neighbor_lists(item_sig, pruned_signature_scores(weights, postings), k + 1, pad=False)
+    return _per_item(item_sig, lists, k, "exclude")

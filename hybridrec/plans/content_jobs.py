@@ -113,3 +113,8 @@ SELECT s.user_id, s.rank, m.item_id, CAST(NULL AS DOUBLE) AS rating, m.title, m.
 FROM seeds s JOIN nearest n ON n.seed = s.item_id JOIN movies m ON m.item_id = n.other
 WHERE s.rank <= 5
 """
+
+
+def approx_similar_items(spark: SparkSession, tables_dir: str, k: int = 10, postings: int = 64) -> DataFrame:
+    """Approximate ten most similar items per catalog item, with bounded work per seed."""
+    return similarity.approx_similar_items(read_table(spark, tables_dir, "movies"), k, postings)
