@@ -1,23 +1,30 @@
-"""Exact k-nearest catalog items by cosine of genre TF-IDF vectors.
+"""k-nearest catalog items by cosine of genre TF-IDF vectors.
 
 Items with the same token multiset (their *signature*) have the same vector,
-and catalogs hold far fewer signatures than items, so similarity is computed
-between signatures, never between all item pairs:
-
-1. Scores between signatures that share a term: a join on ``term`` and a sum
-   of weight products.  Vectors are unit length, so that sum is the cosine.
-2. Per seed signature, the best ``k + 1`` target signatures by rounded score,
-   then lowest member id.  No item outside them can reach the top ``k + 1``.
-3. Those targets expand to their ``k + 1`` lowest member ids; padding adds
-   the catalog's ``k + 1`` lowest ids at score 0 (items sharing no term).
-4. The top ``k + 1`` per seed signature go back to every seed item, which
-   drops itself (or whatever comes first) and keeps ``k``.
-
-Ranks order by score rounded to nine decimals, descending, then item id
-ascending.  The rounding makes ties between equal vectors exact.  Every top-k
-step is a ``row_number`` filter, which Spark plans as a partial group limit
-before the shuffle, so a signature holding a large share of the catalog does
-not end up whole in one task.
+so neighbours are searched between signatures and then expanded to items.
+
+The search never pairs every signature with every other one that shares a
+term.  It follows the threshold algorithm (Fagin, Lotem and Naor, 2001):
+
+1. Each term has a posting list of signatures ordered by their weight for
+   that term.  A round reads every posting list to depth ``d``.
+2. A seed signature's candidates are the signatures on the read part of the
+   posting lists of its terms, plus itself; each candidate gets its exact
+   score (a sum of weight products over shared terms).
+3. No unread signature can score more than the bound
+   ``sum over the seed's terms of seed weight x next unread weight``.  A seed
+   is resolved when its ``k + 1``-th best candidate item scores above the
+   bound (after rounding), or when all its posting lists are read.
+4. Unresolved seeds go to the next round with a deeper ``d``.
+
+Work per seed is its number of terms times ``d``, whatever the catalog
+size; the approximate search is a single round at a fixed depth.
+
+Candidate signatures expand to their ``k + 1`` lowest member ids; padding
+adds the catalog's lowest ids at score 0 (items sharing no term).  Ranks order
+by score rounded to nine decimals, descending, then item id ascending, so
+equal vectors tie exactly.  Every top-k is a ``row_number`` filter, which
+Spark plans as a partial group limit before the shuffle.
 """
 
 from __future__ import annotations
@@ -25,8 +32,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hybridrec.operators.skew import salted_join
+from hybridrec.operators.skew import hot_keys, salted_join
 from hybridrec.operators.tfidf import genre_idf, genre_tokens, term_weights
+from hybridrec.session import materialize
 
 SCORE_DECIMALS = 9
 
@@ -51,44 +59,172 @@ def signature_vectors(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     return item_sig, term_weights(sig_tokens, genre_idf(tokens), key="signature")
 
 
-def exact_signature_scores(weights: DataFrame) -> DataFrame:
-    """Cosine of every pair of signatures sharing a term: ``seed_sig, target_sig, score``."""
-    left = weights.select(F.col("signature").alias("seed_sig"), "term", F.col("weight").alias("w1"))
-    right = weights.select(F.col("signature").alias("target_sig"), "term", F.col("weight").alias("w2"))
-    return (left.join(right, "term")
-            .groupBy("seed_sig", "target_sig")
-            .agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
+def _posting_depth(weights: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """``(postings, next_weight)``: each term's ``depth`` heaviest signatures, and the
+    weight of the next one (the largest weight not read yet; absent when the list is done)."""
+    top = _ranked(weights, "term", "weight", "signature", depth + 1, "p_rank")
+    postings = top.where(F.col("p_rank") <= depth).select("term", F.col("signature").alias("target_sig"))
+    next_weight = top.where(F.col("p_rank") == depth + 1).select("term", F.col("weight").alias("next_w"))
+    return postings, next_weight
 
 
-def neighbor_lists(item_sig: DataFrame, sig_scores: DataFrame, depth: int, pad: bool = True) -> DataFrame:
-    """Per signature its ``depth`` best items ``signature, pos, neighbor_id, score``
-    (seed items included), from signature-pair scores."""
-    members = _ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth, "member_rank")
-    first_member = members.where(F.col("member_rank") == 1).select(
-        F.col("signature").alias("target_sig"), F.col("item_id").alias("first_id"))
-    best_targets = _ranked(sig_scores.join(first_member, "target_sig"), "seed_sig", "score", "first_id", depth, "t_rank")
-    candidates = best_targets.join(
-        members.select(F.col("signature").alias("target_sig"), F.col("item_id").alias("neighbor_id")),
-        "target_sig").select("seed_sig", "neighbor_id", "score")
+def candidate_scores(seed_terms: DataFrame, weights: DataFrame, postings: DataFrame) -> DataFrame:
+    """Exact scores of each seed's candidates: ``seed_sig, target_sig, score``.
 
-    if pad:
-        # The catalog's `depth` lowest ids, as one bounded array (a top-k, then a scalar subquery).
-        lowest = (item_sig.select("item_id").orderBy("item_id").limit(depth)
-                  .agg(F.sort_array(F.collect_list("item_id"))).scalar())
-        padding = (item_sig.select(F.col("signature").alias("seed_sig")).distinct()
-                   .select("seed_sig", F.explode(lowest).alias("neighbor_id"))
-                   .withColumn("score", F.lit(0.0)))
-        candidates = (candidates.unionByName(padding)
-                      .groupBy("seed_sig", "neighbor_id").agg(F.max("score").alias("score")))
+    ``seed_terms`` holds ``seed_sig, term, w1`` for the seeds being searched;
+    candidates are the read postings of its terms, plus the seed itself.
+    The join with the postings salts the terms most seeds share, so a
+    popular term does not put all of its candidate pairs in one task.
+    """
+    hits = salted_join(seed_terms.select("seed_sig", "term"), postings, "term",
+                       hot=hot_keys(seed_terms, "term"))
+    pairs = (hits.select("seed_sig", "target_sig")
+             .unionByName(seed_terms.select("seed_sig", F.col("seed_sig").alias("target_sig")))
+             .distinct())
+    targets = weights.select(F.col("signature").alias("target_sig"), "term", F.col("weight").alias("w2"))
+    return (pairs.join(seed_terms, "seed_sig").join(targets, ["target_sig", "term"])
+            .groupBy("seed_sig", "target_sig").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
+
+
+def _candidate_items(scores: DataFrame, members: DataFrame, first_member: DataFrame, depth: int) -> DataFrame:
+    """Best ``depth`` items per seed.  Target signatures are ranked first by score and
+    lowest member id: no signature outside the best ``depth`` can place an item in the top."""
+    best = _ranked(scores.join(first_member, "target_sig"), "seed_sig", "score", "first_id", depth, "t_rank")
+    items = best.join(members, "target_sig").select("seed_sig", "neighbor_id", "score")
+    return _ranked(items, "seed_sig", "score", "neighbor_id", depth, "pos")
 
-    lists = _ranked(candidates, "seed_sig", "score", "neighbor_id", depth, "pos")
-    return lists.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
 
+def _pad(lists: DataFrame, item_sig: DataFrame, depth: int) -> DataFrame:
+    """Add the catalog's ``depth`` lowest ids at score 0 to every seed signature's list and re-rank."""
+    # The catalog's `depth` lowest ids, as one bounded array (a top-k, then a scalar subquery).
+    lowest = (item_sig.select("item_id").orderBy("item_id").limit(depth)
+              .agg(F.sort_array(F.collect_list("item_id"))).scalar())
+    padding = (item_sig.select(F.col("signature").alias("seed_sig")).distinct()
+               .select("seed_sig", F.explode(lowest).alias("neighbor_id"), F.lit(0.0).alias("score")))
+    merged = (lists.select("seed_sig", "neighbor_id", "score").unionByName(padding)
+              .groupBy("seed_sig", "neighbor_id").agg(F.max("score").alias("score")))
+    return _ranked(merged, "seed_sig", "score", "neighbor_id", depth, "pos")
 
-def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True) -> tuple[DataFrame, DataFrame]:
-    """``(item_signature, lists)`` with exact signature scores."""
+
+# Largest signature x term matrix the dense path broadcasts (8 Mi cells, 64 MiB of doubles).
+DENSE_CELLS_LIMIT = 1 << 23
+_BLOCK_ROWS = 256
+
+
+def _dense_targets(item_sig: DataFrame, weights: DataFrame, first_member: DataFrame, depth: int,
+                   cells_limit: int) -> DataFrame | None:
+    """Best ``depth`` target signatures per seed signature, scored as dense blocks in each task.
+
+    Returns None when the signature x term matrix is larger than
+    ``cells_limit``; the size is counted before anything is broadcast.
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = weights.sparkSession
+    sizes = weights.agg(F.countDistinct("signature").alias("s"), F.countDistinct("term").alias("v")).first()
+    if sizes.s == 0 or sizes.s * sizes.v > cells_limit:
+        return None
+    terms = sorted(r.term for r in weights.select("term").distinct().collect())
+    col = {t: i for i, t in enumerate(terms)}
+    rows = (weights.join(first_member.withColumnRenamed("target_sig", "signature"), "signature")
+            .select("signature", "first_id", "term", "weight").collect())
+    names = sorted({r.signature for r in rows})
+    row = {n: i for i, n in enumerate(names)}
+    matrix = np.zeros((len(names), len(terms)))
+    first = np.zeros(len(names), dtype=np.int64)
+    for r in rows:
+        matrix[row[r.signature], col[r.term]] = r.weight
+        first[row[r.signature]] = r.first_id
+    shared = spark.sparkContext.broadcast((names, row, first, matrix))
+
+    def best_targets(batches):
+        names_, row_, first_, m = shared.value
+        for pdf in batches:
+            for start in range(0, len(pdf), _BLOCK_ROWS):
+                seeds = pdf["seed_sig"].iloc[start:start + _BLOCK_ROWS].tolist()
+                scores = m[[row_[x] for x in seeds]] @ m.T
+                rounded = np.round(scores, 9)
+                out_seed, out_target, out_score = [], [], []
+                for i, seed in enumerate(seeds):
+                    order = np.lexsort((first_, -rounded[i]))[:depth]
+                    out_seed += [seed] * len(order)
+                    out_target += [names_[j] for j in order]
+                    out_score += scores[i, order].tolist()
+                yield pd.DataFrame({"seed_sig": out_seed, "target_sig": out_target, "score": out_score})
+
+    seeds = weights.select(F.col("signature").alias("seed_sig")).distinct()
+    return seeds.mapInPandas(best_targets, "seed_sig string, target_sig string, score double")
+
+
+def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad: bool = True,
+                      start_depth: int | None = None, max_rounds: int | None = None,
+                      dense_cells_limit: int = DENSE_CELLS_LIMIT) -> DataFrame:
+    """Per seed signature its ``depth`` best items: ``signature, pos, neighbor_id, score``.
+
+    Exact unless ``max_rounds`` stops the search early (seeds still open
+    then keep their best candidates).  When the signature x term matrix is
+    proven small, an exact search scores seeds as dense blocks against the
+    broadcast matrix; otherwise it runs the threshold rounds, each written
+    to the work folder so a long search keeps a short lineage.
+    """
+    members = _ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth, "m_rank")
+    members = materialize(members.select(F.col("signature").alias("target_sig"), F.col("item_id").alias("neighbor_id"),
+                                         "m_rank"))
+    first_member = members.where(F.col("m_rank") == 1).select("target_sig", F.col("neighbor_id").alias("first_id"))
+    members = members.drop("m_rank")
+    weights = materialize(weights)
+    if max_rounds is None:
+        dense = _dense_targets(item_sig, weights, first_member, depth, dense_cells_limit)
+        if dense is not None:
+            if not pad:
+                dense = dense.where(F.col("score") > 0)
+            items = dense.join(members, "target_sig").select("seed_sig", "neighbor_id", "score")
+            result = _ranked(items, "seed_sig", "score", "neighbor_id", depth, "pos")
+            if pad:
+                result = _pad(result, item_sig, depth)
+            return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
+    open_seeds = None
+    posting_depth = start_depth or 16 * depth
+    done = []
+    rounds = 0
+    while True:
+        rounds += 1
+        postings, next_weight = _posting_depth(weights, posting_depth)
+        seed_terms = weights if open_seeds is None else weights.join(
+            open_seeds, weights["signature"] == open_seeds["seed_sig"], "left_semi")
+        seed_terms = seed_terms.select(F.col("signature").alias("seed_sig"), "term", F.col("weight").alias("w1"))
+        items = _candidate_items(candidate_scores(seed_terms, weights, postings), members, first_member, depth)
+        # Unit vectors never score above 1, whatever the per-term caps allow.
+        bound = (seed_terms.join(next_weight, "term", "left")
+                 .groupBy("seed_sig")
+                 .agg(F.least(F.sum(F.col("w1") * F.coalesce("next_w", F.lit(0.0))), F.lit(1.0)).alias("bound")))
+        last = items.where(F.col("pos") == depth).select("seed_sig", F.col("score").alias("last_score"))
+        exhausted = F.coalesce(F.col("bound"), F.lit(0.0)) == 0
+        beaten = F.round(F.col("last_score"), SCORE_DECIMALS) > F.round(F.col("bound"), SCORE_DECIMALS)
+        stop = max_rounds is not None and rounds >= max_rounds
+        flagged = materialize(items.join(bound, "seed_sig", "left").join(last, "seed_sig", "left")
+                              .select("seed_sig", "neighbor_id", "score", "pos",
+                                      (F.lit(stop) | F.coalesce(exhausted | beaten, F.lit(False))).alias("resolved")))
+        done.append(flagged.where("resolved").drop("resolved"))
+        open_seeds = flagged.where(~F.col("resolved")).select("seed_sig").distinct()
+        if stop or open_seeds.isEmpty():
+            break
+        posting_depth *= 8
+    result = done[0]
+    for part in done[1:]:
+        result = result.unionByName(part)
+    if pad:
+        result = _pad(result, item_sig, depth)
+    return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
+
+
+def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True,
+                        dense_cells_limit: int = DENSE_CELLS_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """``(item_signature, lists)`` with exact signature search."""
     item_sig, weights = signature_vectors(movies)
-    return item_sig, neighbor_lists(item_sig, exact_signature_scores(weights), depth, pad)
+    item_sig = materialize(item_sig)
+    return item_sig, search_signatures(item_sig, weights, depth, pad, dense_cells_limit=dense_cells_limit)
 
 
 def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str) -> DataFrame:
@@ -102,17 +238,20 @@ def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str) ->
             .select("item_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score"))
 
 
-def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", pad: bool = True) -> DataFrame:
+def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", pad: bool = True,
+                  dense_cells_limit: int = DENSE_CELLS_LIMIT) -> DataFrame:
     """The ``k`` nearest catalog items of every catalog item: ``item_id, rank, neighbor_id, score``.
 
     ``self_match='exclude'`` removes the seed by id; ``'drop_first'`` drops
     whatever ranks first with the seed included (which can leave the seed
     in its own list when an equal-scoring item has a lower id).  With
-    ``pad=False`` only items sharing a term are returned.
+    ``pad=False`` only items sharing a term are returned.  Catalogs whose
+    signature x term matrix exceeds ``dense_cells_limit`` cells use the
+    threshold search instead of dense blocks; both are exact.
     """
     if self_match not in ("exclude", "drop_first"):
         raise ValueError(f"self_match must be 'exclude' or 'drop_first', not {self_match!r}")
-    item_sig, lists = signature_neighbors(movies, k + 1, pad)
+    item_sig, lists = signature_neighbors(movies, k + 1, pad, dense_cells_limit)
     return _per_item(item_sig, lists, k, self_match)
 
 
@@ -137,39 +276,16 @@ def similar_to_title(movies: DataFrame, k: int = 10) -> DataFrame:
             .select("query_title", "seed_id", "rank", "item_id", "title", "genres", "score"))
 
 
-def pruned_signature_scores(weights: DataFrame, postings: int) -> DataFrame:
-    """Cosine of candidate signature pairs only: ``seed_sig, target_sig, score``.
-
-    Each term keeps a posting list of its ``postings`` signatures with the
-    largest weight for it; a seed's candidates are the signatures on the
-    posting lists of its terms, plus itself.  A popular term therefore
-    contributes at most ``postings`` candidates per seed instead of every
-    signature that contains it, and each candidate's score is still the
-    exact dot product over all shared terms.
-    """
-    top = _ranked(weights, "term", "weight", "signature", postings, "p_rank")
-    seeds = weights.select(F.col("signature").alias("seed_sig"), "term")
-    pairs = (seeds.join(top.select("term", F.col("signature").alias("target_sig")), "term")
-             .select("seed_sig", "target_sig")
-             .unionByName(weights.select(F.col("signature").alias("seed_sig"),
-                                         F.col("signature").alias("target_sig")))
-             .distinct())
-    left = weights.select(F.col("signature").alias("seed_sig"), "term", F.col("weight").alias("w1"))
-    right = weights.select(F.col("signature").alias("target_sig"), "term", F.col("weight").alias("w2"))
-    return (pairs.join(left, "seed_sig").join(right, ["target_sig", "term"])
-            .groupBy("seed_sig", "target_sig").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
-
-
 def approx_similar_items(movies: DataFrame, k: int = 10, postings: int = 64) -> DataFrame:
     """Approximate ``k`` nearest items per catalog item, seed excluded, positive scores only.
 
-    Candidates come from truncated posting lists (see
-    :func:`pruned_signature_scores`), so the work per seed is bounded by its
-    number of terms times ``postings`` whatever the catalog size.  Returned
-    scores are exact; only neighbours outside every candidate list can be
-    missed.  With ``postings > k`` a seed with at least ``k`` positive-score
-    items still gets ``k`` rows.
+    One round of the threshold search at posting depth ``postings``: the
+    work per seed is bounded by its number of terms times ``postings``
+    whatever the catalog size.  Returned scores are exact; only neighbours
+    outside every read posting list can be missed.  With ``postings > k`` a
+    seed with at least ``k`` positive-score items still gets ``k`` rows.
     """
     item_sig, weights = signature_vectors(movies)
-    lists = neighbor_lists(item_sig, pruned_signature_scores(weights, postings), k + 1, pad=False)
+    item_sig = materialize(item_sig)
+    lists = search_signatures(item_sig, weights, k + 1, pad=False, start_depth=postings, max_rounds=1)
     return _per_item(item_sig, lists, k, "exclude")

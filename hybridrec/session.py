@@ -69,12 +69,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` as a Parquet table under the shared work folder and read it back.
 
     Used before a DataFrame is read many times (for example by every fit of
-    a cross-validation), so its plan runs once and a lost executor costs a
-    re-read of the checkpoint, not a recomputation from the source tables.
+    a cross-validation, or every round of a search), so its plan runs once,
+    its lineage is cut, and a lost executor costs a re-read of the table,
+    not a recomputation from the source tables.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -3,7 +3,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from hybridrec.operators.similarity import approx_similar_items, similar_items, similar_to_title
+import pytest
+
+from hybridrec.operators.similarity import DENSE_CELLS_LIMIT, approx_similar_items, similar_items, similar_to_title
 from hybridrec.operators.tfidf import genre_idf, genre_tokens, item_genre_tfidf
 from tests import fixtures
 
@@ -21,8 +23,9 @@ def _nearest(df):
     return {r.item_id: (r.neighbor_id, round(r.score, 6)) for r in df.where("rank = 1").collect()}
 
 
-def test_nearest_item_with_self_excluded(spark):
-    got = _nearest(similar_items(fixtures.items(spark), k=1))
+@pytest.mark.parametrize("cells", [DENSE_CELLS_LIMIT, 0], ids=["dense", "threshold"])
+def test_nearest_item_with_self_excluded(spark, cells):
+    got = _nearest(similar_items(fixtures.items(spark), k=1, dense_cells_limit=cells))
     assert got == {1: (2, 1.0), 2: (1, 1.0), 3: (1, 1.0), 4: (6, 0.751913), 5: (4, 0.455297),
                    6: (4, 0.751913), 7: (1, 0.0), 8: (1, 0.0)}
 
@@ -64,7 +67,8 @@ def _brute_force(items, k, drop_first=False):
     return out
 
 
-def test_random_catalogs_match_brute_force(spark):
+@pytest.mark.parametrize("cells", [DENSE_CELLS_LIMIT, 0], ids=["dense", "threshold"])
+def test_random_catalogs_match_brute_force(spark, cells):
     rng = random.Random(7)
     labels = ["Action", "Drama", "Sci-Fi", "Film-Noir", "Comedy", "(no genres listed)", "", None, "drama"]
     items = []
@@ -77,7 +81,8 @@ def test_random_catalogs_match_brute_force(spark):
     for drop_first in (False, True):
         want = _brute_force(items, 4, drop_first)
         got = {}
-        for r in similar_items(movies, 4, "drop_first" if drop_first else "exclude").collect():
+        for r in similar_items(movies, 4, "drop_first" if drop_first else "exclude",
+                               dense_cells_limit=cells).collect():
             got.setdefault(r.item_id, []).append((r.rank, r.neighbor_id, round(r.score, 6)))
         got = {i: [(j, s) for _, j, s in sorted(v)] for i, v in got.items()}
         assert got == want
