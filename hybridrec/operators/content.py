@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators.activity import DEFAULT_THRESHOLD, cohort_rows
 from hybridrec.operators.similarity import similar_items
+from hybridrec.session import materialize
 
 
 def in_catalog(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def recommend_for_seeds(seeds: DataFrame, movies: DataFrame, neighbors: DataFram
     Returns ``user_id, rank, item_id, rating (null), title, genres``.
     """
     if neighbors is None:
-        neighbors = similar_items(movies, k=1)
+        neighbors = similar_items(movies, k=1, seeds=seeds.select("item_id"))
     nearest = neighbors.where(F.col("rank") == 1).select("item_id", "neighbor_id")
     return (seeds.select("user_id", "rank", "item_id")
             .join(nearest, "item_id")
@@ -59,7 +60,7 @@ def recommend_content(light_ratings: DataFrame, movies: DataFrame, n: int = 5,
 
     ``light_ratings`` holds only the users to serve; at most ``n`` seeds each.
     """
-    seeds = best_rated(in_catalog(light_ratings, movies), n)
+    seeds = materialize(best_rated(in_catalog(light_ratings, movies), n).select("user_id", "rank", "item_id"))
     return recommend_for_seeds(seeds, movies, neighbors)
 
 

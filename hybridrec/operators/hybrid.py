@@ -17,6 +17,7 @@ from hybridrec.operators.activity import DEFAULT_THRESHOLD, user_activity
 from hybridrec.operators.collaborative import recommend_top
 from hybridrec.operators.content import best_rated, in_catalog, recommend_for_seeds
 from hybridrec.operators.requests import resolve_request_users
+from hybridrec.session import materialize
 
 REC_COLUMNS = [f.name for f in schemas.RECOMMENDATIONS.fields]
 
@@ -35,12 +36,13 @@ def serving_state(ratings: DataFrame, movies: DataFrame, n: int,
     ``n`` best-rated catalog items (``user_id, rank, item_id``).
 
     Both are keyed by user and much smaller than the ratings, so a serving
-    job can build them once and answer many requests from them.
+    job builds them once (written to the work folder) and answers many
+    requests from them.
     """
-    activity = user_activity(ratings, threshold)
+    activity = materialize(user_activity(ratings, threshold))
     light = activity.where(F.col("cohort") == "light").select("user_id")
     light_rows = ratings.join(light, "user_id", "left_semi")
-    seeds = best_rated(in_catalog(light_rows, movies), n).select("user_id", "rank", "item_id")
+    seeds = materialize(best_rated(in_catalog(light_rows, movies), n).select("user_id", "rank", "item_id"))
     return activity, seeds
 
 

@@ -94,13 +94,14 @@ def _candidate_items(scores: DataFrame, members: DataFrame, first_member: DataFr
     return _ranked(items, "seed_sig", "score", "neighbor_id", depth, "pos")
 
 
-def _pad(lists: DataFrame, item_sig: DataFrame, depth: int) -> DataFrame:
+def _pad(lists: DataFrame, item_sig: DataFrame, depth: int, seed_signatures: DataFrame | None = None) -> DataFrame:
     """Add the catalog's ``depth`` lowest ids at score 0 to every seed signature's list and re-rank."""
     # The catalog's `depth` lowest ids, as one bounded array (a top-k, then a scalar subquery).
     lowest = (item_sig.select("item_id").orderBy("item_id").limit(depth)
               .agg(F.sort_array(F.collect_list("item_id"))).scalar())
-    padding = (item_sig.select(F.col("signature").alias("seed_sig")).distinct()
-               .select("seed_sig", F.explode(lowest).alias("neighbor_id"), F.lit(0.0).alias("score")))
+    seeds = (item_sig.select(F.col("signature").alias("seed_sig")).distinct()
+             if seed_signatures is None else seed_signatures)
+    padding = seeds.select("seed_sig", F.explode(lowest).alias("neighbor_id"), F.lit(0.0).alias("score"))
     merged = (lists.select("seed_sig", "neighbor_id", "score").unionByName(padding)
               .groupBy("seed_sig", "neighbor_id").agg(F.max("score").alias("score")))
     return _ranked(merged, "seed_sig", "score", "neighbor_id", depth, "pos")
@@ -112,7 +113,7 @@ _BLOCK_ROWS = 256
 
 
 def _dense_targets(item_sig: DataFrame, weights: DataFrame, first_member: DataFrame, depth: int,
-                   cells_limit: int) -> DataFrame | None:
+                   cells_limit: int, seed_signatures: DataFrame | None = None) -> DataFrame | None:
     """Best ``depth`` target signatures per seed signature, scored as dense blocks in each task.
 
     Returns None when the signature x term matrix is larger than
@@ -154,12 +155,15 @@ def _dense_targets(item_sig: DataFrame, weights: DataFrame, first_member: DataFr
                 yield pd.DataFrame({"seed_sig": out_seed, "target_sig": out_target, "score": out_score})
 
     seeds = weights.select(F.col("signature").alias("seed_sig")).distinct()
+    if seed_signatures is not None:
+        seeds = seeds.join(seed_signatures, "seed_sig", "left_semi")
     return seeds.mapInPandas(best_targets, "seed_sig string, target_sig string, score double")
 
 
 def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad: bool = True,
                       start_depth: int | None = None, max_rounds: int | None = None,
-                      dense_cells_limit: int = DENSE_CELLS_LIMIT) -> DataFrame:
+                      dense_cells_limit: int = DENSE_CELLS_LIMIT,
+                      seed_signatures: DataFrame | None = None) -> DataFrame:
     """Per seed signature its ``depth`` best items: ``signature, pos, neighbor_id, score``.
 
     Exact unless ``max_rounds`` stops the search early (seeds still open
@@ -167,6 +171,7 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
     proven small, an exact search scores seeds as dense blocks against the
     broadcast matrix; otherwise it runs the threshold rounds, each written
     to the work folder so a long search keeps a short lineage.
+    ``seed_signatures`` (``seed_sig``) limits the search to those seeds.
     """
     members = _ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth, "m_rank")
     members = materialize(members.select(F.col("signature").alias("target_sig"), F.col("item_id").alias("neighbor_id"),
@@ -175,16 +180,16 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
     members = members.drop("m_rank")
     weights = materialize(weights)
     if max_rounds is None:
-        dense = _dense_targets(item_sig, weights, first_member, depth, dense_cells_limit)
+        dense = _dense_targets(item_sig, weights, first_member, depth, dense_cells_limit, seed_signatures)
         if dense is not None:
             if not pad:
                 dense = dense.where(F.col("score") > 0)
             items = dense.join(members, "target_sig").select("seed_sig", "neighbor_id", "score")
             result = _ranked(items, "seed_sig", "score", "neighbor_id", depth, "pos")
             if pad:
-                result = _pad(result, item_sig, depth)
+                result = _pad(result, item_sig, depth, seed_signatures)
             return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
-    open_seeds = None
+    open_seeds = seed_signatures
     posting_depth = start_depth or 16 * depth
     done = []
     rounds = 0
@@ -215,16 +220,23 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
     for part in done[1:]:
         result = result.unionByName(part)
     if pad:
-        result = _pad(result, item_sig, depth)
+        result = _pad(result, item_sig, depth, seed_signatures)
     return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
 
 
 def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True,
-                        dense_cells_limit: int = DENSE_CELLS_LIMIT) -> tuple[DataFrame, DataFrame]:
-    """``(item_signature, lists)`` with exact signature search."""
+                        dense_cells_limit: int = DENSE_CELLS_LIMIT,
+                        seeds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(item_signature, lists)`` with exact signature search, for the signatures of
+    ``seeds`` (``item_id``) or of every item."""
     item_sig, weights = signature_vectors(movies)
     item_sig = materialize(item_sig)
-    return item_sig, search_signatures(item_sig, weights, depth, pad, dense_cells_limit=dense_cells_limit)
+    seed_sigs = None
+    if seeds is not None:
+        seed_sigs = materialize(item_sig.join(seeds.select("item_id"), "item_id", "left_semi")
+                                .select(F.col("signature").alias("seed_sig")).distinct())
+    return item_sig, search_signatures(item_sig, weights, depth, pad, dense_cells_limit=dense_cells_limit,
+                                       seed_signatures=seed_sigs)
 
 
 def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str) -> DataFrame:
@@ -239,7 +251,7 @@ def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str) ->
 
 
 def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", pad: bool = True,
-                  dense_cells_limit: int = DENSE_CELLS_LIMIT) -> DataFrame:
+                  dense_cells_limit: int = DENSE_CELLS_LIMIT, seeds: DataFrame | None = None) -> DataFrame:
     """The ``k`` nearest catalog items of every catalog item: ``item_id, rank, neighbor_id, score``.
 
     ``self_match='exclude'`` removes the seed by id; ``'drop_first'`` drops
@@ -247,11 +259,17 @@ def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", p
     in its own list when an equal-scoring item has a lower id).  With
     ``pad=False`` only items sharing a term are returned.  Catalogs whose
     signature x term matrix exceeds ``dense_cells_limit`` cells use the
-    threshold search instead of dense blocks; both are exact.
+    threshold search instead of dense blocks; both are exact.  ``seeds``
+    (``item_id``) limits the lists to those items; similarity is still
+    defined by the whole catalog.
     """
     if self_match not in ("exclude", "drop_first"):
         raise ValueError(f"self_match must be 'exclude' or 'drop_first', not {self_match!r}")
-    item_sig, lists = signature_neighbors(movies, k + 1, pad, dense_cells_limit)
+    if seeds is not None:
+        seeds = materialize(seeds.select("item_id").distinct())
+    item_sig, lists = signature_neighbors(movies, k + 1, pad, dense_cells_limit, seeds)
+    if seeds is not None:
+        item_sig = item_sig.join(seeds, "item_id", "left_semi")
     return _per_item(item_sig, lists, k, self_match)
 
 
