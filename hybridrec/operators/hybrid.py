@@ -103,18 +103,21 @@ def precompute_recommendations(ratings: DataFrame, movies: DataFrame, model: ALS
 def lookup_recommendations(stored: DataFrame, requests: DataFrame, n: int = 5) -> DataFrame:
     """Answer requests from stored lists alone: per request, user and algo, the ``n`` lowest ranks.
 
-    ``stored`` is the stored-lists table (with ``user_bucket``); requested
-    users are matched on their bucket as well, so buckets holding no
-    requested user are pruned before their files are read.
+    ``stored`` is the stored-lists table (with ``user_bucket``).  The
+    requested users' bucket numbers (at most one per storage bucket, so a
+    bounded set) become a partition filter: folders holding no requested
+    user are never listed or read.
     """
+    from pyspark.sql import Window
+
     from hybridrec.operators.requests import parse_requests
     from hybridrec.sources.stored_lists import user_bucket
     wanted = (parse_requests(requests).where(F.col("user_id").isNotNull())
               .select("request_id", "user_id").distinct()
               .withColumn("user_bucket", user_bucket(F.col("user_id"))))
-    from pyspark.sql import Window
+    buckets = [r.user_bucket for r in wanted.select("user_bucket").distinct().collect()]
     order = Window.partitionBy("request_id", "user_id", "algo").orderBy("rank")
-    hits = stored.join(wanted, ["user_bucket", "user_id"])
+    hits = stored.where(F.col("user_bucket").isin(buckets)).join(wanted, ["user_bucket", "user_id"])
     return (hits.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= n)
             .select("request_id", *REC_COLUMNS))
 

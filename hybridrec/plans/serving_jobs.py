@@ -170,3 +170,19 @@ def stored_lookup_sql(n: int = 5) -> str:
             + " SELECT request_id, user_id, algo, rank, item_id, rating, title, genres FROM ("
             + "   SELECT q.request_id, l.*, row_number() OVER (PARTITION BY q.request_id, l.user_id, l.algo"
             + "     ORDER BY l.rank) AS pos FROM q JOIN lists l USING (user_id)) WHERE pos <= " + str(n))
+
+
+def unanswered_entries_sql(n: int = 5) -> str:
+    """Reference SQL of request entries without an answer, with the first reason that applies."""
+    return ("WITH p AS (" + REQUEST_USERS_SQL + "),"
+            " act AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id),"
+            " answered AS (SELECT DISTINCT request_id, user_id FROM (" + request_answers_sql(n) + "))"
+            " SELECT p.request_id, p.position, p.user_ref,"
+            "   CASE WHEN p.user_id IS NULL THEN 'unparseable'"
+            "        WHEN a.n IS NULL THEN 'unknown_user'"
+            "        WHEN a.n > 200 AND p.user_id NOT IN (SELECT id FROM user_factors) THEN 'no_factors'"
+            "        WHEN a.n <= 200 THEN 'no_seed'"
+            "        ELSE 'no_catalog_item' END AS reason"
+            " FROM p LEFT JOIN act a ON a.user_id = p.user_id"
+            " WHERE NOT EXISTS (SELECT 1 FROM answered x WHERE x.request_id = p.request_id"
+            "                   AND x.user_id = p.user_id)")

@@ -64,7 +64,8 @@ def test_lookup_scan_is_pruned_by_user_bucket(spark):
     plan = hybrid.lookup_recommendations(stored_lists.read_stored_lists(spark, stored),
                                          read_table(spark, src, "rec_requests"))
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruning" in text.lower() or "PartitionFilters: [isnotnull(user_bucket" in text
+    filters = [part.split("]")[0] for part in text.split("PartitionFilters: [")[1:]]
+    assert any("user_bucket" in f and ("INSET" in f or " IN (" in f) for f in filters)
 
 
 def test_refresh_then_replace_equals_full_recompute(spark):
