@@ -77,3 +77,28 @@ def repeated_titles(movies: DataFrame) -> DataFrame:
             .groupBy("title")
             .agg(F.count(F.lit(1)).alias("items"), F.sort_array(F.collect_list("item_id")).alias("item_ids"))
             .where(F.col("items") >= 2))
+
+
+def item_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per rated item: ``item_id, ratings, raters, mean_rating, in_catalog``.
+
+    ``ratings`` counts rows (repeats and null ratings included), ``raters``
+    distinct users, and ``mean_rating`` averages only ratings on the
+    half-step scale (null when there is none).  Both aggregates combine
+    partially before the shuffle, so a heavily rated item costs no more
+    than any other.  Useful as a popularity fallback and to spot items
+    that are rated but missing from the catalog.
+    """
+    on_scale = is_half_step(F.col("rating"))
+    per_user = (ratings.groupBy("item_id", "user_id")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.when(on_scale, F.col("rating"))).alias("s"),
+                     F.count(F.when(on_scale, 1)).alias("c")))
+    summary = per_user.groupBy("item_id").agg(
+        F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("raters"),
+        (F.sum("s") / F.when(F.sum("c") > 0, F.sum("c"))).alias("mean_rating"))
+    known = catalog_ids(movies).withColumn("in_catalog", F.lit(True))
+    return (summary.join(known, "item_id", "left")
+            .select("item_id", F.col("ratings").cast("bigint").alias("ratings"),
+                    F.col("raters").cast("bigint").alias("raters"), "mean_rating",
+                    F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))

@@ -126,10 +126,10 @@ def _dense_targets(item_sig: DataFrame, weights: DataFrame, first_member: DataFr
     sizes = weights.agg(F.countDistinct("signature").alias("s"), F.countDistinct("term").alias("v")).first()
     if sizes.s == 0 or sizes.s * sizes.v > cells_limit:
         return None
-    terms = sorted(r.term for r in weights.select("term").distinct().collect())
-    col = {t: i for i, t in enumerate(terms)}
     rows = (weights.join(first_member.withColumnRenamed("target_sig", "signature"), "signature")
             .select("signature", "first_id", "term", "weight").collect())
+    terms = sorted({r.term for r in rows})
+    col = {t: i for i, t in enumerate(terms)}
     names = sorted({r.signature for r in rows})
     row = {n: i for i, n in enumerate(names)}
     matrix = np.zeros((len(names), len(terms)))
@@ -174,8 +174,7 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
     ``seed_signatures`` (``seed_sig``) limits the search to those seeds.
     """
     members = _ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth, "m_rank")
-    members = materialize(members.select(F.col("signature").alias("target_sig"), F.col("item_id").alias("neighbor_id"),
-                                         "m_rank"))
+    members = members.select(F.col("signature").alias("target_sig"), F.col("item_id").alias("neighbor_id"), "m_rank")
     first_member = members.where(F.col("m_rank") == 1).select("target_sig", F.col("neighbor_id").alias("first_id"))
     members = members.drop("m_rank")
     weights = materialize(weights)
@@ -233,8 +232,8 @@ def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True,
     item_sig = materialize(item_sig)
     seed_sigs = None
     if seeds is not None:
-        seed_sigs = materialize(item_sig.join(seeds.select("item_id"), "item_id", "left_semi")
-                                .select(F.col("signature").alias("seed_sig")).distinct())
+        seed_sigs = (item_sig.join(seeds.select("item_id"), "item_id", "left_semi")
+                     .select(F.col("signature").alias("seed_sig")).distinct())
     return item_sig, search_signatures(item_sig, weights, depth, pad, dense_cells_limit=dense_cells_limit,
                                        seed_signatures=seed_sigs)
 
@@ -278,16 +277,20 @@ def _busiest_signatures(item_sig: DataFrame, limit: int = 1000) -> DataFrame:
             .orderBy(F.desc("count"), F.asc("signature")).limit(limit).select("signature"))
 
 
-def similar_to_title(movies: DataFrame, k: int = 10) -> DataFrame:
-    """"More like this" for every title: each item carrying a title is its own seed.
+def similar_to_title(movies: DataFrame, k: int = 10, titles: DataFrame | None = None) -> DataFrame:
+    """"More like this" by title: each item carrying a searched title is its own seed.
 
     Returns ``query_title, seed_id, rank, item_id, title, genres, score``.
-    Titles match exactly (case, white space, accents); null titles are not
-    searchable.
+    ``titles`` (a ``title`` column) lists the titles to search; every catalog
+    title when None.  Titles match exactly (case, white space, accents);
+    unknown titles give no rows and null titles are not searchable.
     """
-    seeds = movies.where(F.col("title").isNotNull()).select(
-        F.col("item_id").alias("seed_id"), F.col("title").alias("query_title"))
-    lists = similar_items(movies, k).select(
+    seeds = movies.where(F.col("title").isNotNull())
+    if titles is not None:
+        seeds = seeds.join(titles.select("title").distinct(), "title", "left_semi")
+    seeds = seeds.select(F.col("item_id").alias("seed_id"), F.col("title").alias("query_title"))
+    lists = similar_items(movies, k, seeds=None if titles is None else seeds.select(
+        F.col("seed_id").alias("item_id"))).select(
         F.col("item_id").alias("seed_id"), "rank", F.col("neighbor_id").alias("item_id"), "score")
     return (seeds.join(lists, "seed_id")
             .join(movies, "item_id")

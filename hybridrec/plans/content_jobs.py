@@ -45,8 +45,8 @@ def recommend_content(spark: SparkSession, tables_dir: str, n: int = 5,
                                                      read_table(spark, tables_dir, "movies"), n, threshold)
 
 
-# Reference SQL (DuckDB).  Among the tokens genre labels can produce, 'no' is
-# the only English stop word, so the reference filters just that one.
+# Expected results as DuckDB SQL, for the tests.  Among the tokens genre labels can produce, 'no' is
+# the only English stop word, so the SQL filters just that one.
 
 GENRE_TOKENS_SQL = """
 SELECT item_id,

@@ -10,7 +10,7 @@ from hybridrec.operators import activity, collaborative, splits, tuning
 from hybridrec.plans.ratings_jobs import heavy_training_rows
 from hybridrec.session import materialize, new_work_dir
 from hybridrec.sources import model_store
-from hybridrec.sources.tables import read_table, table_path, write_table
+from hybridrec.sources.tables import read_table, table_path, write_mode, write_table
 
 
 def stored_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> ALSModel:
@@ -35,15 +35,16 @@ def heavy_rows(ratings: DataFrame, threshold: int = activity.DEFAULT_THRESHOLD)
     return activity.cohort_rows(ratings, "heavy", threshold).where(F.col("rating").isNotNull())
 
 
-def save_factor_tables(fitted: collaborative.FittedFactors, output: str) -> None:
+def save_factor_tables(fitted: collaborative.FittedFactors, output: str, replace: bool = False) -> None:
     """Store a fitted model as ``user_factors`` and ``item_factors`` tables (64-bit ids),
     the layout the scoring jobs read."""
-    write_table(fitted.user_factors, table_path(output, "user_factors"))
-    write_table(fitted.item_factors, table_path(output, "item_factors"))
+    write_table(fitted.user_factors, table_path(output, "user_factors"), write_mode(replace))
+    write_table(fitted.item_factors, table_path(output, "item_factors"), write_mode(replace))
 
 
 def fit_als_model(spark: SparkSession, tables_dir: str, output: str | None = None,
-                  threshold: int = activity.DEFAULT_THRESHOLD, seed: int = collaborative.DEFAULT_SEED) -> DataFrame:
+                  threshold: int = activity.DEFAULT_THRESHOLD, seed: int = collaborative.DEFAULT_SEED,
+                  replace: bool = False) -> DataFrame:
     """Fit the final model on the whole heavy cohort (rank 10, 20 iterations, reg_param 0.1,
     unconstrained) and save it where the scoring jobs load it.  Returns ``kind, id, features``."""
     output = output or new_work_dir(spark, "fitted-model")
@@ -51,7 +52,7 @@ def fit_als_model(spark: SparkSession, tables_dir: str, output: str | None = Non
                        .select("user_id", "item_id", "rating"))
     p = collaborative.FINAL_PARAMS
     fitted = collaborative.fit_als(rows, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"], seed)
-    save_factor_tables(fitted, output)
+    save_factor_tables(fitted, output, replace)
     users = read_table(spark, output, "user_factors").select(F.lit("user").alias("kind"), "id", "features")
     items = read_table(spark, output, "item_factors").select(F.lit("item").alias("kind"), "id", "features")
     return users.unionByName(items)
@@ -109,11 +110,11 @@ def tune_als(spark: SparkSession, tables_dir: str, grid: dict | None = None, fol
 
 def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None = None, grid: dict | None = None,
                       folds: int = 5, threshold: int = activity.DEFAULT_THRESHOLD,
-                      parallelism: int = 3) -> DataFrame:
+                      parallelism: int = 3, replace: bool = False) -> DataFrame:
     """Train on heavy users: hold out 20%, cross-validate the grid, score the best point on the
     held-out rows, fit the final model on the whole cohort and save it.
 
-    Writes under ``output``: ``tuning_report`` (replaced), ``holdout_metrics``
+    Writes under ``output`` (older output replaced when ``replace``): ``tuning_report``, ``holdout_metrics``
     (``scored, rmse`` of the best grid point) and the final model as
     ``user_factors.parquet`` / ``item_factors.parquet``.  Returns the report.
     """
@@ -125,19 +126,19 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
     test = labelled.where(F.col("split") == "test").drop("split")
 
     result = tuning.tune_als(train, grid, folds, parallelism=parallelism)
-    write_table(result.report, f"{output}/tuning_report")
+    write_table(result.report, f"{output}/tuning_report", write_mode(replace))
 
     best = result.cv_model.bestModel
     predictions = best.transform(result.encode(test.select("user_id", "item_id", "rating")))
-    write_table(collaborative.rmse(predictions), f"{output}/holdout_metrics")
+    write_table(collaborative.rmse(predictions), f"{output}/holdout_metrics", write_mode(replace))
 
     p = collaborative.FINAL_PARAMS
     fitted = collaborative.fit_als(cohort, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"])
-    save_factor_tables(fitted, output)
+    save_factor_tables(fitted, output, replace)
     return spark.read.parquet(f"{output}/tuning_report")
 
 
-# Reference SQL (DuckDB).  Scores are exact: factors are multiples of 1/64.
+# Expected results as DuckDB SQL, for the tests.  Scores are exact: factors are multiples of 1/64.
 
 RATED_PAIR_SCORES_SQL = """
 SELECT r.user_id, r.item_id, r.rating,

@@ -9,7 +9,7 @@ from hybridrec.operators import activity, content, hybrid, requests
 from hybridrec.plans.model_jobs import stored_model
 from hybridrec.session import new_work_dir
 from hybridrec.sources import csv_files, stored_lists
-from hybridrec.sources.tables import read_table, write_table
+from hybridrec.sources.tables import read_table, write_mode, write_table
 
 ANSWER_COLUMNS = ["request_id"] + hybrid.REC_COLUMNS
 
@@ -41,14 +41,14 @@ def recommend_on_request(spark: SparkSession, tables_dir: str, output: str | Non
 
 
 def precompute_recommendations(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 10,
-                               threshold: int = activity.DEFAULT_THRESHOLD) -> DataFrame:
-    """Store ``n`` recommendations for every user in ratings, partitioned by algorithm, replacing
-    older output.  Returns the stored lists."""
+                               threshold: int = activity.DEFAULT_THRESHOLD, replace: bool = False) -> DataFrame:
+    """Store ``n`` recommendations for every user in ratings, partitioned by algorithm (``replace``
+    replaces older lists at ``output``).  Returns the stored lists."""
     output = output or new_work_dir(spark, "stored-lists")
     lists = hybrid.precompute_recommendations(read_table(spark, tables_dir, "ratings"),
                                               read_table(spark, tables_dir, "movies"),
                                               stored_model(spark, tables_dir), n, threshold)
-    stored_lists.write_stored_lists(lists, output)
+    stored_lists.write_stored_lists(lists, output, write_mode(replace))
     return stored_lists.read_stored_lists(spark, output).select(*hybrid.REC_COLUMNS)
 
 
@@ -98,7 +98,7 @@ def unanswered_request_users(spark: SparkSession, tables_dir: str, n: int = 5,
     return missing.select("request_id", "position", "user_ref", reason.alias("reason"))
 
 
-# Reference SQL (DuckDB).  Ties in model scores make the ids at a rank open.
+# Expected results as DuckDB SQL, for the tests.  Ties in model scores make the ids at a rank open.
 
 REQUEST_USERS_SQL = """
 WITH t AS (SELECT *, regexp_replace(user_ref, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS s
@@ -147,14 +147,14 @@ def _with_weights(tfidf_sql: str) -> str:
 
 
 def stored_lists_sql(n: int = 10) -> str:
-    """Reference SQL of every user's lists of depth ``n``."""
+    """DuckDB SQL of every user's lists of depth ``n``."""
     from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
     return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=n)
             + "SELECT user_id, algo, rank, item_id, rating, title, genres FROM lists")
 
 
 def request_answers_sql(n: int = 5) -> str:
-    """Reference SQL of the answers to every request."""
+    """DuckDB SQL of the answers to every request."""
     from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
     return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=n)
             + ", r AS (" + RESOLVED_REQUEST_USERS_SQL + ")"
@@ -163,7 +163,7 @@ def request_answers_sql(n: int = 5) -> str:
 
 
 def stored_lookup_sql(n: int = 5) -> str:
-    """Reference SQL of answers from stored lists of depth 10: the ``n`` lowest stored ranks."""
+    """DuckDB SQL of answers from stored lists of depth 10: the ``n`` lowest stored ranks."""
     from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
     return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=10)
             + ", q AS (SELECT DISTINCT request_id, user_id FROM (" + REQUEST_USERS_SQL + ") WHERE user_id IS NOT NULL)"
@@ -173,7 +173,7 @@ def stored_lookup_sql(n: int = 5) -> str:
 
 
 def unanswered_entries_sql(n: int = 5) -> str:
-    """Reference SQL of request entries without an answer, with the first reason that applies."""
+    """DuckDB SQL of request entries without an answer, with the first reason that applies."""
     return ("WITH p AS (" + REQUEST_USERS_SQL + "),"
             " act AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id),"
             " answered AS (SELECT DISTINCT request_id, user_id FROM (" + request_answers_sql(n) + "))"

@@ -9,6 +9,8 @@ given, so a rerun with the same folders resumes where it stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +40,17 @@ def dedupe_rating_feed(spark: SparkSession, tables_dir: str, output: str | None
 
 def merge_rating_feed(spark: SparkSession, tables_dir: str, output: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
-    """Upsert the feed into the ratings snapshot; writes and returns the merged ratings table."""
+    """Upsert the feed into the ratings snapshot; writes and returns the merged ratings table.
+
+    Each run writes its merged table to a new folder ``<output>/merged_ratings-<id>``,
+    so resuming with the same folders never touches an earlier result.
+    """
     output, checkpoint = _folders(spark, "feed-merge", output, checkpoint)
     run_until_idle(feed_merge.start_feed_merge(stream_table(spark, tables_dir, "rating_feed"), output, checkpoint))
     merged = feed_merge.merged_ratings(spark, read_table(spark, tables_dir, "ratings"), output)
-    write_table(merged, f"{output}/merged_ratings")
-    return spark.read.parquet(f"{output}/merged_ratings")
+    target = f"{output}/merged_ratings-{uuid.uuid4().hex}"
+    write_table(merged, target)
+    return spark.read.parquet(target)
 
 
 def invalid_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +141,7 @@ def ingest_rating_uploads_batch(spark: SparkSession, tables_dir: str) -> DataFra
     return accepted
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL, for the tests.
 
 UNIQUE_FEED_EVENTS_SQL = "SELECT DISTINCT * FROM rating_feed"
 

@@ -41,7 +41,7 @@ def read_items_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write CSV with a header.  ``order_by`` gives a global order across part files;
     ``single_file`` puts everything in one file (only for small results)."""
     out = df.orderBy(*order_by) if order_by else df
@@ -52,10 +52,10 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, singl
 
 
 def write_recommendations_csv(recs: DataFrame, path: str, single_file: bool = False,
-                              extra_keys: list[str] | None = None) -> None:
+                              extra_keys: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Export recommendations: collaborative ('ALS') rows before content ('CB') rows, each
     user's rows in rank order, an empty field for a null score."""
     keys = ["algo"] + (extra_keys or []) + ["user_id", "rank"]
     cols = (extra_keys or []) + [c for c in EXPORT_COLUMNS if c not in (extra_keys or [])]
     ordered = recs.orderBy(*keys).select(*cols)
-    write_csv(ordered, path, single_file=single_file)
+    write_csv(ordered, path, single_file=single_file, mode=mode)

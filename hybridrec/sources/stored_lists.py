@@ -27,8 +27,11 @@ def user_bucket(user: Column, buckets: int = USER_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
 
-def write_stored_lists(recs: DataFrame, path: str, mode: str = "overwrite", buckets: int = USER_BUCKETS) -> None:
-    """Write ``user_id, algo, rank, item_id, rating, title, genres`` lists, rank stored with every row."""
+def write_stored_lists(recs: DataFrame, path: str, mode: str = "errorifexists", buckets: int = USER_BUCKETS) -> None:
+    """Write ``user_id, algo, rank, item_id, rating, title, genres`` lists, rank stored with every row.
+
+    ``mode='overwrite'`` replaces older lists at ``path``; by default existing
+    output is an error."""
     out = recs.select(*[f.name for f in schemas.RECOMMENDATIONS.fields]).withColumn(
         "user_bucket", user_bucket(F.col("user_id"), buckets))
     (out.repartition("algo", "user_bucket")

@@ -30,9 +30,15 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_mode(replace: bool) -> str:
+    """Save mode for output the caller names: replace it only when asked, else refuse to touch it."""
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table; by default replaces older output at ``path``."""
+    """Write a Parquet table.  By default an existing table at ``path`` is an error;
+    pass ``mode='overwrite'`` to replace older output."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -41,7 +41,7 @@ def test_without_padding_only_positive_scores(spark):
 
 
 def _brute_force(items, k, drop_first=False):
-    """Reference: all pairs, stable order by rounded score then id."""
+    """Brute force: all pairs, stable order by rounded score then id."""
     n = len(items)
     toks = {}
     import re
@@ -94,6 +94,12 @@ def test_more_like_this_lists_each_item_with_the_title(spark):
     assert len(rows) == 4 and all(r.title is not None for r in rows)
 
 
+def test_more_like_this_for_given_titles_only(spark):
+    titles = spark.createDataFrame([("Echo (1994)",), ("echo (1994)",), ("Nowhere",)], "title string")
+    rows = similar_to_title(fixtures.items(spark), k=1, titles=titles).collect()
+    assert sorted((r.seed_id, r.item_id) for r in rows) == [(5, 4), (6, 4)]
+
+
 def test_approximate_scores_are_exact_and_recall_is_high(spark):
     rng = random.Random(3)
     labels = ["Action", "Drama", "Sci-Fi", "Film-Noir", "Comedy", "War", "Western", "Crime"]
