@@ -1,7 +1,7 @@
 """Answer recommendation requests as they arrive on a stream.
 
-At start the job builds its serving state once, as tables under
-``<output>/state``: every user's cohort, the light users' seeds and each
+At each start the job builds its serving state once, as tables in a new
+folder under ``<output>/state``: every user's cohort, the light users' seeds and each
 catalog item's nearest neighbour.  Each micro-batch then joins only its own
 requested users against that state.  A (request, user) pair is answered
 once: the pair is deduplicated in the state store, so an id repeated within
@@ -11,6 +11,8 @@ per batch under ``<output>/answers`` and are not revised later.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +26,23 @@ from hybridrec.sources.tables import write_table
 from hybridrec.streaming.runner import start, write_batch
 
 
-def build_state(ratings: DataFrame, movies: DataFrame, output: str, n: int, threshold: int) -> None:
+def build_state(ratings: DataFrame, movies: DataFrame, state_dir: str, n: int, threshold: int) -> None:
+    """Write the serving state (user cohorts, light users' seeds, nearest neighbours) under ``state_dir``."""
     activity, seeds = hybrid.serving_state(ratings, movies, n, threshold)
-    write_table(activity, f"{output}/state/activity")
-    write_table(seeds, f"{output}/state/seeds")
-    write_table(similar_items(movies, k=1), f"{output}/state/neighbors")
+    write_table(activity, f"{state_dir}/activity")
+    write_table(seeds, f"{state_dir}/seeds")
+    write_table(similar_items(movies, k=1), f"{state_dir}/neighbors")
 
 
 def start_request_answers(request_stream: DataFrame, ratings: DataFrame, movies: DataFrame, model: ALSModel,
                           output: str, checkpoint: str, n: int = 5, threshold: int = DEFAULT_THRESHOLD,
                           trigger: dict | None = None) -> StreamingQuery:
     spark = request_stream.sparkSession
-    build_state(ratings, movies, output, n, threshold)
-    activity = spark.read.parquet(f"{output}/state/activity")
-    seeds = spark.read.parquet(f"{output}/state/seeds")
-    neighbors = spark.read.parquet(f"{output}/state/neighbors")
+    state_dir = f"{output}/state/{uuid.uuid4().hex}"
+    build_state(ratings, movies, state_dir, n, threshold)
+    activity = spark.read.parquet(f"{state_dir}/activity")
+    seeds = spark.read.parquet(f"{state_dir}/seeds")
+    neighbors = spark.read.parquet(f"{state_dir}/neighbors")
 
     pairs = (parse_requests(request_stream).where(F.col("user_id").isNotNull())
              .select("request_id", "user_id").dropDuplicates(["request_id", "user_id"]))
