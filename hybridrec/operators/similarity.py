@@ -163,14 +163,17 @@ def _dense_targets(item_sig: DataFrame, weights: DataFrame, first_member: DataFr
 def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad: bool = True,
                       start_depth: int | None = None, max_rounds: int | None = None,
                       dense_cells_limit: int = DENSE_CELLS_LIMIT,
-                      seed_signatures: DataFrame | None = None) -> DataFrame:
-    """Per seed signature its ``depth`` best items: ``signature, pos, neighbor_id, score``.
-
-    Exact unless ``max_rounds`` stops the search early (seeds still open
-    then keep their best candidates).  When the signature x term matrix is
-    proven small, an exact search scores seeds as dense blocks against the
-    broadcast matrix; otherwise it runs the threshold rounds, each written
-    to the work folder so a long search keeps a short lineage.
+                      seed_signatures: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """``(lists, bounded)``: per seed signature its ``depth`` best items
+    ``signature, pos, neighbor_id, score``, and whether the dense path ran (which
+    proves the lists small: at most ``depth`` rows per signature of a matrix under
+    the cell limit).
+
+    When the signature x term matrix is proven small (``dense_cells_limit``),
+    seeds are scored exactly as dense blocks against the broadcast matrix.
+    Otherwise the threshold rounds run, each written to the work folder so a
+    long search keeps a short lineage; they are exact unless ``max_rounds``
+    stops them early (seeds still open then keep their best candidates).
     ``seed_signatures`` (``seed_sig``) limits the search to those seeds.
     """
     members = _ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth, "m_rank")
@@ -178,7 +181,7 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
     first_member = members.where(F.col("m_rank") == 1).select("target_sig", F.col("neighbor_id").alias("first_id"))
     members = members.drop("m_rank")
     weights = materialize(weights)
-    if max_rounds is None:
+    if dense_cells_limit > 0:
         dense = _dense_targets(item_sig, weights, first_member, depth, dense_cells_limit, seed_signatures)
         if dense is not None:
             if not pad:
@@ -187,7 +190,7 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
             result = _ranked(items, "seed_sig", "score", "neighbor_id", depth, "pos")
             if pad:
                 result = _pad(result, item_sig, depth, seed_signatures)
-            return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
+            return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score"), True
     open_seeds = seed_signatures
     posting_depth = start_depth or 16 * depth
     done = []
@@ -220,26 +223,32 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
         result = result.unionByName(part)
     if pad:
         result = _pad(result, item_sig, depth, seed_signatures)
-    return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
+    return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score"), False
 
 
 def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True,
                         dense_cells_limit: int = DENSE_CELLS_LIMIT,
-                        seeds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(item_signature, lists)`` with exact signature search, for the signatures of
-    ``seeds`` (``item_id``) or of every item."""
+                        seeds: DataFrame | None = None) -> tuple[DataFrame, DataFrame, bool]:
+    """``(item_signature, lists, bounded)`` with exact signature search, for the signatures
+    of ``seeds`` (``item_id``) or of every item."""
     item_sig, weights = signature_vectors(movies)
     item_sig = materialize(item_sig)
     seed_sigs = None
     if seeds is not None:
         seed_sigs = (item_sig.join(seeds.select("item_id"), "item_id", "left_semi")
                      .select(F.col("signature").alias("seed_sig")).distinct())
-    return item_sig, search_signatures(item_sig, weights, depth, pad, dense_cells_limit=dense_cells_limit,
+    lists, bounded = search_signatures(item_sig, weights, depth, pad, dense_cells_limit=dense_cells_limit,
                                        seed_signatures=seed_sigs)
+    return item_sig, lists, bounded
 
 
-def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str) -> DataFrame:
-    per_item = salted_join(item_sig, lists, "signature", hot=_busiest_signatures(item_sig))
+def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str, bounded: bool = False) -> DataFrame:
+    """Hand each item its signature's list.  Lists proven small are broadcast; otherwise
+    the busiest signatures are salted, as one signature can hold much of the catalog."""
+    if bounded:
+        per_item = item_sig.join(F.broadcast(lists), "signature")
+    else:
+        per_item = salted_join(item_sig, lists, "signature", hot=_busiest_signatures(item_sig))
     if self_match == "exclude":
         kept = per_item.where(F.col("neighbor_id") != F.col("item_id"))
         ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy("pos")))
@@ -266,10 +275,10 @@ def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", p
         raise ValueError(f"self_match must be 'exclude' or 'drop_first', not {self_match!r}")
     if seeds is not None:
         seeds = materialize(seeds.select("item_id").distinct())
-    item_sig, lists = signature_neighbors(movies, k + 1, pad, dense_cells_limit, seeds)
+    item_sig, lists, bounded = signature_neighbors(movies, k + 1, pad, dense_cells_limit, seeds)
     if seeds is not None:
         item_sig = item_sig.join(seeds, "item_id", "left_semi")
-    return _per_item(item_sig, lists, k, self_match)
+    return _per_item(item_sig, lists, k, self_match, bounded)
 
 
 def _busiest_signatures(item_sig: DataFrame, limit: int = 1000) -> DataFrame:
@@ -297,16 +306,20 @@ def similar_to_title(movies: DataFrame, k: int = 10, titles: DataFrame | None =
             .select("query_title", "seed_id", "rank", "item_id", "title", "genres", "score"))
 
 
-def approx_similar_items(movies: DataFrame, k: int = 10, postings: int = 64) -> DataFrame:
+def approx_similar_items(movies: DataFrame, k: int = 10, postings: int = 64,
+                         dense_cells_limit: int = DENSE_CELLS_LIMIT) -> DataFrame:
     """Approximate ``k`` nearest items per catalog item, seed excluded, positive scores only.
 
-    One round of the threshold search at posting depth ``postings``: the
-    work per seed is bounded by its number of terms times ``postings``
-    whatever the catalog size.  Returned scores are exact; only neighbours
-    outside every read posting list can be missed.  With ``postings > k`` a
-    seed with at least ``k`` positive-score items still gets ``k`` rows.
+    On a large catalog this is one round of the threshold search at posting
+    depth ``postings``: the work per seed is bounded by its number of terms
+    times ``postings`` whatever the catalog size.  Returned scores are exact;
+    only neighbours outside every read posting list can be missed.  With
+    ``postings > k`` a seed with at least ``k`` positive-score items still gets
+    ``k`` rows.  When the signature x term matrix passes the dense size check,
+    exact dense scoring is cheaper than the round and is used instead.
     """
     item_sig, weights = signature_vectors(movies)
     item_sig = materialize(item_sig)
-    lists = search_signatures(item_sig, weights, k + 1, pad=False, start_depth=postings, max_rounds=1)
-    return _per_item(item_sig, lists, k, "exclude")
+    lists, bounded = search_signatures(item_sig, weights, k + 1, pad=False, start_depth=postings, max_rounds=1,
+                                       dense_cells_limit=dense_cells_limit)
+    return _per_item(item_sig, lists, k, "exclude", bounded)

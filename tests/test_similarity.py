@@ -100,14 +100,15 @@ def test_more_like_this_for_given_titles_only(spark):
     assert sorted((r.seed_id, r.item_id) for r in rows) == [(5, 4), (6, 4)]
 
 
-def test_approximate_scores_are_exact_and_recall_is_high(spark):
+@pytest.mark.parametrize("cells", [DENSE_CELLS_LIMIT, 0], ids=["dense", "one_round"])
+def test_approximate_scores_are_exact_and_recall_is_high(spark, cells):
     rng = random.Random(3)
     labels = ["Action", "Drama", "Sci-Fi", "Film-Noir", "Comedy", "War", "Western", "Crime"]
     items = [(i, f"T{i}", "|".join(rng.sample(labels, rng.randint(1, 4)))) for i in range(1, 121)]
     movies = spark.createDataFrame(items, fixtures.ITEMS_SCHEMA)
     exact = {(r.item_id, r.neighbor_id): r.score for r in similar_items(movies, 120).collect()}
     top = sum(r.score for r in similar_items(movies, 10).collect())
-    approx = approx_similar_items(movies, 10).collect()
+    approx = approx_similar_items(movies, 10, dense_cells_limit=cells).collect()
     for r in approx:
         assert abs(exact[(r.item_id, r.neighbor_id)] - r.score) < 1e-9
     assert sum(r.score for r in approx) >= 0.95 * top
