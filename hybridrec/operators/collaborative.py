@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hybridrec.functions.ids import fits_int32
 from hybridrec.operators.skew import salted_join
+from hybridrec.session import work_root
 
 # Parameters of the final model: rank 10, 20 iterations, reg_param 0.1, unconstrained.
 FINAL_PARAMS = {"rank": 10, "max_iter": 20, "reg_param": 0.1, "nonnegative": False}
@@ -100,7 +101,14 @@ class FittedFactors:
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg_param: float = 0.1,
             nonnegative: bool = False, seed: int = DEFAULT_SEED, blocks: int = 10) -> FittedFactors:
-    """Fit ALS on ``user_id, item_id, rating`` rows (null ratings are dropped)."""
+    """Fit ALS on ``user_id, item_id, rating`` rows (null ratings are dropped).
+
+    ``blocks`` sets ALS's user and item block counts: the parallelism of each
+    iteration.  Keep it fixed for reproducible factors, and raise it towards
+    the number of executor cores for large data.  The factor lineage is
+    checkpointed to the shared work folder every few iterations.
+    """
+    work_root(ratings.sparkSession)
     rows = training_rows(ratings)
     users, items = IdIndex.build(rows, "user_id"), IdIndex.build(rows, "item_id")
     encoded = items.encode(users.encode(rows)).withColumn("rating", F.col("rating").cast("float"))

@@ -16,7 +16,7 @@ from hybridrec import schemas
 from hybridrec.operators.activity import DEFAULT_THRESHOLD, user_activity
 from hybridrec.operators.collaborative import recommend_top
 from hybridrec.operators.content import best_rated, in_catalog, recommend_for_seeds
-from hybridrec.operators.requests import resolve_request_users
+from hybridrec.operators.requests import parse_requests
 from hybridrec.session import materialize
 
 REC_COLUMNS = [f.name for f in schemas.RECOMMENDATIONS.fields]
@@ -88,10 +88,12 @@ def recommend_on_request(requests: DataFrame, ratings: DataFrame, movies: DataFr
     Each request is answered on its own: a user listed in two requests gets
     rows under both.
     """
-    resolved = resolve_request_users(requests, ratings)
-    lists = recommend_users(ratings, movies, model, n, threshold, users=resolved.select("user_id"))
-    return (resolved.select("request_id", "user_id").join(lists, "user_id")
-            .select("request_id", *REC_COLUMNS))
+    parsed = parse_requests(requests).where(F.col("user_id").isNotNull())
+    rows = ratings.join(parsed.select("user_id").distinct(), "user_id", "left_semi")
+    activity, seeds = serving_state(rows, movies, n, threshold)
+    # A requested id is known when it has ratings rows, i.e. a row in the activity table.
+    resolved = parsed.join(activity.select("user_id"), "user_id", "left_semi").select("request_id", "user_id")
+    return answer_requests(resolved, activity, seeds, movies, model, n)
 
 
 def precompute_recommendations(ratings: DataFrame, movies: DataFrame, model: ALSModel, n: int = 10,
@@ -110,7 +112,6 @@ def lookup_recommendations(stored: DataFrame, requests: DataFrame, n: int = 5) -
     """
     from pyspark.sql import Window
 
-    from hybridrec.operators.requests import parse_requests
     from hybridrec.sources.stored_lists import user_bucket
     wanted = (parse_requests(requests).where(F.col("user_id").isNotNull())
               .select("request_id", "user_id").distinct()

@@ -44,14 +44,14 @@ def save_factor_tables(fitted: collaborative.FittedFactors, output: str, replace
 
 def fit_als_model(spark: SparkSession, tables_dir: str, output: str | None = None,
                   threshold: int = activity.DEFAULT_THRESHOLD, seed: int = collaborative.DEFAULT_SEED,
-                  replace: bool = False) -> DataFrame:
+                  replace: bool = False, blocks: int = 10) -> DataFrame:
     """Fit the final model on the whole heavy cohort (rank 10, 20 iterations, reg_param 0.1,
     unconstrained) and save it where the scoring jobs load it.  Returns ``kind, id, features``."""
     output = output or new_work_dir(spark, "fitted-model")
     rows = materialize(heavy_rows(read_table(spark, tables_dir, "ratings"), threshold)
                        .select("user_id", "item_id", "rating"))
     p = collaborative.FINAL_PARAMS
-    fitted = collaborative.fit_als(rows, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"], seed)
+    fitted = collaborative.fit_als(rows, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"], seed, blocks)
     save_factor_tables(fitted, output, replace)
     users = read_table(spark, output, "user_factors").select(F.lit("user").alias("kind"), "id", "features")
     items = read_table(spark, output, "item_factors").select(F.lit("item").alias("kind"), "id", "features")
@@ -102,15 +102,15 @@ def model_coverage(spark: SparkSession, tables_dir: str,
 
 
 def tune_als(spark: SparkSession, tables_dir: str, grid: dict | None = None, folds: int = 5,
-             threshold: int = activity.DEFAULT_THRESHOLD, parallelism: int = 3) -> DataFrame:
+             threshold: int = activity.DEFAULT_THRESHOLD, parallelism: int = 3, blocks: int = 10) -> DataFrame:
     """Mean cross-validated RMSE per grid point on the heavy cohort's training rows."""
     train = heavy_training_rows(read_table(spark, tables_dir, "ratings"), threshold)
-    return tuning.tune_als(train, grid, folds, parallelism=parallelism).report
+    return tuning.tune_als(train, grid, folds, parallelism=parallelism, blocks=blocks).report
 
 
 def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None = None, grid: dict | None = None,
                       folds: int = 5, threshold: int = activity.DEFAULT_THRESHOLD,
-                      parallelism: int = 3, replace: bool = False) -> DataFrame:
+                      parallelism: int = 3, replace: bool = False, blocks: int = 10) -> DataFrame:
     """Train on heavy users: hold out 20%, cross-validate the grid, score the best point on the
     held-out rows, fit the final model on the whole cohort and save it.
 
@@ -125,7 +125,7 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
     train = labelled.where(F.col("split") == "train").drop("split")
     test = labelled.where(F.col("split") == "test").drop("split")
 
-    result = tuning.tune_als(train, grid, folds, parallelism=parallelism)
+    result = tuning.tune_als(train, grid, folds, parallelism=parallelism, blocks=blocks)
     write_table(result.report, f"{output}/tuning_report", write_mode(replace))
 
     best = result.cv_model.bestModel
@@ -133,7 +133,8 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
     write_table(collaborative.rmse(predictions), f"{output}/holdout_metrics", write_mode(replace))
 
     p = collaborative.FINAL_PARAMS
-    fitted = collaborative.fit_als(cohort, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"])
+    fitted = collaborative.fit_als(cohort, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"],
+                                   blocks=blocks)
     save_factor_tables(fitted, output, replace)
     return spark.read.parquet(f"{output}/tuning_report")
 
