@@ -27,6 +27,7 @@ RECOMMENDED_CONF = {
 }
 
 _local_work_roots: dict[str, str] = {}
+_created_work_dirs: list[str] = []
 
 
 def build_session(app_name: str = "hybridrec", master: str | None = None,
@@ -65,8 +66,33 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unused folder path under the work root for one job run."""
-    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh, unused folder path under the work root for one job run.
+
+    The path is remembered so that :func:`release_work_dirs` can remove it
+    once the results that read from it are no longer needed.
+    """
+    path = f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _created_work_dirs.append(path)
+    return path
+
+
+def release_work_dirs(spark: SparkSession) -> int:
+    """Delete the work folders this process created; returns how many were removed.
+
+    Only folders handed out by :func:`new_work_dir` in this process are
+    touched, never a path that came from an argument or a setting.  Call it
+    when the DataFrames returned by the jobs have been consumed: they may
+    still read from these folders.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _created_work_dirs:
+        path = jvm.org.apache.hadoop.fs.Path(_created_work_dirs.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path) and fs.delete(path, True):
+            removed += 1
+    return removed
 
 
 def materialize(df, purpose: str = "stage"):

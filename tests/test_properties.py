@@ -54,3 +54,16 @@ def test_results_do_not_depend_on_partitioning(spark):
         for parts in (3, 17):
             got = sorted(map(tuple, job(base.repartition(parts)).collect()), key=str)
             assert got == want, job.__name__
+
+
+def test_release_removes_only_folders_this_process_made(spark):
+    import os
+    import tempfile
+
+    from hybridrec.session import materialize, release_work_dirs
+    keep = tempfile.mkdtemp(prefix="keep-")
+    df = materialize(spark.range(10))
+    path = df.inputFiles()[0].split("/part-")[0].replace("file:", "")
+    assert df.count() == 10 and os.path.isdir(path)
+    assert release_work_dirs(spark) >= 1
+    assert not os.path.exists(path) and os.path.isdir(keep)
