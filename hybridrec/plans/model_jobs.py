@@ -46,12 +46,18 @@ def fit_als_model(spark: SparkSession, tables_dir: str, output: str | None = Non
                   threshold: int = activity.DEFAULT_THRESHOLD, seed: int = collaborative.DEFAULT_SEED,
                   replace: bool = False, blocks: int = 10) -> DataFrame:
     """Fit the final model on the whole heavy cohort (rank 10, 20 iterations, reg_param 0.1,
-    unconstrained) and save it where the scoring jobs load it.  Returns ``kind, id, features``."""
+    unconstrained) and save it where the scoring jobs load it.  Returns ``kind, id, features``;
+    a cohort without rated rows gives empty factor tables."""
     output = output or new_work_dir(spark, "fitted-model")
     rows = materialize(heavy_rows(read_table(spark, tables_dir, "ratings"), threshold)
                        .select("user_id", "item_id", "rating"))
     p = collaborative.FINAL_PARAMS
-    fitted = collaborative.fit_als(rows, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"], seed, blocks)
+    if rows.isEmpty():
+        empty = spark.createDataFrame([], "id bigint, features array<float>")
+        fitted = collaborative.FittedFactors(None, empty, empty)
+    else:
+        fitted = collaborative.fit_als(rows, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"], seed,
+                                       blocks)
     save_factor_tables(fitted, output, replace)
     users = read_table(spark, output, "user_factors").select(F.lit("user").alias("kind"), "id", "features")
     items = read_table(spark, output, "item_factors").select(F.lit("item").alias("kind"), "id", "features")

@@ -1,12 +1,13 @@
 """Answer recommendation requests as they arrive on a stream.
 
 At each start the job builds its serving state once, as tables in a new
-folder under ``<output>/state``: every user's cohort, the light users' seeds and each
-catalog item's nearest neighbour.  Each micro-batch then joins only its own
-requested users against that state.  A (request, user) pair is answered
-once: the pair is deduplicated in the state store, so an id repeated within
-a request, even across micro-batches, gets one answer.  Answers are stored
-per batch under ``<output>/answers`` and are not revised later.
+folder under ``<output>/state``: every user's cohort, the light users' seeds
+(both partitioned by user bucket) and each catalog item's nearest neighbour.
+Each micro-batch reads only the state buckets of its own requested users.
+A (request, user) pair is answered once: the pair is deduplicated in the
+state store, so an id repeated within a request, even across micro-batches,
+gets one answer.  Answers are stored per batch under ``<output>/answers``
+and are not revised later.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from hybridrec.operators import hybrid
 from hybridrec.operators.activity import DEFAULT_THRESHOLD
 from hybridrec.operators.requests import parse_requests
 from hybridrec.operators.similarity import similar_items
+from hybridrec.sources.stored_lists import user_bucket
 from hybridrec.sources.tables import write_table
 from hybridrec.streaming.runner import start, write_batch
 
@@ -29,8 +31,9 @@ from hybridrec.streaming.runner import start, write_batch
 def build_state(ratings: DataFrame, movies: DataFrame, state_dir: str, n: int, threshold: int) -> None:
     """Write the serving state (user cohorts, light users' seeds, nearest neighbours) under ``state_dir``."""
     activity, seeds = hybrid.serving_state(ratings, movies, n, threshold)
-    write_table(activity, f"{state_dir}/activity")
-    write_table(seeds, f"{state_dir}/seeds")
+    for name, df in (("activity", activity), ("seeds", seeds)):
+        write_table(df.withColumn("user_bucket", user_bucket(F.col("user_id"))), f"{state_dir}/{name}",
+                    partition_by=["user_bucket"])
     write_table(similar_items(movies, k=1), f"{state_dir}/neighbors")
 
 
@@ -48,8 +51,12 @@ def start_request_answers(request_stream: DataFrame, ratings: DataFrame, movies:
              .select("request_id", "user_id").dropDuplicates(["request_id", "user_id"]))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(activity.select("user_id"), "user_id", "left_semi")
-        write_batch(hybrid.answer_requests(known, activity, seeds, movies, model, n, neighbors),
+        # Read only the state buckets of this batch's users (at most one per bucket: a bounded set).
+        buckets = [r.b for r in batch.select(user_bucket(F.col("user_id")).alias("b")).distinct().collect()]
+        users = activity.where(F.col("user_bucket").isin(buckets)).drop("user_bucket")
+        their_seeds = seeds.where(F.col("user_bucket").isin(buckets)).drop("user_bucket")
+        known = batch.join(users.select("user_id"), "user_id", "left_semi")
+        write_batch(hybrid.answer_requests(known, users, their_seeds, movies, model, n, neighbors),
                     f"{output}/answers", batch_id)
 
     return start(pairs.writeStream.foreachBatch(answer), checkpoint, trigger)

@@ -112,3 +112,13 @@ def test_tuning_report_marks_the_lowest_rmse(spark):
     assert len(report) == 2 and sum(r.is_best for r in report) == 1
     best = min(report, key=lambda r: r.rmse)
     assert best.is_best and all(0 < r.rmse < 10 for r in report)
+
+
+def test_fit_job_without_heavy_users_gives_empty_factors(spark):
+    import os
+
+    from hybridrec.plans.model_jobs import fit_als_model
+    src = tempfile.mkdtemp(prefix="tables-")
+    # Made-up ratings in which every user is light.
+    fixtures.ratings(spark).write.parquet(os.path.join(src, "ratings.parquet"))
+    assert fit_als_model(spark, src).count() == 0
