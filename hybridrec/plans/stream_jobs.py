@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hybridrec.operators import activity, feed, hybrid, uploads
 from hybridrec.plans.model_jobs import stored_model

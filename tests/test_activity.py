@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from hybridrec.operators.activity import activity_quantiles, label_cohorts, split_by_activity, user_activity
 from hybridrec.operators.quality import latest_ratings

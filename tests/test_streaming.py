@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from hybridrec.operators import feed, hybrid, uploads
 from hybridrec.plans.model_jobs import stored_model
