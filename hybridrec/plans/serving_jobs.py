@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hybridrec.operators import activity, content, hybrid, requests
+from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
 from hybridrec.plans.model_jobs import stored_model
 from hybridrec.session import new_work_dir
 from hybridrec.sources import csv_files, stored_lists
@@ -21,12 +22,13 @@ def resolve_request_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_on_request(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 5,
-                         threshold: int = activity.DEFAULT_THRESHOLD, single_file: bool = False) -> DataFrame:
+                         threshold: int = activity.DEFAULT_THRESHOLD, single_file: bool | None = None) -> DataFrame:
     """Answer every request: model lists for heavy users, content lists for light users.
 
     The answers are stored as a table and exported as CSV (``<output>/csv``:
-    a header row, collaborative rows before content rows, an empty field for
-    a null score).  Returns the stored answers.
+    one header row, collaborative rows before content rows, an empty field
+    for a null score; see ``write_recommendations_csv`` for very large
+    exports).  Returns the stored answers.
     """
     output = output or new_work_dir(spark, "request-answers")
     answers = hybrid.recommend_on_request(read_table(spark, tables_dir, "rec_requests"),
@@ -67,7 +69,7 @@ def lookup_recommendations(spark: SparkSession, tables_dir: str, stored_path: st
                                             read_table(spark, tables_dir, "rec_requests"), n)
     write_table(answers, f"{output}/table")
     stored = spark.read.parquet(f"{output}/table").select(*ANSWER_COLUMNS)
-    csv_files.write_recommendations_csv(stored, f"{output}/csv", extra_keys=["request_id"])
+    csv_files.write_recommendations_csv(stored, f"{output}/csv", single_file=None, extra_keys=["request_id"])
     return stored
 
 
@@ -148,14 +150,12 @@ def _with_weights(tfidf_sql: str) -> str:
 
 def stored_lists_sql(n: int = 10) -> str:
     """DuckDB SQL of every user's lists of depth ``n``."""
-    from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
     return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=n)
             + "SELECT user_id, algo, rank, item_id, rating, title, genres FROM lists")
 
 
 def request_answers_sql(n: int = 5) -> str:
     """DuckDB SQL of the answers to every request."""
-    from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
     return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=n)
             + ", r AS (" + RESOLVED_REQUEST_USERS_SQL + ")"
             + " SELECT r.request_id, l.user_id, l.algo, l.rank, l.item_id, l.rating, l.title, l.genres"
@@ -164,7 +164,6 @@ def request_answers_sql(n: int = 5) -> str:
 
 def stored_lookup_sql(n: int = 5) -> str:
     """DuckDB SQL of answers from stored lists of depth 10: the ``n`` lowest stored ranks."""
-    from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
     return ("WITH " + _with_weights(ITEM_GENRE_TFIDF_SQL) + _USER_LISTS_SQL.format(n=10)
             + ", q AS (SELECT DISTINCT request_id, user_id FROM (" + REQUEST_USERS_SQL + ") WHERE user_id IS NOT NULL)"
             + " SELECT request_id, user_id, algo, rank, item_id, rating, title, genres FROM ("

@@ -22,6 +22,9 @@ CSV_OPTIONS = {
 # Columns of an exported recommendation list, in file order.
 EXPORT_COLUMNS = ["user_id", "item_id", "rating", "title", "genres", "algo"]
 
+# Largest export written as one file (one header row) by a single task.
+SINGLE_FILE_ROWS = 1_000_000
+
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV file or folder with a declared schema."""
@@ -51,10 +54,17 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, singl
      .option("nullValue", "").csv(path))
 
 
-def write_recommendations_csv(recs: DataFrame, path: str, single_file: bool = False,
+def write_recommendations_csv(recs: DataFrame, path: str, single_file: bool | None = False,
                               extra_keys: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Export recommendations: collaborative ('ALS') rows before content ('CB') rows, each
-    user's rows in rank order, an empty field for a null score."""
+    user's rows in rank order, an empty field for a null score.
+
+    ``single_file=None`` decides by size: up to ``SINGLE_FILE_ROWS`` rows go to
+    one file with one header row; larger exports are written by many tasks as
+    globally ordered part files, each starting with the header.
+    """
+    if single_file is None:
+        single_file = recs.count() <= SINGLE_FILE_ROWS
     keys = ["algo"] + (extra_keys or []) + ["user_id", "rank"]
     cols = (extra_keys or []) + [c for c in EXPORT_COLUMNS if c not in (extra_keys or [])]
     ordered = recs.orderBy(*keys).select(*cols)

@@ -101,3 +101,16 @@ def test_unknown_users_and_empty_branches(spark):
                                       threshold=3).collect()
     assert {(r.request_id, r.user_id) for r in got} == {(1, 2), (1, 3), (2, 2)}
     assert {r.algo for r in got} == {"CB"}
+
+
+def test_request_answers_export_one_csv_with_one_header(spark):
+    src = tables_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="answers-") + "/job"
+    answers = serving_jobs.recommend_on_request(spark, src, output=out)
+    [path] = glob.glob(out + "/csv/part-*.csv")
+    rows = list(csv.reader(open(path, encoding="utf-8", newline="")))
+    assert rows[0] == ["request_id", "user_id", "item_id", "rating", "title", "genres", "algo"]
+    assert len(rows) == answers.count() + 1
+    algos = [r[-1] for r in rows[1:]]
+    assert algos == sorted(algos)
+    assert all(r[3] == "" for r in rows[1:] if r[-1] == "CB")
