@@ -9,8 +9,9 @@ non-ASCII digits) parses to null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hybridrec.functions.ratings import is_half_step
 
@@ -57,3 +58,26 @@ def parse_epoch_seconds(col: Column) -> tuple[Column, Column]:
 def fits_int32(col: Column) -> Column:
     """True when a 64-bit id fits the 32-bit ids of Spark ML models."""
     return col.between(-(2 ** 31), 2 ** 31 - 1)
+
+
+def normalize_id(col: Column, name: str) -> Column:
+    """A numeric id such as 17.0 as a 64-bit integer; a fractional id fails the job, naming it."""
+    exact = col.cast("decimal(38,6)")
+    return F.when(col.isNull(), F.lit(None).cast("bigint")).when(
+        exact == F.floor(exact), exact.cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name} is not an integer id: "), col.cast("string"))))
+
+
+def normalize_ids(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn id columns written as text or as floats ('17', '17.0', 17.0) into 64-bit integers.
+
+    Text goes through :func:`parse_id` (malformed text becomes null);
+    numbers must be whole, otherwise the job fails with the offending value.
+    """
+    out = df
+    for c in columns:
+        if isinstance(df.schema[c].dataType, T.StringType):
+            out = out.withColumn(c, parse_id(F.col(c)))
+        else:
+            out = out.withColumn(c, normalize_id(F.col(c), c))
+    return out

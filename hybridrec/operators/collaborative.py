@@ -156,3 +156,18 @@ def recommend_top(model: ALSModel, n: int, users: DataFrame | None = None) -> Da
                          (F.col("pos") + 1).cast("int").alias("rank"),
                          F.col(f"rec.{model.getItemCol()}").cast("bigint").alias("item_id"),
                          F.col("rec.rating").alias("score"))
+
+
+def predict_ratings(model: ALSModel, pairs: DataFrame) -> DataFrame:
+    """Score ``user_id, item_id`` pairs with a loaded model: adds ``prediction`` (double).
+
+    Pairs whose user or item the model does not hold are dropped, including
+    ids outside its 32-bit range; ids stay 64-bit in the result.
+    """
+    fits = fits_int32(F.col("user_id")) & fits_int32(F.col("item_id"))
+    holdable = pairs.where(fits).withColumn("__user", F.col("user_id").cast("int")).withColumn(
+        "__item", F.col("item_id").cast("int"))
+    scored = (model.copy({model.userCol: "__user", model.itemCol: "__item", model.predictionCol: "prediction",
+                          model.coldStartStrategy: "drop"})
+              .transform(holdable))
+    return scored.drop("__user", "__item").withColumn("prediction", F.col("prediction").cast("double"))

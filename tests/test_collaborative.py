@@ -122,3 +122,19 @@ def test_fit_job_without_heavy_users_gives_empty_factors(spark):
     # Made-up ratings in which every user is light.
     fixtures.ratings(spark).write.parquet(os.path.join(src, "ratings.parquet"))
     assert fit_als_model(spark, src).count() == 0
+
+
+def test_predict_ratings_with_a_loaded_model(spark, fixed_model):
+    from hybridrec.operators.collaborative import predict_ratings
+    pairs = spark.createDataFrame([(1, 1), (5, 4), (1, 3), (8589934594, 1)], "user_id long, item_id long")
+    got = sorted((r.user_id, r.item_id, r.prediction) for r in predict_ratings(load_model(fixed_model), pairs).collect())
+    assert got == [(1, 1, 5.5), (5, 4, 5.0)]
+
+
+def test_normalize_ids_accepts_whole_numbers_and_rejects_fractions(spark):
+    from hybridrec.functions.ids import normalize_ids
+    df = spark.createDataFrame([(1.0, "17.0"), (2.0, "x"), (None, " 3 ")], "u double, i string")
+    assert [tuple(r) for r in normalize_ids(df, ["u", "i"]).collect()] == [(1, 17), (2, None), (None, 3)]
+    bad = spark.createDataFrame([(1.5, "1")], "u double, i string")
+    with pytest.raises(Exception, match="not an integer id"):
+        normalize_ids(bad, ["u"]).collect()
