@@ -76,7 +76,7 @@ def als_estimator(rank: int, max_iter: int, reg_param: float, nonnegative: bool,
     """
     return ALS(rank=rank, maxIter=max_iter, regParam=reg_param, nonnegative=nonnegative,
                implicitPrefs=False, coldStartStrategy="drop", seed=seed,
-               numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=5,
+               numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=10,
                userCol=user_col, itemCol=item_col, ratingCol=rating_col)
 
 
@@ -106,7 +106,7 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg_param: f
     ``blocks`` sets ALS's user and item block counts: the parallelism of each
     iteration.  Keep it fixed for reproducible factors, and raise it towards
     the number of executor cores for large data.  The factor lineage is
-    checkpointed to the shared work folder every few iterations.
+    checkpointed to the shared work folder every ten iterations.
     """
     work_root(ratings.sparkSession)
     rows = training_rows(ratings)
