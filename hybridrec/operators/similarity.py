@@ -32,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hybridrec.operators.skew import hot_keys, salted_join
+from hybridrec.operators.skew import ROWS_PER_SALT, hot_keys, salted_join
 from hybridrec.operators.tfidf import genre_idf, genre_tokens, term_weights
 from hybridrec.session import materialize
 
@@ -68,16 +68,18 @@ def _posting_depth(weights: DataFrame, depth: int) -> tuple[DataFrame, DataFrame
     return postings, next_weight
 
 
-def candidate_scores(seed_terms: DataFrame, weights: DataFrame, postings: DataFrame) -> DataFrame:
+def candidate_scores(seed_terms: DataFrame, weights: DataFrame, postings: DataFrame, depth: int = 1) -> DataFrame:
     """Exact scores of each seed's candidates: ``seed_sig, target_sig, score``.
 
     ``seed_terms`` holds ``seed_sig, term, w1`` for the seeds being searched;
     candidates are the read postings of its terms, plus the seed itself.
     The join with the postings salts the terms most seeds share, so a
-    popular term does not put all of its candidate pairs in one task.
+    popular term does not put all of its candidate pairs in one task; each
+    seed row meets up to ``depth`` postings, so the salt budget per sub-key
+    shrinks by that factor.
     """
     hits = salted_join(seed_terms.select("seed_sig", "term"), postings, "term",
-                       hot=hot_keys(seed_terms, "term"))
+                       hot=hot_keys(seed_terms, "term"), rows_per_salt=max(1, ROWS_PER_SALT // depth))
     pairs = (hits.select("seed_sig", "target_sig")
              .unionByName(seed_terms.select("seed_sig", F.col("seed_sig").alias("target_sig")))
              .distinct())
@@ -201,7 +203,8 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
         seed_terms = weights if open_seeds is None else weights.join(
             open_seeds, weights["signature"] == open_seeds["seed_sig"], "left_semi")
         seed_terms = seed_terms.select(F.col("signature").alias("seed_sig"), "term", F.col("weight").alias("w1"))
-        items = _candidate_items(candidate_scores(seed_terms, weights, postings), members, first_member, depth)
+        items = _candidate_items(candidate_scores(seed_terms, weights, postings, posting_depth), members,
+                                 first_member, depth)
         # Unit vectors never score above 1, whatever the per-term caps allow.
         bound = (seed_terms.join(next_weight, "term", "left")
                  .groupBy("seed_sig")
@@ -283,7 +286,7 @@ def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", p
 
 def _busiest_signatures(item_sig: DataFrame, limit: int = 1000) -> DataFrame:
     return (item_sig.groupBy("signature").count()
-            .orderBy(F.desc("count"), F.asc("signature")).limit(limit).select("signature"))
+            .orderBy(F.desc("count"), F.asc("signature")).limit(limit).select("signature", "count"))
 
 
 def similar_to_title(movies: DataFrame, k: int = 10, titles: DataFrame | None = None) -> DataFrame:

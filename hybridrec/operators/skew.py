@@ -3,9 +3,12 @@
 A shared guest account or a blockbuster item can own a third of all ratings.
 A plain shuffle join sends all of that key's rows to one task.  Here the most
 frequent keys are found with a partial aggregation and a bounded top-k (at
-most ``hot_limit`` keys, so broadcasting them is safe at any data size).  Rows
-of those keys are spread over ``salts`` sub-keys and the matching rows of the
-other side are replicated once per sub-key; every other key joins as usual.
+most ``hot_limit`` keys, so broadcasting them is safe at any data size).
+Each hot key's rows are spread over ``ceil(rows / rows_per_salt)`` sub-keys,
+so no task receives more than about ``rows_per_salt`` rows of one key, and
+the matching rows of the other side are replicated once per sub-key.  Every
+other key joins as usual.  The replicated rows add up to at most the number
+of fact rows divided by ``rows_per_salt``, plus one per hot key.
 """
 
 from __future__ import annotations
@@ -14,37 +17,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_LIMIT = 1000
+ROWS_PER_SALT = 1_000_000
 SALTS = 32
 
-_HOT = "__hot"
+_SALTS = "__salts"
 _SALT = "__salt"
 
 
 def hot_keys(df: DataFrame, key: str, limit: int = HOT_KEY_LIMIT,
              count_col: str | None = None) -> DataFrame:
-    """The ``limit`` keys with the most rows (or the largest ``count_col``), one column ``key``."""
+    """The ``limit`` keys with the most rows (or the largest ``count_col``): ``key, count``."""
     counts = df.groupBy(key).count() if count_col is None else df.select(key, F.col(count_col).alias("count"))
-    return counts.orderBy(F.desc("count"), F.asc(key)).limit(limit).select(key)
+    return counts.orderBy(F.desc("count"), F.asc(key)).limit(limit).select(key, "count")
 
 
 def salted_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner",
-                hot: DataFrame | None = None, salts: int = SALTS) -> DataFrame:
-    """``fact.join(other, key, how)`` with the hot keys of ``fact`` split ``salts`` ways.
+                hot: DataFrame | None = None, rows_per_salt: int = ROWS_PER_SALT,
+                salts: int = SALTS) -> DataFrame:
+    """``fact.join(other, key, how)`` with the hot keys of ``fact`` split into sub-keys.
 
     ``how`` may be inner, left, left_semi or left_anti: every fact row meets
-    each matching ``other`` row exactly once.  ``hot`` lists distinct keys to split;
-    by default the most frequent keys of ``fact``.
+    each matching ``other`` row exactly once.  ``hot`` lists distinct keys to
+    split, by default the most frequent keys of ``fact`` with their row
+    counts; a key with ``count`` rows gets ``ceil(count / rows_per_salt)``
+    sub-keys.  Keys listed without a ``count`` get ``salts`` sub-keys.
     """
     if hot is None:
         hot = hot_keys(fact, key)
-    marks = F.broadcast(hot.select(key).withColumn(_HOT, F.lit(True)))
+    if "count" in hot.columns:
+        per_key = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_salt))).cast("long")
+    else:
+        per_key = F.lit(salts).cast("long")
+    marks = F.broadcast(hot.select(key, per_key.alias(_SALTS)))
     fact_salted = (fact.join(marks, key, "left")
-                   .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
-                               .otherwise(F.lit(0).cast("long")))
-                   .drop(_HOT))
-    spread = (F.when(F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
-              .otherwise(F.array(F.lit(0).cast("long"))))
+                   .withColumn(_SALT, F.coalesce(F.pmod(F.monotonically_increasing_id(), F.col(_SALTS)),
+                                                 F.lit(0).cast("long")))
+                   .drop(_SALTS))
+    spread = F.when(F.col(_SALTS).isNotNull(), F.sequence(F.lit(0).cast("long"), F.col(_SALTS) - 1)).otherwise(
+        F.array(F.lit(0).cast("long")))
     other_salted = (other.join(marks, key, "left")
                     .withColumn(_SALT, F.explode(spread))
-                    .drop(_HOT))
+                    .drop(_SALTS))
     return fact_salted.join(other_salted, [key, _SALT], how).drop(_SALT)

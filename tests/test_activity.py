@@ -39,6 +39,9 @@ def test_salted_join_equals_plain_join(spark):
         assert got == want, how
         auto = sorted(map(tuple, salted_join(fact, dim, "k", how).collect()))
         assert auto == want, how
+        # Per-key sub-keys from counts: the hot key's 300 rows over ceil(300 / 7) = 43 sub-keys.
+        fine = sorted(map(tuple, salted_join(fact, dim, "k", how, rows_per_salt=7).collect()))
+        assert fine == want, how
 
 
 def test_latest_rating_prefers_later_ts_then_larger_rating(spark):
