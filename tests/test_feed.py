@@ -76,3 +76,21 @@ def test_upload_lines_first_failing_field_and_reloads(spark):
     assert acc == [("a.csv", 2, 17, 42, 4.0, None), ("a.csv", 9, 3, 4, 3.5, 1794584989)]
     reasons = {r.line_no: r.reason for r in quarantine.collect()}
     assert reasons == {3: "user_id", 4: "item_id", 5: "rating", 6: "ts", 7: "user_id", 8: "rating"}
+
+
+def test_hourly_counts_lateness_boundary(spark):
+    from hybridrec.streaming.hourly_counts import hourly_item_counts
+    h = datetime.datetime(2026, 12, 1, 10, 0, 0)
+    two_hours_after_end = h + datetime.timedelta(hours=3)
+    events = _feed(spark, [
+        (1, 1, 5, "rate", 4.0, h + datetime.timedelta(minutes=5), h + datetime.timedelta(minutes=6)),
+        (2, 2, 5, "rate", 2.0, h + datetime.timedelta(minutes=59), two_hours_after_end),
+        (3, 3, 5, "rate", 5.0, h + datetime.timedelta(minutes=30),
+         two_hours_after_end + datetime.timedelta(seconds=1)),                     # too late
+        (4, 4, 5, "rate", 7.5, h + datetime.timedelta(minutes=1), h + datetime.timedelta(minutes=2)),  # off scale
+        (5, 5, 5, "remove", None, h + datetime.timedelta(minutes=3), h + datetime.timedelta(minutes=3)),
+        (6, 6, 5, "rate", 3.0, h + datetime.timedelta(hours=1), h + datetime.timedelta(hours=1, seconds=1)),
+    ])
+    got = {(r.item_id, r.window_start): (r.rate_events, r.mean_rating)
+           for r in hourly_item_counts(events).collect()}
+    assert got == {(5, h): (3, 3.0), (5, h + datetime.timedelta(hours=1)): (1, 3.0)}
