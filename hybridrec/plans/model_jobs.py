@@ -116,13 +116,17 @@ def tune_als(spark: SparkSession, tables_dir: str, grid: dict | None = None, fol
 
 def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None = None, grid: dict | None = None,
                       folds: int = 5, threshold: int = activity.DEFAULT_THRESHOLD,
-                      parallelism: int = 3, replace: bool = False, blocks: int = 10) -> DataFrame:
+                      parallelism: int = 3, replace: bool = False, blocks: int = 10,
+                      final_params: str | None = None) -> DataFrame:
     """Train on heavy users: hold out 20%, cross-validate the grid, score the best point on the
     held-out rows, fit the final model on the whole cohort and save it.
 
     Writes under ``output`` (older output replaced when ``replace``): ``tuning_report``, ``holdout_metrics``
     (``scored, rmse`` of the best grid point) and the final model as
-    ``user_factors.parquet`` / ``item_factors.parquet``.  Returns the report.
+    ``user_factors.parquet`` / ``item_factors.parquet``.  The final model uses
+    the fixed parameters (rank 10, 20 iterations, reg_param 0.1, unconstrained)
+    unless ``final_params='best'``, which refits the winning grid point.
+    Returns the report.
     """
     output = output or new_work_dir(spark, "trained-model")
     ratings = read_table(spark, tables_dir, "ratings")
@@ -138,7 +142,13 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
     predictions = best.transform(result.encode(test.select("user_id", "item_id", "rating")))
     write_table(collaborative.rmse(predictions), f"{output}/holdout_metrics", write_mode(replace))
 
-    p = collaborative.FINAL_PARAMS
+    p = dict(collaborative.FINAL_PARAMS)
+    if final_params == "best":
+        best_row = next(r for r in result.report.collect() if r.is_best)
+        p = {"rank": best_row.rank, "max_iter": best_row.max_iter, "reg_param": best_row.reg_param,
+             "nonnegative": {**tuning.DEFAULT_GRID, **(grid or {})}["nonnegative"]}
+    elif final_params is not None:
+        raise ValueError(f"final_params must be None or 'best', not {final_params!r}")
     fitted = collaborative.fit_als(cohort, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"],
                                    blocks=blocks)
     save_factor_tables(fitted, output, replace)

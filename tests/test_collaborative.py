@@ -138,3 +138,19 @@ def test_normalize_ids_accepts_whole_numbers_and_rejects_fractions(spark):
     bad = spark.createDataFrame([(1.5, "1")], "u double, i string")
     with pytest.raises(Exception, match="not an integer id"):
         normalize_ids(bad, ["u"]).collect()
+
+
+def test_training_job_can_refit_the_winning_grid_point(spark):
+    import os
+
+    from hybridrec.plans.model_jobs import train_heavy_model
+    src = tempfile.mkdtemp(prefix="tables-")
+    # Made-up planted ratings; the threshold is lowered so that every user counts as heavy.
+    _planted(spark, users=40, items=30).write.parquet(os.path.join(src, "ratings.parquet"))
+    out = tempfile.mkdtemp(prefix="trained-") + "/model"
+    grid = {"rank": [2], "reg_param": [0.05, 0.5], "max_iter": [3], "nonnegative": True}
+    report = train_heavy_model(spark, src, out, grid=grid, folds=2, threshold=5, final_params="best")
+    assert report.where("is_best").count() == 1
+    factors = spark.read.parquet(os.path.join(out, "user_factors.parquet"))
+    assert factors.where("size(features) != 2").count() == 0 and factors.count() > 0
+    assert spark.read.parquet(os.path.join(out, "holdout_metrics")).first().scored > 0
