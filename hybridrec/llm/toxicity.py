@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrec.llm.words import Words, row_slices, span_hashes, split_words
+from hybridrec.llm.words import Words, count_between, row_slices, span_hashes, split_words
 from hybridrec.sources.tables import table_path
 
 #: Labelled documents to learn from, at most, chosen by a hash of their id.
@@ -159,6 +159,26 @@ def chance_score(n_words: int, sums: list[float]) -> float:
     return float(np.exp(-np.exp(min(-evidence, 50.0))))
 
 
+def score_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[list[dict]]]:
+    """Score and significant passages of every text."""
+    words = split_words(texts)
+    scores = model.word_scores(words)
+    hits = count_between(np.flatnonzero(scores > 0), words.bounds)
+    totals, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+    for row in np.flatnonzero(hits).tolist():
+        first, last = words.bounds[row : row + 2].tolist()
+        segments = maximal_segments(scores[first:last])
+        totals[row] = chance_score(last - first, [s for *_, s in segments])
+        from_, to = words.text_bounds[row : row + 2]
+        leads = None
+        for begin, end, total in segments:
+            if total > np.log(last - first):
+                leads = np.flatnonzero((words.data[from_:to] & 0xC0) != 0x80) if leads is None else leads
+                span = np.searchsorted(leads, [words.starts[first + begin] - from_, words.ends[first + end - 1] - from_]).tolist()
+                passages[row].append({"start": span[0], "end": span[1], "log_odds": total})
+    return totals, passages
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text.
 
@@ -172,26 +192,25 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch):
-                words = split_words(rows["text"])
-                scores = shared.value.word_scores(words)
-                hits = np.diff(np.searchsorted(np.flatnonzero(scores > 0), words.bounds))
-                totals, passages = np.zeros(len(rows)), [[] for _ in range(len(rows))]
-                for row in np.flatnonzero(hits).tolist():
-                    first, last = words.bounds[row : row + 2].tolist()
-                    segments = maximal_segments(scores[first:last])
-                    totals[row] = chance_score(last - first, [s for *_, s in segments])
-                    text = words.data[words.text_bounds[row] : words.text_bounds[row + 1]]
-                    for begin, end, total in segments:
-                        if total > np.log(last - first):
-                            at = [int(np.count_nonzero((text[: x - words.text_bounds[row]] & 0xC0) != 0x80))
-                                  for x in (words.starts[first + begin], words.ends[first + end - 1])]
-                            passages[row].append({"start": at[0], "end": at[1], "log_odds": total})
+                totals, passages = score_texts(rows["text"], shared.value)
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(totals), pa.array(passages, _SPANS)], ["doc_id", "score", "passages"])
 
     return documents.select("doc_id", "text").mapInArrow(
         score, "doc_id long, score double, passages array<struct<start:long,end:long,log_odds:double>>")
 
 
+def keep_clean(documents: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """The rows whose text scores below ``toxic_from``, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch):
+                yield rows.filter(pa.array(score_texts(rows["text"], shared.value)[0] < toxic_from))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def is_held_out(doc_id: str = "doc_id", folds: int = 4) -> Column:
     """Whether a document is kept for evaluation: one of ``folds`` parts, by the CRC-32 of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 2, F.lit(False))

@@ -105,6 +105,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix(out)
 
 
+def fold(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return data + np.uint8(32) * ((data - np.uint8(65)) < 26)
+
+
 def count_between(at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many of the ascending positions ``at`` lie in each stretch between two bounds."""
     return np.diff(np.searchsorted(at, bounds))
