@@ -152,13 +152,14 @@ def judge_quality(documents: DataFrame, host: str = "source") -> DataFrame:
 
 def clean_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """The documents that :func:`judge_quality` keeps, all columns, their texts without boilerplate lines."""
-    kept = _judged(documents, host, documents.columns).where("kept")
+    columns = documents.columns
+    kept = _judged(documents, host, columns).where("kept")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [without_lines(text, lines) if lines else text for text, lines in zip(batch["text"].to_pylist(), batch["boilerplate"].to_pylist(), strict=True)]
-            columns = {name: batch["document"].field(name) for name in documents.columns} | {"text": pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_pydict(columns)
+            fields = {name: batch["document"].field(name) for name in columns} | {"text": pa.array(texts, pa.string())}
+            yield pa.RecordBatch.from_pydict(fields)
 
     return kept.select("document", F.col("document.text"), "boilerplate").mapInArrow(strip, documents.schema)
 
