@@ -1,9 +1,10 @@
-"""Parsing of typed-in ids and numbers.
+r"""Parsing of typed-in ids and numbers.
 
 Requests and uploaded files carry ids as text.  An id is valid when, after
 trimming ASCII white space, it is ASCII digits optionally followed by a point
 and only zeros ("17.0"); leading zeros are allowed and the value must fit a
-64-bit integer.  Everything else (empty text, fractions, signs, words,
+64-bit integer.  Patterns end in ``\z``: ``$`` would let a final line break pass, and
+Unicode has several.  Everything else (empty text, fractions, signs, words,
 non-ASCII digits) parses to null.
 """
 
@@ -21,21 +22,22 @@ _ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 def trim_ascii(col: Column) -> Column:
     """Strip leading and trailing ASCII white space."""
-    return F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+    return F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\\z", "")
 
 
 def parse_id(col: Column) -> Column:
     """Text to a 64-bit id, or null when the text is not a valid id."""
     text = trim_ascii(col)
-    digits = F.regexp_extract(text, "^([0-9]+)(\\.0+)?$", 1)
-    return F.when(text.rlike("^[0-9]+(\\.0+)?$"), digits.try_cast("bigint"))
+    digits = F.regexp_extract(text, "^([0-9]+)(\\.0+)?\\z", 1)
+    return F.when(text.rlike("^[0-9]+(\\.0+)?\\z"), digits.try_cast("bigint"))
 
 
 def parse_rating(col: Column) -> Column:
     """Text such as '4' or '3.5' to a rating on the half-step scale, else null."""
     text = trim_ascii(col)
     value = text.try_cast("decimal(20,10)").cast("double")
-    return F.when(text.rlike("^[0-9]+(\\.[0-9]+)?$") & is_half_step(value), value)
+    # the text itself has to be a half step: a cast could round a near miss onto the scale
+    return F.when(text.rlike("^[0-9]+(\\.[05]0*)?\\z") & is_half_step(value), value)
 
 
 def parse_epoch_seconds(col: Column) -> tuple[Column, Column]:
@@ -48,8 +50,8 @@ def parse_epoch_seconds(col: Column) -> tuple[Column, Column]:
     as_number = text.try_cast("bigint")
     as_time = F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit("Z")),
                                                 F.lit("yyyy-MM-dd HH:mm:ssX")))
-    is_digits = text.rlike("^[0-9]+$")
-    is_datetime = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    is_digits = text.rlike("^[0-9]+\\z")
+    is_datetime = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z")
     value = F.when(is_digits, as_number).when(is_datetime, as_time)
     valid = (text == "") | (is_digits & as_number.isNotNull()) | (is_datetime & as_time.isNotNull())
     return value, valid

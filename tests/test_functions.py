@@ -51,3 +51,9 @@ def test_holdout_bucket_is_md5_of_seed_and_ids(spark):
     got = [r[0] for r in df.select(holdout_bucket(F.col("u"), F.col("i"))).collect()]
     want = [int(hashlib.md5(f"2020:{u}:{i}".encode()).hexdigest()[:8], 16) % 10000 for u, i in rows]
     assert got == want
+
+
+def test_line_breaks_and_near_half_steps_are_not_valid(spark):
+    rows = spark.createDataFrame([("17\u0085", "4.00000000000001"), ("17\u2028", "4.0\u0085"), (" 17\n", "4.50")], "id string, rating string")
+    got = rows.select(parse_id(F.col("id")).alias("id"), parse_rating(F.col("rating")).alias("rating")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (17, 4.5)]
