@@ -46,21 +46,23 @@ def recommend_for_seeds(seeds: DataFrame, movies: DataFrame, neighbors: DataFram
     if neighbors is None:
         neighbors = similar_items(movies, k=1, seeds=seeds.select("item_id"))
     nearest = neighbors.where(F.col("rank") == 1).select("item_id", "neighbor_id")
-    return (seeds.select("user_id", "rank", "item_id")
-            .join(nearest, "item_id")
-            .select("user_id", "rank", F.col("neighbor_id").alias("item_id"))
-            .join(movies, "item_id")
-            .select("user_id", F.col("rank").cast("int").alias("rank"), "item_id",
+    # Catalog columns go to the catalog-sized neighbour table, so that users' seeds are joined once.
+    described = nearest.join(movies.select(F.col("item_id").alias("neighbor_id"), "title", "genres"), "neighbor_id")
+    return (seeds.select("user_id", "rank", "item_id").join(described, "item_id")
+            .select("user_id", F.col("rank").cast("int").alias("rank"), F.col("neighbor_id").alias("item_id"),
                     F.lit(None).cast("double").alias("rating"), "title", "genres"))
 
 
 def recommend_content(light_ratings: DataFrame, movies: DataFrame, n: int = 5,
-                      neighbors: DataFrame | None = None) -> DataFrame:
+                      neighbors: DataFrame | None = None, self_match: str = "exclude") -> DataFrame:
     """Content-based list of the given (light) users' ratings rows: one row per seed.
 
     ``light_ratings`` holds only the users to serve; at most ``n`` seeds each.
+    ``self_match`` is that of :func:`similar_items`, where ``neighbors`` aren't given.
     """
     seeds = materialize(best_rated(in_catalog(light_ratings, movies), n).select("user_id", "rank", "item_id"))
+    if neighbors is None:
+        neighbors = similar_items(movies, k=1, self_match=self_match, seeds=seeds.select("item_id"))
     return recommend_for_seeds(seeds, movies, neighbors)
 
 

@@ -11,14 +11,14 @@ term.  It follows the threshold algorithm (Fagin, Lotem and Naor, 2001):
 2. A seed signature's candidates are the signatures on the read part of the
    posting lists of its terms, plus itself; each candidate gets its exact
    score (a sum of weight products over shared terms).
-3. No unread signature can score more than the bound
-   ``sum over the seed's terms of seed weight x next unread weight``.  A seed
+3. No unread signature can score more than a bound, that of the best vector of
+   unit length within the next unread weights.  A seed
    is resolved when its ``k + 1``-th best candidate item scores above the
    bound (after rounding), or when all its posting lists are read.
 4. Unresolved seeds go to the next round with a deeper ``d``.
 
-Work per seed is its number of terms times ``d``, whatever the catalog
-size; the approximate search is a single round at a fixed depth.
+Work per seed and round is its number of terms times ``d``, whatever the
+catalog size; the approximate search settles for a share of the bound.
 
 Candidate signatures expand to their ``k + 1`` lowest member ids; padding
 adds the catalog's lowest ids at score 0 (items sharing no term).  Ranks order
@@ -109,73 +109,37 @@ def _pad(lists: DataFrame, item_sig: DataFrame, depth: int, seed_signatures: Dat
     return _ranked(merged, "seed_sig", "score", "neighbor_id", depth, "pos")
 
 
-# Largest signature x term matrix the dense path broadcasts (8 Mi cells, 64 MiB of doubles).
-DENSE_CELLS_LIMIT = 1 << 23
-_BLOCK_ROWS = 256
+def _best_unread(seed_terms: DataFrame, next_weight: DataFrame) -> DataFrame:
+    """The best score that a signature on no read posting can have: ``seed_sig, bound``.
 
-
-def _dense_targets(item_sig: DataFrame, weights: DataFrame, first_member: DataFrame, depth: int,
-                   cells_limit: int, seed_signatures: DataFrame | None = None) -> DataFrame | None:
-    """Best ``depth`` target signatures per seed signature, scored as dense blocks in each task.
-
-    Returns None when the signature x term matrix is larger than
-    ``cells_limit``; the size is counted before anything is broadcast.
+    Such a signature weighs at most ``next_w`` in each term, and has unit
+    length.  The best one weighs ``min(next_w, c * w1)`` with the factor ``c``
+    that makes its length 1, or ``next_w`` throughout if that is shorter.
+    Terms are capped in the order of ``next_w / w1``, so the first term that
+    isn't capped settles ``c``.
     """
-    import numpy as np
-    import pandas as pd
-
-    spark = weights.sparkSession
-    sizes = weights.agg(F.countDistinct("signature").alias("s"), F.countDistinct("term").alias("v")).first()
-    if sizes.s == 0 or sizes.s * sizes.v > cells_limit:
-        return None
-    rows = (weights.join(first_member.withColumnRenamed("target_sig", "signature"), "signature")
-            .select("signature", "first_id", "term", "weight").collect())
-    terms = sorted({r.term for r in rows})
-    col = {t: i for i, t in enumerate(terms)}
-    names = sorted({r.signature for r in rows})
-    row = {n: i for i, n in enumerate(names)}
-    matrix = np.zeros((len(names), len(terms)))
-    first = np.zeros(len(names), dtype=np.int64)
-    for r in rows:
-        matrix[row[r.signature], col[r.term]] = r.weight
-        first[row[r.signature]] = r.first_id
-    shared = spark.sparkContext.broadcast((names, row, first, matrix))
-
-    def best_targets(batches):
-        names_, row_, first_, m = shared.value
-        for pdf in batches:
-            for start in range(0, len(pdf), _BLOCK_ROWS):
-                seeds = pdf["seed_sig"].iloc[start:start + _BLOCK_ROWS].tolist()
-                scores = m[[row_[x] for x in seeds]] @ m.T
-                rounded = np.round(scores, 9)
-                out_seed, out_target, out_score = [], [], []
-                for i, seed in enumerate(seeds):
-                    order = np.lexsort((first_, -rounded[i]))[:depth]
-                    out_seed += [seed] * len(order)
-                    out_target += [names_[j] for j in order]
-                    out_score += scores[i, order].tolist()
-                yield pd.DataFrame({"seed_sig": out_seed, "target_sig": out_target, "score": out_score})
-
-    seeds = weights.select(F.col("signature").alias("seed_sig")).distinct()
-    if seed_signatures is not None:
-        seeds = seeds.join(seed_signatures, "seed_sig", "left_semi")
-    return seeds.mapInPandas(best_targets, "seed_sig string, target_sig string, score double")
+    terms = (seed_terms.join(next_weight, "term", "left").withColumn("next_w", F.coalesce("next_w", F.lit(0.0)))
+             .withColumn("ratio", F.col("next_w") / F.col("w1")))
+    order = Window.partitionBy("seed_sig").orderBy("ratio", "term")
+    earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
+    w, cap = F.col("w1"), F.col("next_w")
+    length = F.greatest(1 - F.coalesce(F.sum(cap * cap).over(earlier), F.lit(0.0)), F.lit(0.0))
+    rest = F.sum(w * w).over(later)
+    free = terms.select("seed_sig", (w * cap).alias("capped"), F.when(
+        length <= F.col("ratio") * F.col("ratio") * rest,
+        F.coalesce(F.sum(w * cap).over(earlier), F.lit(0.0)) + F.sqrt(length * rest)).alias("settled"))
+    return free.groupBy("seed_sig").agg(F.coalesce(F.max("settled"), F.sum("capped")).alias("bound"))
 
 
 def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad: bool = True,
-                      start_depth: int | None = None, max_rounds: int | None = None,
-                      dense_cells_limit: int = DENSE_CELLS_LIMIT,
-                      seed_signatures: DataFrame | None = None) -> tuple[DataFrame, bool]:
-    """``(lists, bounded)``: per seed signature its ``depth`` best items
-    ``signature, pos, neighbor_id, score``, and whether the dense path ran (which
-    proves the lists small: at most ``depth`` rows per signature of a matrix under
-    the cell limit).
-
-    When the signature x term matrix is proven small (``dense_cells_limit``),
-    seeds are scored exactly as dense blocks against the broadcast matrix.
-    Otherwise the threshold rounds run, each written to the work folder so a
-    long search keeps a short lineage; they are exact unless ``max_rounds``
-    stops them early (seeds still open then keep their best candidates).
+                      start_depth: int | None = None, secured: float = 1.0,
+                      seed_signatures: DataFrame | None = None) -> DataFrame:
+    """Per seed signature its ``depth`` best items: ``signature, pos, neighbor_id, score``.
+
+    Each round is written to the work folder, so a long search keeps a short
+    lineage.  With ``secured`` below 1 a seed is done once its last item scores
+    at least that share of what any unread signature could, so every score is
+    at least that share of the exact list's at the same place.
     ``seed_signatures`` (``seed_sig``) limits the search to those seeds.
     """
     members = _ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth, "m_rank")
@@ -183,42 +147,26 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
     first_member = members.where(F.col("m_rank") == 1).select("target_sig", F.col("neighbor_id").alias("first_id"))
     members = members.drop("m_rank")
     weights = materialize(weights)
-    if dense_cells_limit > 0:
-        dense = _dense_targets(item_sig, weights, first_member, depth, dense_cells_limit, seed_signatures)
-        if dense is not None:
-            if not pad:
-                dense = dense.where(F.col("score") > 0)
-            items = dense.join(members, "target_sig").select("seed_sig", "neighbor_id", "score")
-            result = _ranked(items, "seed_sig", "score", "neighbor_id", depth, "pos")
-            if pad:
-                result = _pad(result, item_sig, depth, seed_signatures)
-            return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score"), True
     open_seeds = seed_signatures
     posting_depth = start_depth or 16 * depth
     done = []
-    rounds = 0
     while True:
-        rounds += 1
         postings, next_weight = _posting_depth(weights, posting_depth)
         seed_terms = weights if open_seeds is None else weights.join(
             open_seeds, weights["signature"] == open_seeds["seed_sig"], "left_semi")
         seed_terms = seed_terms.select(F.col("signature").alias("seed_sig"), "term", F.col("weight").alias("w1"))
         items = _candidate_items(candidate_scores(seed_terms, weights, postings, posting_depth), members,
                                  first_member, depth)
-        # Unit vectors never score above 1, whatever the per-term caps allow.
-        bound = (seed_terms.join(next_weight, "term", "left")
-                 .groupBy("seed_sig")
-                 .agg(F.least(F.sum(F.col("w1") * F.coalesce("next_w", F.lit(0.0))), F.lit(1.0)).alias("bound")))
+        bound = _best_unread(seed_terms, next_weight)
         last = items.where(F.col("pos") == depth).select("seed_sig", F.col("score").alias("last_score"))
         exhausted = F.coalesce(F.col("bound"), F.lit(0.0)) == 0
-        beaten = F.round(F.col("last_score"), SCORE_DECIMALS) > F.round(F.col("bound"), SCORE_DECIMALS)
-        stop = max_rounds is not None and rounds >= max_rounds
+        beaten = F.round(F.col("last_score"), SCORE_DECIMALS) > F.round(F.col("bound") * secured, SCORE_DECIMALS)
         flagged = materialize(items.join(bound, "seed_sig", "left").join(last, "seed_sig", "left")
                               .select("seed_sig", "neighbor_id", "score", "pos",
-                                      (F.lit(stop) | F.coalesce(exhausted | beaten, F.lit(False))).alias("resolved")))
+                                      F.coalesce(exhausted | beaten, F.lit(False)).alias("resolved")))
         done.append(flagged.where("resolved").drop("resolved"))
         open_seeds = flagged.where(~F.col("resolved")).select("seed_sig").distinct()
-        if stop or open_seeds.isEmpty():
+        if open_seeds.isEmpty():
             break
         posting_depth *= 8
     result = done[0]
@@ -226,13 +174,12 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
         result = result.unionByName(part)
     if pad:
         result = _pad(result, item_sig, depth, seed_signatures)
-    return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score"), False
+    return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
 
 
 def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True,
-                        dense_cells_limit: int = DENSE_CELLS_LIMIT,
-                        seeds: DataFrame | None = None) -> tuple[DataFrame, DataFrame, bool]:
-    """``(item_signature, lists, bounded)`` with exact signature search, for the signatures
+                        seeds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(item_signature, lists)`` with exact signature search, for the signatures
     of ``seeds`` (``item_id``) or of every item."""
     item_sig, weights = signature_vectors(movies)
     item_sig = materialize(item_sig)
@@ -240,18 +187,12 @@ def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True,
     if seeds is not None:
         seed_sigs = (item_sig.join(seeds.select("item_id"), "item_id", "left_semi")
                      .select(F.col("signature").alias("seed_sig")).distinct())
-    lists, bounded = search_signatures(item_sig, weights, depth, pad, dense_cells_limit=dense_cells_limit,
-                                       seed_signatures=seed_sigs)
-    return item_sig, lists, bounded
+    return item_sig, search_signatures(item_sig, weights, depth, pad, seed_signatures=seed_sigs)
 
 
-def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str, bounded: bool = False) -> DataFrame:
-    """Hand each item its signature's list.  Lists proven small are broadcast; otherwise
-    the busiest signatures are salted, as one signature can hold much of the catalog."""
-    if bounded:
-        per_item = item_sig.join(F.broadcast(lists), "signature")
-    else:
-        per_item = salted_join(item_sig, lists, "signature", hot=_busiest_signatures(item_sig))
+def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str) -> DataFrame:
+    """Hand each item its signature's list.  One signature can hold much of the catalog, so busy ones are salted."""
+    per_item = salted_join(item_sig, lists, "signature")
     if self_match == "exclude":
         kept = per_item.where(F.col("neighbor_id") != F.col("item_id"))
         ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy("pos")))
@@ -262,15 +203,13 @@ def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str, bo
 
 
 def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", pad: bool = True,
-                  dense_cells_limit: int = DENSE_CELLS_LIMIT, seeds: DataFrame | None = None) -> DataFrame:
+                  seeds: DataFrame | None = None) -> DataFrame:
     """The ``k`` nearest catalog items of every catalog item: ``item_id, rank, neighbor_id, score``.
 
     ``self_match='exclude'`` removes the seed by id; ``'drop_first'`` drops
     whatever ranks first with the seed included (which can leave the seed
     in its own list when an equal-scoring item has a lower id).  With
-    ``pad=False`` only items sharing a term are returned.  Catalogs whose
-    signature x term matrix exceeds ``dense_cells_limit`` cells use the
-    threshold search instead of dense blocks; both are exact.  ``seeds``
+    ``pad=False`` only items sharing a term are returned.  ``seeds``
     (``item_id``) limits the lists to those items; similarity is still
     defined by the whole catalog.
     """
@@ -278,30 +217,26 @@ def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", p
         raise ValueError(f"self_match must be 'exclude' or 'drop_first', not {self_match!r}")
     if seeds is not None:
         seeds = materialize(seeds.select("item_id").distinct())
-    item_sig, lists, bounded = signature_neighbors(movies, k + 1, pad, dense_cells_limit, seeds)
+    item_sig, lists = signature_neighbors(movies, k + 1, pad, seeds)
     if seeds is not None:
         item_sig = item_sig.join(seeds, "item_id", "left_semi")
-    return _per_item(item_sig, lists, k, self_match, bounded)
-
-
-def _busiest_signatures(item_sig: DataFrame, limit: int = 1000) -> DataFrame:
-    return (item_sig.groupBy("signature").count()
-            .orderBy(F.desc("count"), F.asc("signature")).limit(limit).select("signature", "count"))
+    return _per_item(item_sig, lists, k, self_match)
 
 
-def similar_to_title(movies: DataFrame, k: int = 10, titles: DataFrame | None = None) -> DataFrame:
+def similar_to_title(movies: DataFrame, k: int = 10, titles: DataFrame | None = None, self_match: str = "exclude") -> DataFrame:
     """"More like this" by title: each item carrying a searched title is its own seed.
 
     Returns ``query_title, seed_id, rank, item_id, title, genres, score``.
     ``titles`` (a ``title`` column) lists the titles to search; every catalog
     title when None.  Titles match exactly (case, white space, accents);
     unknown titles give no rows and null titles are not searchable.
+    ``self_match`` is that of :func:`similar_items`.
     """
     seeds = movies.where(F.col("title").isNotNull())
     if titles is not None:
         seeds = seeds.join(titles.select("title").distinct(), "title", "left_semi")
     seeds = seeds.select(F.col("item_id").alias("seed_id"), F.col("title").alias("query_title"))
-    lists = similar_items(movies, k, seeds=None if titles is None else seeds.select(
+    lists = similar_items(movies, k, self_match, seeds=None if titles is None else seeds.select(
         F.col("seed_id").alias("item_id"))).select(
         F.col("item_id").alias("seed_id"), "rank", F.col("neighbor_id").alias("item_id"), "score")
     return (seeds.join(lists, "seed_id")
@@ -309,20 +244,15 @@ def similar_to_title(movies: DataFrame, k: int = 10, titles: DataFrame | None =
             .select("query_title", "seed_id", "rank", "item_id", "title", "genres", "score"))
 
 
-def approx_similar_items(movies: DataFrame, k: int = 10, postings: int = 64,
-                         dense_cells_limit: int = DENSE_CELLS_LIMIT) -> DataFrame:
+def approx_similar_items(movies: DataFrame, k: int = 10, postings: int = 64, secured: float = 0.95) -> DataFrame:
     """Approximate ``k`` nearest items per catalog item, seed excluded, positive scores only.
 
-    On a large catalog this is one round of the threshold search at posting
-    depth ``postings``: the work per seed is bounded by its number of terms
-    times ``postings`` whatever the catalog size.  Returned scores are exact;
-    only neighbours outside every read posting list can be missed.  With
-    ``postings > k`` a seed with at least ``k`` positive-score items still gets
-    ``k`` rows.  When the signature x term matrix passes the dense size check,
-    exact dense scoring is cheaper than the round and is used instead.
+    The search starts at posting depth ``postings`` and goes deeper only for
+    seeds where an unread item could still score more than a listed one divided
+    by ``secured``.  Returned scores are exact, and each is at least that share
+    of the exact list's score at the same rank.
     """
     item_sig, weights = signature_vectors(movies)
     item_sig = materialize(item_sig)
-    lists, bounded = search_signatures(item_sig, weights, k + 1, pad=False, start_depth=postings, max_rounds=1,
-                                       dense_cells_limit=dense_cells_limit)
-    return _per_item(item_sig, lists, k, "exclude", bounded)
+    lists = search_signatures(item_sig, weights, k + 1, pad=False, start_depth=postings, secured=secured)
+    return _per_item(item_sig, lists, k, "exclude")

@@ -2,9 +2,9 @@
 
 A shared guest account or a blockbuster item can own a third of all ratings.
 A plain shuffle join sends all of that key's rows to one task.  Here the most
-frequent keys are found with a partial aggregation and a bounded top-k (at
-most ``hot_limit`` keys, so broadcasting them is safe at any data size).
-Each hot key's rows are spread over ``ceil(rows / rows_per_salt)`` sub-keys,
+frequent keys are found with a partial aggregation: every key with more than
+``rows_per_salt`` rows.  A table has at most its rows divided by that number of
+such keys, a million for 10^12 rows, which is what is broadcast.  Each hot key's rows are spread over ``ceil(rows / rows_per_salt)`` sub-keys,
 so no task receives more than about ``rows_per_salt`` rows of one key, and
 the matching rows of the other side are replicated once per sub-key.  Every
 other key joins as usual.  The replicated rows add up to at most the number
@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_LIMIT = 1000
 ROWS_PER_SALT = 1_000_000
 SALTS = 32
 
@@ -24,11 +23,10 @@ _SALTS = "__salts"
 _SALT = "__salt"
 
 
-def hot_keys(df: DataFrame, key: str, limit: int = HOT_KEY_LIMIT,
-             count_col: str | None = None) -> DataFrame:
-    """The ``limit`` keys with the most rows (or the largest ``count_col``): ``key, count``."""
+def hot_keys(df: DataFrame, key: str, above: int = ROWS_PER_SALT, count_col: str | None = None) -> DataFrame:
+    """All keys with more than ``above`` rows (or a larger ``count_col``): ``key, count``."""
     counts = df.groupBy(key).count() if count_col is None else df.select(key, F.col(count_col).alias("count"))
-    return counts.orderBy(F.desc("count"), F.asc(key)).limit(limit).select(key, "count")
+    return counts.where(F.col("count") > above).select(key, "count")
 
 
 def salted_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner",
@@ -38,19 +36,20 @@ def salted_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner",
 
     ``how`` may be inner, left, left_semi or left_anti: every fact row meets
     each matching ``other`` row exactly once.  ``hot`` lists distinct keys to
-    split, by default the most frequent keys of ``fact`` with their row
-    counts; a key with ``count`` rows gets ``ceil(count / rows_per_salt)``
+    split, by default all of ``fact`` with more than ``rows_per_salt`` rows; a key with ``count`` rows gets ``ceil(count / rows_per_salt)``
     sub-keys.  Keys listed without a ``count`` get ``salts`` sub-keys.
     """
     if hot is None:
-        hot = hot_keys(fact, key)
+        hot = hot_keys(fact, key, rows_per_salt)
     if "count" in hot.columns:
         per_key = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_salt))).cast("long")
     else:
         per_key = F.lit(salts).cast("long")
     marks = F.broadcast(hot.select(key, per_key.alias(_SALTS)))
+    # A hash of the whole row, not its position: a retried task may see its rows in another order.
+    row_hash = F.xxhash64(*fact.columns)
     fact_salted = (fact.join(marks, key, "left")
-                   .withColumn(_SALT, F.coalesce(F.pmod(F.monotonically_increasing_id(), F.col(_SALTS)),
+                   .withColumn(_SALT, F.coalesce(F.pmod(row_hash, F.col(_SALTS)),
                                                  F.lit(0).cast("long")))
                    .drop(_SALTS))
     spread = F.when(F.col(_SALTS).isNotNull(), F.sequence(F.lit(0).cast("long"), F.col(_SALTS) - 1)).otherwise(

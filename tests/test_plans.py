@@ -12,7 +12,7 @@ def _plan(df) -> str:
 
 
 def _no_python_or_products(text: str) -> None:
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, bad
 
 

@@ -3,9 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-import pytest
-
-from hybridrec.operators.similarity import DENSE_CELLS_LIMIT, approx_similar_items, similar_items, similar_to_title
+from hybridrec.operators.similarity import approx_similar_items, similar_items, similar_to_title
 from hybridrec.operators.tfidf import genre_idf, genre_tokens, item_genre_tfidf
 from tests import fixtures
 
@@ -23,9 +21,8 @@ def _nearest(df):
     return {r.item_id: (r.neighbor_id, round(r.score, 6)) for r in df.where("rank = 1").collect()}
 
 
-@pytest.mark.parametrize("cells", [DENSE_CELLS_LIMIT, 0], ids=["dense", "threshold"])
-def test_nearest_item_with_self_excluded(spark, cells):
-    got = _nearest(similar_items(fixtures.items(spark), k=1, dense_cells_limit=cells))
+def test_nearest_item_with_self_excluded(spark):
+    got = _nearest(similar_items(fixtures.items(spark), k=1))
     assert got == {1: (2, 1.0), 2: (1, 1.0), 3: (1, 1.0), 4: (6, 0.751913), 5: (4, 0.455297),
                    6: (4, 0.751913), 7: (1, 0.0), 8: (1, 0.0)}
 
@@ -67,8 +64,7 @@ def _brute_force(items, k, drop_first=False):
     return out
 
 
-@pytest.mark.parametrize("cells", [DENSE_CELLS_LIMIT, 0], ids=["dense", "threshold"])
-def test_random_catalogs_match_brute_force(spark, cells):
+def test_random_catalogs_match_brute_force(spark):
     rng = random.Random(7)
     labels = ["Action", "Drama", "Sci-Fi", "Film-Noir", "Comedy", "(no genres listed)", "", None, "drama"]
     items = []
@@ -81,8 +77,7 @@ def test_random_catalogs_match_brute_force(spark, cells):
     for drop_first in (False, True):
         want = _brute_force(items, 4, drop_first)
         got = {}
-        for r in similar_items(movies, 4, "drop_first" if drop_first else "exclude",
-                               dense_cells_limit=cells).collect():
+        for r in similar_items(movies, 4, "drop_first" if drop_first else "exclude").collect():
             got.setdefault(r.item_id, []).append((r.rank, r.neighbor_id, round(r.score, 6)))
         got = {i: [(j, s) for _, j, s in sorted(v)] for i, v in got.items()}
         assert got == want
@@ -100,15 +95,14 @@ def test_more_like_this_for_given_titles_only(spark):
     assert sorted((r.seed_id, r.item_id) for r in rows) == [(5, 4), (6, 4)]
 
 
-@pytest.mark.parametrize("cells", [DENSE_CELLS_LIMIT, 0], ids=["dense", "one_round"])
-def test_approximate_scores_are_exact_and_recall_is_high(spark, cells):
+def test_approximate_scores_are_exact_and_recall_is_high(spark):
     rng = random.Random(3)
     labels = ["Action", "Drama", "Sci-Fi", "Film-Noir", "Comedy", "War", "Western", "Crime"]
     items = [(i, f"T{i}", "|".join(rng.sample(labels, rng.randint(1, 4)))) for i in range(1, 121)]
     movies = spark.createDataFrame(items, fixtures.ITEMS_SCHEMA)
     exact = {(r.item_id, r.neighbor_id): r.score for r in similar_items(movies, 120).collect()}
     top = sum(r.score for r in similar_items(movies, 10).collect())
-    approx = approx_similar_items(movies, 10, dense_cells_limit=cells).collect()
+    approx = approx_similar_items(movies, 10).collect()
     for r in approx:
         assert abs(exact[(r.item_id, r.neighbor_id)] - r.score) < 1e-9
     assert sum(r.score for r in approx) >= 0.95 * top
@@ -119,3 +113,8 @@ def test_approximate_scores_are_exact_and_recall_is_high(spark, cells):
     for (i, j), score in exact.items():
         positive[i] = positive.get(i, 0) + (score > 0)
     assert all(rows.get(i, 0) == 10 for i, p in positive.items() if p >= 10)
+
+
+def test_more_like_this_passes_on_the_neighbour_rule(spark):
+    rows = similar_to_title(fixtures.items(spark), k=1, self_match="drop_first").collect()
+    assert (2, 2) in {(r.seed_id, r.item_id) for r in rows}
