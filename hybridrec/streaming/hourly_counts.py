@@ -8,8 +8,9 @@ depend on how the stream is cut into micro-batches.
 Each micro-batch (copies already dropped by event id in the state store)
 stores its additive partial counts under ``<output>/partials`` and its
 latest arrival time under ``<output>/progress``.  A window is final once the
-stream has seen an arrival past the window's end plus the allowance: no
-later event could still count for it.  Each batch emits the windows that
+stream has seen an arrival past the window's end plus the allowance, and a
+further ``disorder`` for rows delivered out of arrival order: no later event
+could still count for it.  Each batch emits the windows that
 became final with it, once, under ``<output>/final``.
 """
 
@@ -23,6 +24,11 @@ from hybridrec.functions.ratings import is_half_step
 from hybridrec.streaming.runner import start, write_batch
 
 KEY = ["item_id", "window_start"]
+# Declared, as a stream may start with batches that store no row to infer a schema from.
+PARTIALS = ("item_id long, window_start timestamp, rate_events long, rating_sum double, rated long, "
+            "batch_id long, window_day date")
+PROGRESS = "arrived timestamp, batch_id long"
+FINAL = "item_id long, window_start timestamp, rate_events long, mean_rating double, batch_id long"
 COLUMNS = ["item_id", "window_start", "rate_events", "mean_rating"]
 
 
@@ -64,7 +70,7 @@ def hourly_item_counts(events: DataFrame, lateness_seconds: int = 7200) -> DataF
     return finish(partial_counts(countable_events(events, lateness_seconds)))
 
 
-def _process(output: str, lateness_seconds: int):
+def _process(output: str, lateness_seconds: int, disorder_seconds: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partials = partial_counts(countable_events(batch, lateness_seconds)).withColumn(
@@ -72,12 +78,13 @@ def _process(output: str, lateness_seconds: int):
         partials.write.mode("overwrite").partitionBy("window_day").parquet(f"{output}/partials/batch_id={batch_id}")
         write_batch(batch.agg(F.max("arrival_time").alias("arrived")), f"{output}/progress", batch_id)
 
-        progress = spark.read.parquet(f"{output}/progress")
-        before = progress.where(F.col("batch_id") < batch_id).agg(F.max("arrived")).scalar()
-        now = progress.where(F.col("batch_id") <= batch_id).agg(F.max("arrived")).scalar()
+        progress = spark.read.schema(PROGRESS).parquet(f"{output}/progress")
+        surely = F.max("arrived") - F.expr(f"interval {disorder_seconds} seconds")
+        before = progress.where(F.col("batch_id") < batch_id).agg(surely).scalar()
+        now = progress.where(F.col("batch_id") <= batch_id).agg(surely).scalar()
         closes = window_close(F.col("window_start"), lateness_seconds)
         earliest = F.date_sub(F.to_date(F.timestamp_seconds(F.unix_seconds(before) - F.lit(3600 + lateness_seconds))), 1)
-        logged = (spark.read.parquet(f"{output}/partials")
+        logged = (spark.read.schema(PARTIALS).parquet(f"{output}/partials")
                   .where((F.col("batch_id") <= batch_id)
                          & (F.col("window_day") <= F.to_date(now))
                          & (F.col("window_day") >= F.coalesce(earliest, F.lit("0001-01-01").cast("date")))))
@@ -87,17 +94,22 @@ def _process(output: str, lateness_seconds: int):
 
 
 def start_hourly_item_counts(feed_stream: DataFrame, output: str, checkpoint: str, lateness_seconds: int = 7200,
-                             trigger: dict | None = None) -> StreamingQuery:
-    """Start the job; final windows accumulate under ``<output>/final``."""
+                             trigger: dict | None = None, disorder_seconds: int = 3600) -> StreamingQuery:
+    """Start the job; final windows accumulate under ``<output>/final``.
+
+    ``disorder_seconds`` is how far arrival times may step back in the stream.
+    A window that a row from further back still counts for is right in
+    :func:`current_counts`, but was emitted without that row.
+    """
     deduped = feed_stream.dropDuplicates(["event_id"])
-    return start(deduped.writeStream.foreachBatch(_process(output, lateness_seconds)), checkpoint, trigger)
+    return start(deduped.writeStream.foreachBatch(_process(output, lateness_seconds, disorder_seconds)), checkpoint, trigger)
 
 
 def emitted_windows(spark: SparkSession, output: str) -> DataFrame:
     """Windows emitted as final so far."""
-    return spark.read.parquet(f"{output}/final").select(*COLUMNS)
+    return spark.read.schema(FINAL).parquet(f"{output}/final").select(*COLUMNS)
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
     """Every window with a counted event so far, final or not (the partials summed)."""
-    return finish(spark.read.parquet(f"{output}/partials"))
+    return finish(spark.read.schema(PARTIALS).parquet(f"{output}/partials"))

@@ -73,7 +73,10 @@ def test_merge_equals_batch_merge(spark, staged):
     want = feed.merge_feed(snapshot, read_table(spark, src, "rating_feed"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-    assert spark.read.parquet(out + "/quarantine").where("reason = 'off_scale'").count() >= 0
+    off_scale = "action = 'rate' and (rating * 2 <> floor(rating * 2) or rating < 0.5 or rating > 5)"
+    rejected = read_table(spark, src, "rating_feed").where(off_scale).select("event_id").distinct()
+    quarantined = spark.read.parquet(out + "/quarantine").where("reason = 'off_scale'").select("event_id").distinct()
+    assert quarantined.exceptAll(rejected).isEmpty() and rejected.exceptAll(quarantined).isEmpty()
 
 
 def test_user_activity_equals_batch_aggregate(spark, staged):
@@ -130,3 +133,14 @@ def test_upload_ingest_counts_reloaded_files_once(spark, staged):
     assert got.exceptAll(want).count() == 0
     reasons = {r.reason for r in spark.read.parquet(out + "/quarantine").select("reason").distinct().collect()}
     assert reasons <= {"user_id", "item_id", "rating", "ts"}
+
+
+def test_hourly_counts_start_with_a_batch_without_ratings(spark):
+    rows = spark.sql("select 1L event_id, 1L user_id, 1L item_id, 'remove' action, cast(null as double) rating, "
+                     "timestamp'2026-12-01 10:00:00' event_time, timestamp'2026-12-01 10:00:01' arrival_time, 'web' source")
+    folder = tempfile.mkdtemp(prefix="stream-first-")
+    rows.write.parquet(folder + "/in")
+    stream = spark.readStream.schema(rows.schema).parquet(folder + "/in")
+    hourly_counts.start_hourly_item_counts(stream, folder + "/out", folder + "/checkpoint").awaitTermination()
+    assert hourly_counts.current_counts(spark, folder + "/out").isEmpty()
+    assert hourly_counts.emitted_windows(spark, folder + "/out").isEmpty()
