@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
                                            stored_model(spark, args.tables), args.n, args.threshold)
     else:
         recs = hybrid.lookup_recommendations(stored_lists.read_stored_lists(spark, args.lists), request, args.n)
-    csv_files.write_recommendations_csv(recs, args.output, single_file=True)
+    csv_files.write_recommendations_csv(recs, args.output)
 
 
 if __name__ == "__main__":

@@ -55,10 +55,11 @@ class IdIndex:
         return cls(column, mapping)
 
     def encode(self, df: DataFrame) -> DataFrame:
-        """Replace ``column`` by its 32-bit model id."""
+        """Replace ``column`` by its 32-bit model id; rows whose id has none are dropped."""
         c = self.column
         joined = df.join(self.mapping.withColumnRenamed("id", c), c, "left")
-        return joined.withColumn(c, F.coalesce(F.col("model_id"), F.col(c).cast("int"))).drop("model_id")
+        plain = F.when((F.col(c) >= 0) & fits_int32(F.col(c)), F.col(c)).cast("int")
+        return joined.withColumn(c, F.coalesce(F.col("model_id"), plain)).where(F.col(c).isNotNull()).drop("model_id")
 
     def decode(self, factors: DataFrame) -> DataFrame:
         """``id int`` factors back to ``id bigint`` original ids."""

@@ -22,7 +22,7 @@ def resolve_request_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_on_request(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 5,
-                         threshold: int = activity.DEFAULT_THRESHOLD, single_file: bool | None = None) -> DataFrame:
+                         threshold: int = activity.DEFAULT_THRESHOLD) -> DataFrame:
     """Answer every request: model lists for heavy users, content lists for light users.
 
     The answers are stored as a table and exported as CSV (``<output>/csv``:
@@ -37,7 +37,7 @@ def recommend_on_request(spark: SparkSession, tables_dir: str, output: str | Non
                                           stored_model(spark, tables_dir), n, threshold)
     write_table(answers, f"{output}/table")
     stored = spark.read.parquet(f"{output}/table").select(*ANSWER_COLUMNS)
-    csv_files.write_recommendations_csv(stored, f"{output}/csv", single_file=single_file,
+    csv_files.write_recommendations_csv(stored, f"{output}/csv", 
                                         extra_keys=["request_id"])
     return stored
 
@@ -69,7 +69,7 @@ def lookup_recommendations(spark: SparkSession, tables_dir: str, stored_path: st
                                             read_table(spark, tables_dir, "rec_requests"), n)
     write_table(answers, f"{output}/table")
     stored = spark.read.parquet(f"{output}/table").select(*ANSWER_COLUMNS)
-    csv_files.write_recommendations_csv(stored, f"{output}/csv", single_file=None, extra_keys=["request_id"])
+    csv_files.write_recommendations_csv(stored, f"{output}/csv", extra_keys=["request_id"])
     return stored
 
 

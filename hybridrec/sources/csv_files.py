@@ -22,13 +22,13 @@ CSV_OPTIONS = {
 # Columns of an exported recommendation list, in file order.
 EXPORT_COLUMNS = ["user_id", "item_id", "rating", "title", "genres", "algo"]
 
-# Largest export written as one file (one header row) by a single task.
-SINGLE_FILE_ROWS = 1_000_000
 
+def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
+    """Read a CSV file or folder with a declared schema.
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV file or folder with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    ``multi_line`` allows line breaks inside quotes; each file is then read by one task.
+    """
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).schema(schema).csv(path)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -40,32 +40,25 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_items_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog from CSV (UTF-8, quoted commas)."""
-    return read_csv(spark, path, schemas.MOVIES)
+    return read_csv(spark, path, schemas.MOVIES, multi_line=True)
 
 
-def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False,
-              mode: str = "errorifexists") -> None:
-    """Write CSV with a header.  ``order_by`` gives a global order across part files;
-    ``single_file`` puts everything in one file (only for small results)."""
-    out = df.orderBy(*order_by) if order_by else df
-    if single_file:
-        out = out.coalesce(1)
-    (out.write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", "false").option("emptyValue", "")
-     .option("nullValue", "").csv(path))
+def write_csv(df: DataFrame, path: str, order_by: list[str], columns: list[str], mode: str = "errorifexists") -> None:
+    """Write ``columns`` as CSV text in the global order of ``order_by``, with one header row in all.
 
+    The text is spread over part files, however large it is: the header opens
+    the first one, and the parts in the order of their names make up one file.
+    """
+    rows = df.select(F.lit(1).alias("__part"), F.struct(*order_by).alias("__key"), *(F.col(c).cast("string") for c in columns))
+    names = df.sparkSession.range(1).select(F.lit(0).alias("__part"), F.lit(None).cast(rows.schema["__key"].dataType).alias("__key"),
+                                            *(F.lit(c).alias(c) for c in columns))
+    (names.unionByName(rows).orderBy("__part", "__key").select(*columns).write.mode(mode)
+     .options(**CSV_OPTIONS | {"header": "false"}).option("emptyValue", "").option("nullValue", "").csv(path))
 
-def write_recommendations_csv(recs: DataFrame, path: str, single_file: bool | None = False,
-                              extra_keys: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Export recommendations: collaborative ('ALS') rows before content ('CB') rows, each
-    user's rows in rank order, an empty field for a null score.
 
-    ``single_file=None`` decides by size: up to ``SINGLE_FILE_ROWS`` rows go to
-    one file with one header row; larger exports are written by many tasks as
-    globally ordered part files, each starting with the header.
-    """
-    if single_file is None:
-        single_file = recs.count() <= SINGLE_FILE_ROWS
-    keys = ["algo"] + (extra_keys or []) + ["user_id", "rank"]
-    cols = (extra_keys or []) + [c for c in EXPORT_COLUMNS if c not in (extra_keys or [])]
-    ordered = recs.orderBy(*keys).select(*cols)
-    write_csv(ordered, path, single_file=single_file, mode=mode)
+def write_recommendations_csv(recs: DataFrame, path: str, extra_keys: list[str] | None = None,
+                              mode: str = "errorifexists") -> None:
+    """Export recommendations: collaborative ('ALS') rows before content ('CB') rows, each
+    user's rows in rank order, an empty field for a null score, one header row (see :func:`write_csv`)."""
+    extra = extra_keys or []
+    write_csv(recs, path, ["algo", *extra, "user_id", "rank"], [*extra, *(c for c in EXPORT_COLUMNS if c not in extra)], mode)

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from hybridrec.functions.ids import fits_int32
 
 
+#: Rank written for a model without any factors.
+DEFAULT_RANK = 10
+
+
 def _model_ids(factors: DataFrame, kind: str) -> DataFrame:
     checked = F.when(fits_int32(F.col("id")), F.col("id").cast("int")).otherwise(
         F.raise_error(F.concat(F.lit(f"{kind} id "), F.col("id").cast("string"),
@@ -42,15 +46,16 @@ def model_metadata(spark: SparkSession, rank: int, user_col: str = "user_id", it
     })
 
 
-def publish_model(user_factors: DataFrame, item_factors: DataFrame, path: str, rank: int = 10,
-                  overwrite: bool = False) -> None:
-    """Write the factor tables as a loadable ALS model at ``path``.
+def publish_model(user_factors: DataFrame, item_factors: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Write the factor tables as a loadable ALS model at ``path``; its rank is the factors' length.
 
     Refuses to replace an existing model unless ``overwrite`` is set (the
     metadata write fails on an existing folder, before any factor is written).
     """
     spark = user_factors.sparkSession
     mode = "overwrite" if overwrite else "errorifexists"
+    row = user_factors.select(F.size("features").alias("rank")).first() or item_factors.select(F.size("features").alias("rank")).first()
+    rank = row["rank"] if row else DEFAULT_RANK
     (spark.createDataFrame([(model_metadata(spark, rank),)], "value string")
      .coalesce(1).write.mode(mode).text(f"{path}/metadata"))
     _model_ids(user_factors, "user").write.mode(mode).parquet(f"{path}/userFactors")

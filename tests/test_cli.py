@@ -13,8 +13,8 @@ def test_recommend_and_lookup_write_one_csv_each(spark):
     main(["recommend", "--tables", src, "--output", base + "/live"] + users)
     main(["lookup", "--tables", src, "--lists", base + "/lists", "--output", base + "/stored"] + users)
     for name in ("live", "stored"):
-        [path] = glob.glob(f"{base}/{name}/part-*.csv")
-        lines = open(path, encoding="utf-8").read().splitlines()
+        parts = sorted(glob.glob(f"{base}/{name}/part-*.csv"))
+        lines = [line for part in parts for line in open(part, encoding="utf-8").read().splitlines()]
         assert lines[0] == "user_id,item_id,rating,title,genres,algo"
         algos = [line.rsplit(",", 1)[1] for line in lines[1:]]
         assert algos == sorted(algos)

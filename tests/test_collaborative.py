@@ -14,7 +14,7 @@ from tests import fixtures
 def fixed_model(spark):
     path = tempfile.mkdtemp(prefix="model-test-") + "/model"
     publish_model(fixtures.factors(spark, fixtures.USER_FACTORS), fixtures.factors(spark, fixtures.ITEM_FACTORS),
-                  path, rank=2)
+                  path)
     return path
 
 
@@ -51,16 +51,16 @@ def test_publish_round_trip_and_refuses_overwrite(spark, fixed_model):
     assert got == want
     with pytest.raises(Exception):
         publish_model(fixtures.factors(spark, fixtures.USER_FACTORS),
-                      fixtures.factors(spark, fixtures.ITEM_FACTORS), fixed_model, rank=2)
+                      fixtures.factors(spark, fixtures.ITEM_FACTORS), fixed_model)
     publish_model(fixtures.factors(spark, fixtures.USER_FACTORS), fixtures.factors(spark, fixtures.ITEM_FACTORS),
-                  fixed_model, rank=2, overwrite=True)
+                  fixed_model, overwrite=True)
 
 
 def test_publish_fails_naming_an_id_beyond_32_bits(spark):
     path = tempfile.mkdtemp(prefix="model-test-") + "/model"
     users = fixtures.factors(spark, [(8589934594, [1.0, 2.0])])
     with pytest.raises(Exception, match="8589934594"):
-        publish_model(users, fixtures.factors(spark, fixtures.ITEM_FACTORS), path, rank=2)
+        publish_model(users, fixtures.factors(spark, fixtures.ITEM_FACTORS), path)
 
 
 def test_id_index_round_trips_large_and_negative_ids(spark):

@@ -12,6 +12,28 @@ from hybridrec.sources.tables import read_table
 from tests import fixtures
 from tests.compare import tables_dir
 
+
+def csv_lines(folder):
+    """Lines of an export's part files, in the order of their names."""
+    return [line for path in sorted(glob.glob(folder + "/part-*.csv")) for line in open(path, encoding="utf-8", newline="").read().splitlines()]
+
+
+def test_large_csv_export_has_one_header_over_its_parts(spark):
+    recs = spark.range(5000).select(F.col("id").alias("user_id"), F.when(F.col("id") % 2 == 0, "ALS").otherwise("CB").alias("algo"), F.lit(1).alias("rank"),
+                                    F.col("id").alias("item_id"), F.lit(1.5).alias("rating"), F.lit("T").alias("title"), F.lit("War").alias("genres"))
+    out = tempfile.mkdtemp(prefix="csv-test-") + "/out"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        csv_files.write_recommendations_csv(recs, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(out + "/part-*.csv")) > 1
+    lines = csv_lines(out)
+    assert lines[0] == "user_id,item_id,rating,title,genres,algo" and lines.count(lines[0]) == 1
+    algos = [line.rsplit(",", 1)[1] for line in lines[1:]]
+    assert len(algos) == 5000 and algos == sorted(algos)
+
+
 ANSWER_KEY = ["request_id", "user_id", "algo", "rank"]
 
 
@@ -22,10 +44,8 @@ def test_csv_export_quotes_orders_and_leaves_null_scores_empty(spark):
     recs = spark.createDataFrame(rows, "user_id long, algo string, rank int, item_id long, rating double, "
                                        "title string, genres string")
     out = tempfile.mkdtemp(prefix="csv-test-") + "/out"
-    csv_files.write_recommendations_csv(recs, out, single_file=True)
-    [path] = glob.glob(out + "/part-*.csv")
-    with open(path, encoding="utf-8", newline="") as fh:
-        lines = fh.read().splitlines()
+    csv_files.write_recommendations_csv(recs.repartition(3), out)
+    lines = csv_lines(out)
     assert lines[0] == "user_id,item_id,rating,title,genres,algo"
     assert lines[1] == '1,2,5.5,"Beta, The (1991)",Action|Sci-Fi,ALS'
     assert lines[2] == "2,1,4.25, spaced ,,ALS"
@@ -96,7 +116,7 @@ def test_unknown_users_and_empty_branches(spark):
     from hybridrec.sources.model_store import load_model, publish_model
     path = tf.mkdtemp(prefix="model-") + "/m"
     publish_model(fixtures.factors(spark, fixtures.USER_FACTORS), fixtures.factors(spark, fixtures.ITEM_FACTORS),
-                  path, rank=2)
+                  path)
     got = hybrid.recommend_on_request(reqs, src_ratings, fixtures.items(spark), load_model(path), n=2,
                                       threshold=3).collect()
     assert {(r.request_id, r.user_id) for r in got} == {(1, 2), (1, 3), (2, 2)}
