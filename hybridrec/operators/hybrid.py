@@ -17,6 +17,7 @@ from hybridrec.operators.activity import DEFAULT_THRESHOLD, user_activity
 from hybridrec.operators.collaborative import recommend_top
 from hybridrec.operators.content import best_rated, in_catalog, recommend_for_seeds
 from hybridrec.operators.requests import parse_requests
+from hybridrec.operators.skew import hot_keys, salted_join
 from hybridrec.session import materialize
 from hybridrec.sources.stored_lists import user_bucket
 
@@ -42,7 +43,8 @@ def serving_state(ratings: DataFrame, movies: DataFrame, n: int,
     """
     activity = materialize(user_activity(ratings, threshold))
     light = activity.where(F.col("cohort") == "light").select("user_id")
-    light_rows = ratings.join(light, "user_id", "left_semi")
+    # a shared account's rows are spread even though they are only dropped here
+    light_rows = salted_join(ratings, light, "user_id", "left_semi", hot=hot_keys(activity, "user_id", count_col="ratings"))
     seeds = materialize(best_rated(in_catalog(light_rows, movies), n).select("user_id", "rank", "item_id"))
     return activity, seeds
 

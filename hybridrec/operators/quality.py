@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hybridrec.functions.ratings import is_half_step
+from hybridrec.operators.activity import DEFAULT_THRESHOLD, label_cohorts
 
 # The genre labels a catalog row may use, and the marker for none.
 KNOWN_GENRES = [
@@ -102,3 +103,13 @@ def item_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             .select("item_id", F.col("ratings").cast("bigint").alias("ratings"),
                     F.col("raters").cast("bigint").alias("raters"), "mean_rating",
                     F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))
+
+
+def item_popularity_by_cohort(ratings: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Rows and mean on-scale rating per item and cohort: ``item_id, cohort, ratings, mean_rating``.
+
+    Light users see other items as popular than heavy ones do, which matters
+    for what a new user is shown first.
+    """
+    return label_cohorts(ratings, threshold).groupBy("item_id", "cohort").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg(F.when(is_half_step(F.col("rating")), F.col("rating"))).alias("mean_rating"))

@@ -22,25 +22,29 @@ CSV_OPTIONS = {
 # Columns of an exported recommendation list, in file order.
 EXPORT_COLUMNS = ["user_id", "item_id", "rating", "title", "genres", "algo"]
 
+# Stands for empty quotes while a file is read; Spark takes them for a null otherwise.
+_EMPTY = "\x01empty\x01"
 
-def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False, **options: str) -> DataFrame:
     """Read a CSV file or folder with a declared schema.
 
     ``multi_line`` allows line breaks inside quotes; each file is then read by one task.
     """
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).options(multiLine=multi_line, **options).schema(schema).csv(path)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ratings from CSV.  Ids are read as text so that '17.0' is accepted as 17."""
     text = read_csv(spark, path, "user_id string, item_id string, rating double, ts string")
     return text.select(parse_id(F.col("user_id")).alias("user_id"), parse_id(F.col("item_id")).alias("item_id"),
-                       "rating", parse_id(F.col("ts")).alias("ts"))
+                       "rating", F.col("ts").try_cast("bigint").alias("ts"))
 
 
 def read_items_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The catalog from CSV (UTF-8, quoted commas)."""
-    return read_csv(spark, path, schemas.MOVIES, multi_line=True)
+    """The catalog from CSV; an empty field is null, and empty quotes are empty text."""
+    rows = read_csv(spark, path, schemas.MOVIES, multi_line=True, emptyValue=_EMPTY)
+    return rows.replace(_EMPTY, "", ["title", "genres"])
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str], columns: list[str], mode: str = "errorifexists") -> None:

@@ -1,6 +1,7 @@
 
 from hybridrec.operators.activity import activity_quantiles, label_cohorts, split_by_activity, user_activity
 from hybridrec.operators.quality import latest_ratings
+from hybridrec.operators.quality import item_popularity_by_cohort
 from hybridrec.operators.skew import salted_join
 from tests import fixtures
 
@@ -66,3 +67,10 @@ def test_quantiles_within_rank_error(spark):
     for r in activity_quantiles(df).collect():
         assert q(r.p - 0.01) <= r.value <= q(r.p + 0.01)
         assert r.users == 200
+
+
+def test_item_popularity_keeps_cohorts_apart(spark):
+    rows = [(1, 7, 4.0)] * 3 + [(2, 7, 2.0), (3, 7, None), (3, 8, 9.0)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    got = {(r.item_id, r.cohort): (r.ratings, r.mean_rating) for r in item_popularity_by_cohort(ratings, threshold=2).collect()}
+    assert got == {(7, "heavy"): (3, 4.0), (7, "light"): (2, 2.0), (8, "light"): (1, None)}
