@@ -67,6 +67,21 @@ class IdIndex:
         joined = factors.join(back, factors["id"] == back["mid"], "left")
         return joined.select(F.coalesce(F.col("orig"), F.col("id").cast("bigint")).alias("id"), "features")
 
+    def restore(self, df: DataFrame) -> DataFrame:
+        """Put original ids back in place of ``column``'s model ids; the inverse of :meth:`encode`."""
+        c = self.column
+        back = self.mapping.select(F.col("model_id").cast("bigint").alias(c), F.col("id").alias("original"))
+        return df.join(back, c, "left").withColumn(c, F.coalesce("original", c)).select(df.columns)
+
+
+@dataclass
+class ServedModel:
+    """A factor model whose users and items keep their 64-bit ids: ``model`` holds the stand-ins."""
+
+    model: ALSModel
+    users: IdIndex
+    items: IdIndex
+
 
 def als_estimator(rank: int, max_iter: int, reg_param: float, nonnegative: bool, seed: int = DEFAULT_SEED,
                   blocks: int = 10, user_col: str = "user_id", item_col: str = "item_id",
@@ -137,7 +152,7 @@ def rmse(scored: DataFrame, label: str = "rating", prediction: str = "prediction
                       F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def recommend_top(model: ALSModel, n: int, users: DataFrame | None = None) -> DataFrame:
+def recommend_top(model: ALSModel | ServedModel, n: int, users: DataFrame | None = None) -> DataFrame:
     """Top ``n`` items by score per user: ``user_id, rank, item_id, score``.
 
     Uses the model's blocked scoring (user and item factor blocks, per-block
@@ -145,6 +160,9 @@ def recommend_top(model: ALSModel, n: int, users: DataFrame | None = None) -> Da
     ever materialized.  ``users`` (``user_id``) limits it to those users;
     ids the model cannot hold are skipped.
     """
+    if isinstance(model, ServedModel):
+        wanted = None if users is None else model.users.encode(users.select("user_id"))
+        return model.items.restore(model.users.restore(recommend_top(model.model, n, wanted)))
     if users is None:
         nested = model.recommendForAllUsers(n)
     else:

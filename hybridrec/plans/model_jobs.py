@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +12,19 @@ from hybridrec.sources import model_store
 from hybridrec.sources.tables import read_table, table_path, write_mode, write_table
 
 
-def stored_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> ALSModel:
-    """Publish the stored factor tables as an ALS model under the work folder and load it."""
+def stored_model(spark: SparkSession, model_dir: str, path: str | None = None) -> collaborative.ServedModel:
+    """Load the factor tables in ``model_dir`` for scoring, whatever their ids and rank.
+
+    ``model_dir`` is a folder of tables or the output of a training job.
+    """
     path = path or new_work_dir(spark, "model")
-    model_store.publish_model(read_table(spark, tables_dir, "user_factors"),
-                              read_table(spark, tables_dir, "item_factors"), path)
-    return model_store.load_model(path)
+    indexes, factors = [], []
+    for kind in ("user", "item"):
+        table = read_table(spark, model_dir, f"{kind}_factors").withColumnRenamed("id", f"{kind}_id")
+        indexes.append(collaborative.IdIndex.build(table, f"{kind}_id"))
+        factors.append(indexes[-1].encode(table).withColumnRenamed(f"{kind}_id", "id"))
+    model_store.publish_model(*factors, path)
+    return collaborative.ServedModel(model_store.load_model(path), *indexes)
 
 
 def publish_model(spark: SparkSession, tables_dir: str, path: str | None = None,

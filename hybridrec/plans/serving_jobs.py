@@ -22,34 +22,37 @@ def resolve_request_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_on_request(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 5,
-                         threshold: int = activity.DEFAULT_THRESHOLD) -> DataFrame:
+                         threshold: int = activity.DEFAULT_THRESHOLD,
+                         model_dir: str | None = None) -> DataFrame:
     """Answer every request: model lists for heavy users, content lists for light users.
 
     The answers are stored as a table and exported as CSV (``<output>/csv``:
     one header row, collaborative rows before content rows, an empty field
-    for a null score; see ``write_recommendations_csv`` for very large
-    exports).  Returns the stored answers.
+    for a null score).  Returns the stored answers.
+    ``model_dir`` names a training job's output to score with instead of the tables' own factors.
     """
     output = output or new_work_dir(spark, "request-answers")
     answers = hybrid.recommend_on_request(read_table(spark, tables_dir, "rec_requests"),
                                           read_table(spark, tables_dir, "ratings"),
                                           read_table(spark, tables_dir, "movies"),
-                                          stored_model(spark, tables_dir), n, threshold)
+                                          stored_model(spark, model_dir or tables_dir), n, threshold)
     write_table(answers, f"{output}/table")
     stored = spark.read.parquet(f"{output}/table").select(*ANSWER_COLUMNS)
-    csv_files.write_recommendations_csv(stored, f"{output}/csv", 
-                                        extra_keys=["request_id"])
+    csv_files.write_recommendations_csv(stored, f"{output}/csv", extra_keys=["request_id"])
     return stored
 
 
 def precompute_recommendations(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 10,
-                               threshold: int = activity.DEFAULT_THRESHOLD, replace: bool = False) -> DataFrame:
+                               threshold: int = activity.DEFAULT_THRESHOLD, replace: bool = False,
+                               model_dir: str | None = None) -> DataFrame:
     """Store ``n`` recommendations for every user in ratings, partitioned by algorithm (``replace``
-    replaces older lists at ``output``).  Returns the stored lists."""
+    replaces older lists at ``output``).  Returns the stored lists.
+    ``model_dir`` names a training job's output to score with instead of the tables' own factors.
+    """
     output = output or new_work_dir(spark, "stored-lists")
     lists = hybrid.precompute_recommendations(read_table(spark, tables_dir, "ratings"),
                                               read_table(spark, tables_dir, "movies"),
-                                              stored_model(spark, tables_dir), n, threshold)
+                                              stored_model(spark, model_dir or tables_dir), n, threshold)
     stored_lists.write_stored_lists(lists, output, write_mode(replace))
     return stored_lists.read_stored_lists(spark, output).select(*hybrid.REC_COLUMNS)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators.collaborative import IdIndex, fit_als, recommend_top, rmse, score_pairs
 from hybridrec.operators.tuning import tune_als
+from hybridrec.plans import model_jobs
 from hybridrec.sources.model_store import load_model, model_factors, publish_model
 from tests import fixtures
 
@@ -154,3 +155,16 @@ def test_training_job_can_refit_the_winning_grid_point(spark):
     factors = spark.read.parquet(os.path.join(out, "user_factors.parquet"))
     assert factors.where("size(features) != 2").count() == 0 and factors.count() > 0
     assert spark.read.parquet(os.path.join(out, "holdout_metrics")).first().scored > 0
+
+
+def test_trained_model_serves_ids_beyond_32_bits_at_any_rank(spark):
+    folder = tempfile.mkdtemp(prefix="served-test-")
+    big = 8589934592
+    for kind, ids in (("user", [1, big]), ("item", [5, big + 7, 9])):
+        rows = [(i, [float(n + 1), 1.0, 0.5]) for n, i in enumerate(ids)]
+        spark.createDataFrame(rows, "id long, features array<float>").write.parquet(f"{folder}/{kind}_factors.parquet")
+    model = model_jobs.stored_model(spark, folder)
+    got = {(r.user_id, r.rank): (r.item_id, r.score) for r in recommend_top(model, 2).collect()}
+    assert got == {(1, 1): (9, 4.25), (1, 2): (big + 7, 3.25), (big, 1): (9, 7.25), (big, 2): (big + 7, 5.25)}
+    some = spark.createDataFrame([(big,), (404,), (big + 1,)], "user_id long")
+    assert {r.user_id for r in recommend_top(model, 1, some).collect()} == {big}
