@@ -37,6 +37,8 @@ from hybridrec.operators.tfidf import genre_idf, genre_tokens, term_weights
 from hybridrec.session import materialize
 
 SCORE_DECIMALS = 9
+# Postings of each term that the exact search reads first; a round costs more than reading this many.
+START_DEPTH = 1024
 
 
 def _ranked(df: DataFrame, partition: str, score: str, item: str, limit: int, rank_col: str = "rank") -> DataFrame:
@@ -148,7 +150,7 @@ def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad:
     members = members.drop("m_rank")
     weights = materialize(weights)
     open_seeds = seed_signatures
-    posting_depth = start_depth or 16 * depth
+    posting_depth = start_depth or max(START_DEPTH, 16 * depth)
     done = []
     while True:
         postings, next_weight = _posting_depth(weights, posting_depth)
