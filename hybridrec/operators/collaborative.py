@@ -23,6 +23,8 @@ from hybridrec.session import work_root
 FINAL_PARAMS = {"rank": 10, "max_iter": 20, "reg_param": 0.1, "nonnegative": False}
 DEFAULT_SEED = 2020
 ID_BUCKETS = 1024
+# User and item blocks of a fit: the most tasks that an iteration has.
+BLOCKS = 10
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -84,7 +86,7 @@ class ServedModel:
 
 
 def als_estimator(rank: int, max_iter: int, reg_param: float, nonnegative: bool, seed: int = DEFAULT_SEED,
-                  blocks: int = 10, user_col: str = "user_id", item_col: str = "item_id",
+                  blocks: int = BLOCKS, user_col: str = "user_id", item_col: str = "item_id",
                   rating_col: str = "rating") -> ALS:
     """An explicit-feedback ALS estimator; cold-start pairs are dropped when scoring.
 
@@ -116,7 +118,7 @@ class FittedFactors:
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg_param: float = 0.1,
-            nonnegative: bool = False, seed: int = DEFAULT_SEED, blocks: int = 10) -> FittedFactors:
+            nonnegative: bool = False, seed: int = DEFAULT_SEED, blocks: int = BLOCKS) -> FittedFactors:
     """Fit ALS on ``user_id, item_id, rating`` rows (null ratings are dropped).
 
     ``blocks`` sets ALS's user and item block counts: the parallelism of each

@@ -13,11 +13,12 @@ micro-batches cannot change it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hybridrec.functions.ratings import cohort, is_half_step
 from hybridrec.operators.quality import latest_ratings
+from hybridrec.session import materialize
 
 PAIR = ["user_id", "item_id"]
 
@@ -92,3 +93,32 @@ def cohort_transitions(before: DataFrame, after: DataFrame, threshold: int = 200
     labelled = joined.select("*", cohort(F.col("count_before"), threshold).alias("cohort_before"),
                              cohort(F.col("count_after"), threshold).alias("cohort_after"))
     return labelled.where(F.col("cohort_before") != F.col("cohort_after"))
+
+
+def lag_profile(feed: DataFrame, percents: tuple[str, ...] = ("50", "90", "95", "99", "99.9", "100")) -> DataFrame:
+    """Exact percentiles of the delay from event to arrival: ``source, percent, lag_seconds, events``.
+
+    A row gives the least lag that at least ``percent`` of the source's events
+    don't exceed; there's no interpolation. Copies of an event count once, and
+    lags can be negative.
+
+    A source can hold most of the feed, so its lags are never sorted as a whole.
+    Counts by whole second tell in which second each percentile falls, and only
+    that second's lags (a million different ones at most) are then ordered.
+    """
+    micros = F.unix_micros("arrival_time") - F.unix_micros("event_time")
+    lags = materialize(feed.select("event_id", F.struct("source").alias("of"), micros.alias("lag")).distinct()
+                       .groupBy("of", "lag").agg(F.count("*").alias("n"))
+                       .withColumn("second", F.floor(F.col("lag") / 1_000_000)), "lags")
+    upto, whole = Window.partitionBy("of").orderBy("second"), Window.partitionBy("of")
+    wanted = F.array(*(F.lit(p).cast("decimal(6,3)") for p in percents))
+    seconds = (lags.groupBy("of", "second").agg(F.sum("n").alias("n"))
+               .select("of", "second", F.sum("n").over(upto).alias("through"), (F.sum("n").over(upto) - F.col("n")).alias("before"),
+                       F.sum("n").over(whole).alias("events"))
+               .withColumn("percent", F.explode(wanted)).withColumn("needed", F.ceil(F.col("percent") * F.col("events") / 100))
+               .where((F.col("before") < F.col("needed")) & (F.col("needed") <= F.col("through"))))
+    within = Window.partitionBy("of", "percent").orderBy("lag")
+    return (seconds.drop("through").join(lags, ["of", "second"])
+            .withColumn("reached", F.col("before") + F.sum("n").over(within)).where(F.col("reached") >= F.col("needed"))
+            .groupBy("of", "percent", "events").agg(F.min("lag").alias("lag"))
+            .select("of.source", F.col("percent").cast("double").alias("percent"), (F.col("lag") / 1_000_000).alias("lag_seconds"), "events"))

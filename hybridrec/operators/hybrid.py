@@ -32,6 +32,17 @@ def als_lists(model: ALSModel, users: DataFrame, movies: DataFrame, n: int) -> D
                     F.col("score").cast("double").alias("rating"), "title", "genres"))
 
 
+def cohort_seeds(ratings: DataFrame, activity: DataFrame, movies: DataFrame, n: int, cohort: str = "light") -> DataFrame:
+    """``user_id, rank, item_id``: the ``n`` best-rated catalog items of every user in ``cohort``, stored.
+
+    ``activity`` has each user's ``ratings`` and ``cohort``; ``ratings`` may hold only some of those rows.
+    """
+    users = activity.where(F.col("cohort") == cohort).select("user_id")
+    # a shared account's rows are spread even where they are only dropped here
+    rows = salted_join(ratings, users, "user_id", "left_semi", hot=hot_keys(activity, "user_id", count_col="ratings"))
+    return materialize(best_rated(in_catalog(rows, movies), n).select("user_id", "rank", "item_id"))
+
+
 def serving_state(ratings: DataFrame, movies: DataFrame, n: int,
                   threshold: int = DEFAULT_THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """``(activity, seeds)``: every user's row count and cohort, and the light users'
@@ -42,11 +53,7 @@ def serving_state(ratings: DataFrame, movies: DataFrame, n: int,
     requests from them.
     """
     activity = materialize(user_activity(ratings, threshold))
-    light = activity.where(F.col("cohort") == "light").select("user_id")
-    # a shared account's rows are spread even though they are only dropped here
-    light_rows = salted_join(ratings, light, "user_id", "left_semi", hot=hot_keys(activity, "user_id", count_col="ratings"))
-    seeds = materialize(best_rated(in_catalog(light_rows, movies), n).select("user_id", "rank", "item_id"))
-    return activity, seeds
+    return activity, cohort_seeds(ratings, activity, movies, n)
 
 
 def lists_from_state(activity: DataFrame, seeds: DataFrame, movies: DataFrame, model: ALSModel, n: int,

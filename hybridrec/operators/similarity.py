@@ -225,6 +225,21 @@ def similar_items(movies: DataFrame, k: int = 10, self_match: str = "exclude", p
     return _per_item(item_sig, lists, k, self_match)
 
 
+def nearest_by_rule(movies: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each seed's nearest item by both rules for the seed itself: ``item_id, other_id, first_dropped_id``.
+
+    ``other_id`` is the nearest item but the seed; ``first_dropped_id`` is the
+    second in the ranking with the seed included, and can be the seed. One
+    search serves both. ``seeds`` has ``item_id``.
+    """
+    seeds = materialize(seeds.select("item_id").distinct())
+    item_sig, lists = signature_neighbors(movies, 2, True, seeds)
+    item_sig = item_sig.join(seeds, "item_id", "left_semi")
+    excluded, dropped = (_per_item(item_sig, lists, 1, rule) for rule in ("exclude", "drop_first"))
+    return (excluded.select("item_id", F.col("neighbor_id").alias("other_id"))
+            .join(dropped.select("item_id", F.col("neighbor_id").alias("first_dropped_id")), "item_id"))
+
+
 def similar_to_title(movies: DataFrame, k: int = 10, titles: DataFrame | None = None, self_match: str = "exclude") -> DataFrame:
     """"More like this" by title: each item carrying a searched title is its own seed.
 

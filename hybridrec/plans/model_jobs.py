@@ -9,30 +9,43 @@ from hybridrec.operators import activity, collaborative, splits, tuning
 from hybridrec.plans.ratings_jobs import heavy_training_rows
 from hybridrec.session import materialize, new_work_dir
 from hybridrec.sources import model_store
-from hybridrec.sources.tables import read_table, table_path, write_mode, write_table
+from hybridrec.sources.tables import read_table, table_path, write_table
 
 
-def stored_model(spark: SparkSession, model_dir: str, path: str | None = None) -> collaborative.ServedModel:
-    """Load the factor tables in ``model_dir`` for scoring, whatever their ids and rank.
+def save_for_serving(spark: SparkSession, model_dir: str, path: str) -> None:
+    """Publish the factor tables in ``model_dir`` at ``path`` once, for :func:`open_served` to load many times.
 
-    ``model_dir`` is a folder of tables or the output of a training job.
+    ``model_dir`` is a folder of tables or the output of a training job. Any
+    ids and rank will do: stand-ins for ids beyond 32 bits are stored along.
     """
-    path = path or new_work_dir(spark, "model")
-    indexes, factors = [], []
+    factors = []
     for kind in ("user", "item"):
         table = read_table(spark, model_dir, f"{kind}_factors").withColumnRenamed("id", f"{kind}_id")
-        indexes.append(collaborative.IdIndex.build(table, f"{kind}_id"))
-        factors.append(indexes[-1].encode(table).withColumnRenamed(f"{kind}_id", "id"))
+        index = collaborative.IdIndex.build(table, f"{kind}_id")
+        write_table(index.mapping, f"{path}/{kind}_ids")
+        factors.append(index.encode(table).withColumnRenamed(f"{kind}_id", "id"))
     model_store.publish_model(*factors, path)
+
+
+def open_served(spark: SparkSession, path: str) -> collaborative.ServedModel:
+    """Load a model stored by :func:`save_for_serving`; nothing is copied."""
+    indexes = [collaborative.IdIndex(f"{kind}_id", spark.read.schema("id long, model_id int").parquet(f"{path}/{kind}_ids"))
+               for kind in ("user", "item")]
     return collaborative.ServedModel(model_store.load_model(path), *indexes)
 
 
-def publish_model(spark: SparkSession, tables_dir: str, path: str | None = None,
-                  overwrite: bool = False) -> DataFrame:
+def stored_model(spark: SparkSession, model_dir: str) -> collaborative.ServedModel:
+    """The factor tables in ``model_dir``, ready for scoring."""
+    path = new_work_dir(spark, "model")
+    save_for_serving(spark, model_dir, path)
+    return open_served(spark, path)
+
+
+def publish_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Publish the stored factors as a loadable model, restore it and return the factors it holds."""
     path = path or new_work_dir(spark, "published-model")
     model_store.publish_model(read_table(spark, tables_dir, "user_factors"),
-                              read_table(spark, tables_dir, "item_factors"), path, overwrite=overwrite)
+                              read_table(spark, tables_dir, "item_factors"), path)
     return model_store.model_factors(model_store.load_model(path))
 
 
@@ -41,33 +54,38 @@ def heavy_rows(ratings: DataFrame, threshold: int = activity.DEFAULT_THRESHOLD)
     return activity.cohort_rows(ratings, "heavy", threshold).where(F.col("rating").isNotNull())
 
 
-def save_factor_tables(fitted: collaborative.FittedFactors, output: str, replace: bool = False) -> None:
+def save_factor_tables(fitted: collaborative.FittedFactors, output: str) -> None:
     """Store a fitted model as ``user_factors`` and ``item_factors`` tables (64-bit ids),
     the layout the scoring jobs read."""
-    write_table(fitted.user_factors, table_path(output, "user_factors"), write_mode(replace))
-    write_table(fitted.item_factors, table_path(output, "item_factors"), write_mode(replace))
+    write_table(fitted.user_factors, table_path(output, "user_factors"))
+    write_table(fitted.item_factors, table_path(output, "item_factors"))
 
 
 def fit_als_model(spark: SparkSession, tables_dir: str, output: str | None = None,
                   threshold: int = activity.DEFAULT_THRESHOLD, seed: int = collaborative.DEFAULT_SEED,
-                  replace: bool = False, blocks: int = 10) -> DataFrame:
+                  blocks: int = collaborative.BLOCKS) -> DataFrame:
     """Fit the final model on the whole heavy cohort (rank 10, 20 iterations, reg_param 0.1,
-    unconstrained) and save it where the scoring jobs load it.  Returns ``kind, id, features``;
-    a cohort without rated rows gives empty factor tables."""
+    unconstrained) and save it in a new folder, where the scoring jobs load it.  Returns
+    ``kind, id, features``; a cohort without rated rows gives empty factor tables."""
     output = output or new_work_dir(spark, "fitted-model")
-    rows = materialize(heavy_rows(read_table(spark, tables_dir, "ratings"), threshold)
-                       .select("user_id", "item_id", "rating"))
+    save_final_model(read_table(spark, tables_dir, "ratings"), output, threshold, seed, blocks)
+    users = read_table(spark, output, "user_factors").select(F.lit("user").alias("kind"), "id", "features")
+    items = read_table(spark, output, "item_factors").select(F.lit("item").alias("kind"), "id", "features")
+    return users.unionByName(items)
+
+
+def save_final_model(ratings: DataFrame, output: str, threshold: int = activity.DEFAULT_THRESHOLD,
+                     seed: int = collaborative.DEFAULT_SEED, blocks: int = collaborative.BLOCKS) -> None:
+    """Fit the final model on the heavy users in ``ratings`` and store its factor tables in ``output``."""
+    rows = materialize(heavy_rows(ratings, threshold).select("user_id", "item_id", "rating"))
     p = collaborative.FINAL_PARAMS
     if rows.isEmpty():
-        empty = spark.createDataFrame([], "id bigint, features array<float>")
+        empty = ratings.sparkSession.createDataFrame([], "id bigint, features array<float>")
         fitted = collaborative.FittedFactors(None, empty, empty)
     else:
         fitted = collaborative.fit_als(rows, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"], seed,
                                        blocks)
-    save_factor_tables(fitted, output, replace)
-    users = read_table(spark, output, "user_factors").select(F.lit("user").alias("kind"), "id", "features")
-    items = read_table(spark, output, "item_factors").select(F.lit("item").alias("kind"), "id", "features")
-    return users.unionByName(items)
+    save_factor_tables(fitted, output)
 
 
 def score_rated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +132,7 @@ def model_coverage(spark: SparkSession, tables_dir: str,
 
 
 def tune_als(spark: SparkSession, tables_dir: str, grid: dict | None = None, folds: int = 5,
-             threshold: int = activity.DEFAULT_THRESHOLD, parallelism: int = 3, blocks: int = 10) -> DataFrame:
+             threshold: int = activity.DEFAULT_THRESHOLD, parallelism: int = 3, blocks: int = collaborative.BLOCKS) -> DataFrame:
     """Mean cross-validated RMSE per grid point on the heavy cohort's training rows."""
     train = heavy_training_rows(read_table(spark, tables_dir, "ratings"), threshold)
     return tuning.tune_als(train, grid, folds, parallelism=parallelism, blocks=blocks).report
@@ -122,12 +140,12 @@ def tune_als(spark: SparkSession, tables_dir: str, grid: dict | None = None, fol
 
 def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None = None, grid: dict | None = None,
                       folds: int = 5, threshold: int = activity.DEFAULT_THRESHOLD,
-                      parallelism: int = 3, replace: bool = False, blocks: int = 10,
+                      parallelism: int = 3, blocks: int = collaborative.BLOCKS,
                       final_params: str | None = None) -> DataFrame:
     """Train on heavy users: hold out 20%, cross-validate the grid, score the best point on the
     held-out rows, fit the final model on the whole cohort and save it.
 
-    Writes under ``output`` (older output replaced when ``replace``): ``tuning_report``, ``holdout_metrics``
+    Writes to a new folder ``output``: ``tuning_report``, ``holdout_metrics``
     (``scored, rmse`` of the best grid point) and the final model as
     ``user_factors.parquet`` / ``item_factors.parquet``.  The final model uses
     the fixed parameters (rank 10, 20 iterations, reg_param 0.1, unconstrained)
@@ -142,11 +160,11 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
     test = labelled.where(F.col("split") == "test").drop("split")
 
     result = tuning.tune_als(train, grid, folds, parallelism=parallelism, blocks=blocks)
-    write_table(result.report, f"{output}/tuning_report", write_mode(replace))
+    write_table(result.report, f"{output}/tuning_report")
 
     best = result.cv_model.bestModel
     predictions = best.transform(result.encode(test.select("user_id", "item_id", "rating")))
-    write_table(collaborative.rmse(predictions), f"{output}/holdout_metrics", write_mode(replace))
+    write_table(collaborative.rmse(predictions), f"{output}/holdout_metrics")
 
     p = dict(collaborative.FINAL_PARAMS)
     if final_params == "best":
@@ -157,7 +175,7 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
         raise ValueError(f"final_params must be None or 'best', not {final_params!r}")
     fitted = collaborative.fit_als(cohort, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"],
                                    blocks=blocks)
-    save_factor_tables(fitted, output, replace)
+    save_factor_tables(fitted, output)
     return spark.read.parquet(f"{output}/tuning_report")
 
 

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrec.operators import activity, content, hybrid, requests
+from hybridrec.operators import activity, hybrid, popularity, requests
+from hybridrec.operators.collaborative import ServedModel
 from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
-from hybridrec.plans.model_jobs import stored_model
+from hybridrec.plans.model_jobs import open_served, stored_model
 from hybridrec.session import new_work_dir
 from hybridrec.sources import csv_files, stored_lists
-from hybridrec.sources.tables import read_table, write_mode, write_table
+from hybridrec.sources.tables import read_table, write_table
 
 ANSWER_COLUMNS = ["request_id"] + hybrid.REC_COLUMNS
 
 
+def _model(spark: SparkSession, tables_dir: str, model_path: str | None) -> ServedModel:
+    """The model saved for serving at ``model_path``, or else the tables' own factors."""
+    return open_served(spark, model_path) if model_path else stored_model(spark, tables_dir)
+
+
 def resolve_request_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's parsed user ids that have ratings, with their first position."""
     return requests.resolve_request_users(read_table(spark, tables_dir, "rec_requests"),
@@ -23,19 +29,20 @@ def resolve_request_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_on_request(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 5,
                          threshold: int = activity.DEFAULT_THRESHOLD,
-                         model_dir: str | None = None) -> DataFrame:
+                         model_path: str | None = None) -> DataFrame:
     """Answer every request: model lists for heavy users, content lists for light users.
 
     The answers are stored as a table and exported as CSV (``<output>/csv``:
     one header row, collaborative rows before content rows, an empty field
     for a null score).  Returns the stored answers.
-    ``model_dir`` names a training job's output to score with instead of the tables' own factors.
+    ``model_path`` names a model that ``save_for_serving`` stored; without it the tables' own
+    factors are published first, which takes longer the more users they have.
     """
     output = output or new_work_dir(spark, "request-answers")
     answers = hybrid.recommend_on_request(read_table(spark, tables_dir, "rec_requests"),
                                           read_table(spark, tables_dir, "ratings"),
                                           read_table(spark, tables_dir, "movies"),
-                                          stored_model(spark, model_dir or tables_dir), n, threshold)
+                                          _model(spark, tables_dir, model_path), n, threshold)
     write_table(answers, f"{output}/table")
     stored = spark.read.parquet(f"{output}/table").select(*ANSWER_COLUMNS)
     csv_files.write_recommendations_csv(stored, f"{output}/csv", extra_keys=["request_id"])
@@ -43,17 +50,18 @@ def recommend_on_request(spark: SparkSession, tables_dir: str, output: str | Non
 
 
 def precompute_recommendations(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 10,
-                               threshold: int = activity.DEFAULT_THRESHOLD, replace: bool = False,
-                               model_dir: str | None = None) -> DataFrame:
-    """Store ``n`` recommendations for every user in ratings, partitioned by algorithm (``replace``
-    replaces older lists at ``output``).  Returns the stored lists.
-    ``model_dir`` names a training job's output to score with instead of the tables' own factors.
+                               threshold: int = activity.DEFAULT_THRESHOLD,
+                               model_path: str | None = None) -> DataFrame:
+    """Store ``n`` recommendations for every user in ratings, partitioned by algorithm, as the
+    newest lists at ``output``.  Returns the stored lists.
+    ``model_path`` names a model that ``save_for_serving`` stored; without it the tables' own
+    factors are published first, which takes longer the more users they have.
     """
     output = output or new_work_dir(spark, "stored-lists")
     lists = hybrid.precompute_recommendations(read_table(spark, tables_dir, "ratings"),
                                               read_table(spark, tables_dir, "movies"),
-                                              stored_model(spark, model_dir or tables_dir), n, threshold)
-    stored_lists.write_stored_lists(lists, output, write_mode(replace))
+                                              _model(spark, tables_dir, model_path), n, threshold)
+    stored_lists.write_stored_lists(lists, output)
     return stored_lists.read_stored_lists(spark, output).select(*hybrid.REC_COLUMNS)
 
 
@@ -90,8 +98,6 @@ def unanswered_request_users(spark: SparkSession, tables_dir: str, n: int = 5,
     wanted = entries.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     rows = ratings.join(wanted, "user_id", "left_semi")
     stats = (activity.user_activity(rows, threshold)
-             .join(content.in_catalog(rows, movies).select("user_id").distinct()
-                   .withColumn("has_seed", F.lit(True)), "user_id", "left")
              .join(read_table(spark, tables_dir, "user_factors").select(F.col("id").alias("user_id"))
                    .withColumn("has_factors", F.lit(True)), "user_id", "left"))
     missing = entries.join(answered, ["request_id", "user_id"], "left_anti").join(stats, "user_id", "left")
@@ -103,6 +109,16 @@ def unanswered_request_users(spark: SparkSession, tables_dir: str, n: int = 5,
     return missing.select("request_id", "position", "user_ref", reason.alias("reason"))
 
 
+def recommend_popular_fallback(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The most popular catalog items for every requested user who gets no recommendation of their own.
+
+    Together with the answers to the requests, every user whose id can be read gets a list.
+    """
+    unanswered = unanswered_request_users(spark, tables_dir).where(F.col("reason") != "unparseable")
+    popular = popularity.popular_items(read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies"), n)
+    return popularity.popular_lists(requests.parse_requests(unanswered).select("request_id", "user_id").distinct(), popular)
+
+
 # Expected results as DuckDB SQL, for the tests.  Ties in model scores make the ids at a rank open.
 
 REQUEST_USERS_SQL = """
@@ -188,3 +204,16 @@ def unanswered_entries_sql(n: int = 5) -> str:
             " FROM p LEFT JOIN act a ON a.user_id = p.user_id"
             " WHERE NOT EXISTS (SELECT 1 FROM answered x WHERE x.request_id = p.request_id"
             "                   AND x.user_id = p.user_id)")
+
+
+def popular_fallback_sql(n: int = 5) -> str:
+    """DuckDB SQL of the ``n`` items with the most raters for every user without an answer whose id can be read."""
+    return ("WITH p AS (" + REQUEST_USERS_SQL + "), missing AS (" + unanswered_entries_sql() + "),"
+            " top AS (SELECT m.item_id, count(DISTINCT r.user_id) AS raters, m.title, m.genres,"
+            "   row_number() OVER (ORDER BY count(DISTINCT r.user_id) DESC, m.item_id) AS rank"
+            "   FROM movies m LEFT JOIN ratings r ON r.item_id = m.item_id"
+            "     AND r.rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+            "   GROUP BY m.item_id, m.title, m.genres)"
+            " SELECT q.request_id, q.user_id, top.rank, top.item_id, top.raters, top.title, top.genres"
+            " FROM (SELECT DISTINCT p.request_id, p.user_id FROM p JOIN missing USING (request_id, position)"
+            "       WHERE p.user_id IS NOT NULL) q CROSS JOIN top WHERE top.rank <= " + str(n))

@@ -13,9 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hybridrec.operators import activity, feed, hybrid, uploads
-from hybridrec.plans.model_jobs import stored_model
-from hybridrec.session import new_work_dir
+from hybridrec.operators import activity, feed, hybrid
+from hybridrec.plans.model_jobs import open_served, save_final_model, save_for_serving, stored_model
+from hybridrec.session import materialize, new_work_dir
 from hybridrec.sources import stored_lists
 from hybridrec.sources.tables import read_table, stream_table, write_table
 from hybridrec.streaming import feed_activity, feed_dedupe, feed_merge, hourly_counts, request_answers
@@ -71,26 +71,46 @@ def refresh_changed_recommendations(spark: SparkSession, tables_dir: str, stored
     """After merging the feed, recompute stored lists only for users whose ratings changed.
 
     Returns the changed users' new rows.  When ``stored_path`` names stored
-    lists, a new version with those users' rows replaced (and users left
-    without ratings removed) is written to ``output``.
+    lists, a new version of them with those users' rows replaced (and users
+    left without ratings removed) is written, to ``output`` if given.
     """
     ratings = read_table(spark, tables_dir, "ratings")
     movies = read_table(spark, tables_dir, "movies")
     merged_dir = new_work_dir(spark, "merged-ratings")
     write_table(feed.merge_feed(ratings, read_table(spark, tables_dir, "rating_feed")), merged_dir)
     merged = spark.read.parquet(merged_dir)
-    changed = hybrid.changed_users(ratings, merged)
+    changed = materialize(hybrid.changed_users(ratings, merged), "changed-users")
     fresh = hybrid.refresh_recommendations(merged, changed, movies, stored_model(spark, tables_dir), n, threshold)
     fresh_dir = new_work_dir(spark, "refreshed-lists")
     write_table(fresh, fresh_dir)
     fresh = spark.read.parquet(fresh_dir)
     if stored_path is not None:
-        output = output or new_work_dir(spark, "stored-lists")
         updated = hybrid.replace_user_lists(stored_lists.read_stored_lists(spark, stored_path), fresh, changed)
-        stored_lists.write_stored_lists(updated, output)
+        stored_lists.write_stored_lists(updated, output or stored_path)
     return fresh
 
 
+def rebuild_recommendations(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 10,
+                            threshold: int = activity.DEFAULT_THRESHOLD) -> DataFrame:
+    """Bring ratings, model and stored lists up to date with the live feed.
+
+    Merges the feed into the ratings, trains the collaborative model on the
+    result and stores ``n`` recommendations for every user by that model.
+    Each run keeps its merged ratings and model in a folder of its own under
+    ``<output>/runs``; its lists become the newest ones at ``<output>/lists``,
+    which lookups read from then on. Returns them.
+    """
+    output = output or new_work_dir(spark, "rebuilt")
+    run = f"{output}/runs/{uuid.uuid4().hex}"
+    merged = merge_rating_feed(spark, tables_dir, f"{run}/feed")
+    save_final_model(merged, f"{run}/factors", threshold)
+    save_for_serving(spark, f"{run}/factors", f"{run}/model")
+    lists = hybrid.precompute_recommendations(merged, read_table(spark, tables_dir, "movies"),
+                                              open_served(spark, f"{run}/model"), n, threshold)
+    stored_lists.write_stored_lists(lists, f"{output}/lists")
+    return stored_lists.read_stored_lists(spark, f"{output}/lists").select(*hybrid.REC_COLUMNS)
+
+
 def stream_user_activity(spark: SparkSession, tables_dir: str, output: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     """Per-user feed activity kept by a streaming aggregation, as it stands after the run."""
@@ -134,12 +154,6 @@ def ingest_rating_uploads(spark: SparkSession, tables_dir: str, output: str | No
     return upload_stream.accepted_lines(spark, output)
 
 
-def ingest_rating_uploads_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch form of the upload parser over the whole table."""
-    accepted, _ = uploads.split_uploads(read_table(spark, tables_dir, "rating_uploads"))
-    return accepted
-
-
 # Expected results as DuckDB SQL, for the tests.
 
 UNIQUE_FEED_EVENTS_SQL = "SELECT DISTINCT * FROM rating_feed"

@@ -46,20 +46,19 @@ def model_metadata(spark: SparkSession, rank: int, user_col: str = "user_id", it
     })
 
 
-def publish_model(user_factors: DataFrame, item_factors: DataFrame, path: str, overwrite: bool = False) -> None:
+def publish_model(user_factors: DataFrame, item_factors: DataFrame, path: str) -> None:
     """Write the factor tables as a loadable ALS model at ``path``; its rank is the factors' length.
 
-    Refuses to replace an existing model unless ``overwrite`` is set (the
-    metadata write fails on an existing folder, before any factor is written).
+    Refuses to replace an existing model: the metadata write fails on an
+    existing folder, before any factor is written.
     """
     spark = user_factors.sparkSession
-    mode = "overwrite" if overwrite else "errorifexists"
     row = user_factors.select(F.size("features").alias("rank")).first() or item_factors.select(F.size("features").alias("rank")).first()
     rank = row["rank"] if row else DEFAULT_RANK
     (spark.createDataFrame([(model_metadata(spark, rank),)], "value string")
-     .coalesce(1).write.mode(mode).text(f"{path}/metadata"))
-    _model_ids(user_factors, "user").write.mode(mode).parquet(f"{path}/userFactors")
-    _model_ids(item_factors, "item").write.mode(mode).parquet(f"{path}/itemFactors")
+     .coalesce(1).write.text(f"{path}/metadata"))
+    _model_ids(user_factors, "user").write.parquet(f"{path}/userFactors")
+    _model_ids(item_factors, "item").write.parquet(f"{path}/itemFactors")
 
 
 def load_model(path: str) -> ALSModel:

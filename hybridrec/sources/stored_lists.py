@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hybridrec import schemas
+from hybridrec.sources.tables import current_version, write_version
 
 USER_BUCKETS = 64
 
@@ -27,18 +28,19 @@ def user_bucket(user: Column, buckets: int = USER_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
 
-def write_stored_lists(recs: DataFrame, path: str, mode: str = "errorifexists", buckets: int = USER_BUCKETS) -> None:
+def write_stored_lists(recs: DataFrame, path: str, buckets: int = USER_BUCKETS) -> None:
     """Write ``user_id, algo, rank, item_id, rating, title, genres`` lists, rank stored with every row.
 
-    ``mode='overwrite'`` replaces older lists at ``path``; by default existing
-    output is an error."""
+    They become the newest version of the lists at ``path``, which readers get
+    from then on. Rows are dealt out by bucket, and a bucket too large for one
+    task is split over several.
+    """
     out = recs.select(*[f.name for f in schemas.RECOMMENDATIONS.fields]).withColumn(
         "user_bucket", user_bucket(F.col("user_id"), buckets))
-    (out.repartition("algo", "user_bucket")
-     .sortWithinPartitions("user_id", "rank")
-     .write.mode(mode).partitionBy("algo", "user_bucket").parquet(path))
+    write_version(out.hint("rebalance", "algo", "user_bucket").sortWithinPartitions("algo", "user_bucket", "user_id", "rank"),
+                  path, ["algo", "user_bucket"])
 
 
 def read_stored_lists(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored lists with their declared schema (partition columns included)."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    """Read the newest lists at ``path`` with their declared schema (partition columns included)."""
+    return spark.read.schema(STORED_SCHEMA).parquet(current_version(spark, path))

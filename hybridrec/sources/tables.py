@@ -1,11 +1,15 @@
-"""Read the recommender's Parquet tables with declared schemas."""
+"""Read the recommender's Parquet tables with declared schemas, and write results without removing any."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hybridrec import schemas
 
+_VERSIONS = "stamp long"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
@@ -30,16 +34,27 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
 
 
-def write_mode(replace: bool) -> str:
-    """Save mode for output the caller names: replace it only when asked, else refuse to touch it."""
-    return "overwrite" if replace else "errorifexists"
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a Parquet table to a new folder; an existing one is an error."""
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table.  By default an existing table at ``path`` is an error;
-    pass ``mode='overwrite'`` to replace older output."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_version(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the newest version of the table kept in ``folder``; returns the version's path.
+
+    The new version replaces the older one for readers (:func:`current_version`)
+    once it is complete. Older versions stay until their owner removes them, so
+    a job that is reading one can finish.
+    """
+    stamp = time.time_ns()
+    path = f"{folder.rstrip('/')}/version-{stamp}"
+    write_table(df, path, partition_by)
+    (df.sparkSession.createDataFrame([(stamp,)], _VERSIONS).coalesce(1)
+     .write.mode("append").parquet(f"{folder.rstrip('/')}/versions"))
+    return path
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """Path of the newest complete version of the table kept in ``folder``."""
+    stamp = spark.read.schema(_VERSIONS).parquet(f"{folder.rstrip('/')}/versions").agg({"stamp": "max"}).first()[0]
+    return f"{folder.rstrip('/')}/version-{stamp}"

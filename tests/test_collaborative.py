@@ -53,8 +53,6 @@ def test_publish_round_trip_and_refuses_overwrite(spark, fixed_model):
     with pytest.raises(Exception):
         publish_model(fixtures.factors(spark, fixtures.USER_FACTORS),
                       fixtures.factors(spark, fixtures.ITEM_FACTORS), fixed_model)
-    publish_model(fixtures.factors(spark, fixtures.USER_FACTORS), fixtures.factors(spark, fixtures.ITEM_FACTORS),
-                  fixed_model, overwrite=True)
 
 
 def test_publish_fails_naming_an_id_beyond_32_bits(spark):
