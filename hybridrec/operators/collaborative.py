@@ -9,6 +9,7 @@ afterwards: every user and item keeps its own 64-bit id in the output.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -23,8 +24,7 @@ from hybridrec.session import work_root
 FINAL_PARAMS = {"rank": 10, "max_iter": 20, "reg_param": 0.1, "nonnegative": False}
 DEFAULT_SEED = 2020
 ID_BUCKETS = 1024
-# User and item blocks of a fit: the most tasks that an iteration has.
-BLOCKS = 10
+LEAST_BLOCKS = 10
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -85,8 +85,18 @@ class ServedModel:
     items: IdIndex
 
 
+def block_count(rows: int) -> int:
+    """User and item blocks for a fit on so many ratings, which are also the most tasks of an iteration.
+
+    Every user block exchanges factors with every item block, so the count
+    grows with the root of the input: 100 for 10^8 ratings, 1,000 for 10^10.
+    The same input always gets the same count, and with it the same factors.
+    """
+    return max(LEAST_BLOCKS, math.ceil(math.sqrt(rows / 10_000)))
+
+
 def als_estimator(rank: int, max_iter: int, reg_param: float, nonnegative: bool, seed: int = DEFAULT_SEED,
-                  blocks: int = BLOCKS, user_col: str = "user_id", item_col: str = "item_id",
+                  blocks: int = LEAST_BLOCKS, user_col: str = "user_id", item_col: str = "item_id",
                   rating_col: str = "rating") -> ALS:
     """An explicit-feedback ALS estimator; cold-start pairs are dropped when scoring.
 
@@ -118,19 +128,18 @@ class FittedFactors:
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg_param: float = 0.1,
-            nonnegative: bool = False, seed: int = DEFAULT_SEED, blocks: int = BLOCKS) -> FittedFactors:
+            nonnegative: bool = False, seed: int = DEFAULT_SEED, blocks: int | None = None) -> FittedFactors:
     """Fit ALS on ``user_id, item_id, rating`` rows (null ratings are dropped).
 
     ``blocks`` sets ALS's user and item block counts: the parallelism of each
-    iteration.  Keep it fixed for reproducible factors, and raise it towards
-    the number of executor cores for large data.  The factor lineage is
+    iteration, by default that of :func:`block_count`.  The factor lineage is
     checkpointed to the shared work folder every ten iterations.
     """
     work_root(ratings.sparkSession)
     rows = training_rows(ratings)
     users, items = IdIndex.build(rows, "user_id"), IdIndex.build(rows, "item_id")
     encoded = items.encode(users.encode(rows)).withColumn("rating", F.col("rating").cast("float"))
-    model = als_estimator(rank, max_iter, reg_param, nonnegative, seed, blocks).fit(encoded)
+    model = als_estimator(rank, max_iter, reg_param, nonnegative, seed, blocks or block_count(rows.count())).fit(encoded)
     return FittedFactors(model, users.decode(model.userFactors), items.decode(model.itemFactors))
 
 

@@ -61,7 +61,7 @@ def validate_catalog(movies: DataFrame) -> DataFrame:
     known = F.array(*[F.lit(g) for g in KNOWN_GENRES])
     checks = [
         ("null_title", F.col("title").isNull()),
-        ("title_whitespace", F.col("title").rlike("^\\s|\\s$")),
+        ("title_whitespace", F.col("title").rlike("(?U)^\\s|\\s$")),
         ("null_genres", F.col("genres").isNull()),
         ("empty_genres", F.col("genres") == ""),
         ("unknown_genre", F.exists(pieces, lambda p: ~F.array_contains(known, p))),

@@ -63,7 +63,7 @@ def save_factor_tables(fitted: collaborative.FittedFactors, output: str) -> None
 
 def fit_als_model(spark: SparkSession, tables_dir: str, output: str | None = None,
                   threshold: int = activity.DEFAULT_THRESHOLD, seed: int = collaborative.DEFAULT_SEED,
-                  blocks: int = collaborative.BLOCKS) -> DataFrame:
+                  blocks: int | None = None) -> DataFrame:
     """Fit the final model on the whole heavy cohort (rank 10, 20 iterations, reg_param 0.1,
     unconstrained) and save it in a new folder, where the scoring jobs load it.  Returns
     ``kind, id, features``; a cohort without rated rows gives empty factor tables."""
@@ -75,7 +75,7 @@ def fit_als_model(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 
 def save_final_model(ratings: DataFrame, output: str, threshold: int = activity.DEFAULT_THRESHOLD,
-                     seed: int = collaborative.DEFAULT_SEED, blocks: int = collaborative.BLOCKS) -> None:
+                     seed: int = collaborative.DEFAULT_SEED, blocks: int | None = None) -> None:
     """Fit the final model on the heavy users in ``ratings`` and store its factor tables in ``output``."""
     rows = materialize(heavy_rows(ratings, threshold).select("user_id", "item_id", "rating"))
     p = collaborative.FINAL_PARAMS
@@ -132,7 +132,7 @@ def model_coverage(spark: SparkSession, tables_dir: str,
 
 
 def tune_als(spark: SparkSession, tables_dir: str, grid: dict | None = None, folds: int = 5,
-             threshold: int = activity.DEFAULT_THRESHOLD, parallelism: int = 3, blocks: int = collaborative.BLOCKS) -> DataFrame:
+             threshold: int = activity.DEFAULT_THRESHOLD, parallelism: int = 3, blocks: int | None = None) -> DataFrame:
     """Mean cross-validated RMSE per grid point on the heavy cohort's training rows."""
     train = heavy_training_rows(read_table(spark, tables_dir, "ratings"), threshold)
     return tuning.tune_als(train, grid, folds, parallelism=parallelism, blocks=blocks).report
@@ -140,7 +140,7 @@ def tune_als(spark: SparkSession, tables_dir: str, grid: dict | None = None, fol
 
 def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None = None, grid: dict | None = None,
                       folds: int = 5, threshold: int = activity.DEFAULT_THRESHOLD,
-                      parallelism: int = 3, blocks: int = collaborative.BLOCKS,
+                      parallelism: int = 3, blocks: int | None = None,
                       final_params: str | None = None) -> DataFrame:
     """Train on heavy users: hold out 20%, cross-validate the grid, score the best point on the
     held-out rows, fit the final model on the whole cohort and save it.

@@ -32,8 +32,8 @@ def build_state(ratings: DataFrame, movies: DataFrame, state_dir: str, n: int, t
     """Write the serving state (user cohorts, light users' seeds, nearest neighbours) under ``state_dir``."""
     activity, seeds = hybrid.serving_state(ratings, movies, n, threshold)
     for name, df in (("activity", activity), ("seeds", seeds)):
-        write_table(df.withColumn("user_bucket", user_bucket(F.col("user_id"))), f"{state_dir}/{name}",
-                    partition_by=["user_bucket"])
+        dealt = df.withColumn("user_bucket", user_bucket(F.col("user_id"))).hint("rebalance", "user_bucket")
+        write_table(dealt, f"{state_dir}/{name}", partition_by=["user_bucket"])
     write_table(similar_items(movies, k=1), f"{state_dir}/neighbors")
 
 

@@ -74,3 +74,9 @@ def test_item_popularity_keeps_cohorts_apart(spark):
     ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
     got = {(r.item_id, r.cohort): (r.ratings, r.mean_rating) for r in item_popularity_by_cohort(ratings, threshold=2).collect()}
     assert got == {(7, "heavy"): (3, 4.0), (7, "light"): (2, 2.0), (8, "light"): (1, None)}
+
+
+def test_titles_that_end_in_any_white_space_are_reported(spark):
+    from hybridrec.operators.quality import validate_catalog
+    movies = spark.createDataFrame([(1, "A\u00a0", "War"), (2, "\u2003B", "War"), (3, "C D", "War"), (4, "E\n", "War")], "item_id long, title string, genres string")
+    assert {(r.item_id, r.problem) for r in validate_catalog(movies).collect()} == {(i, "title_whitespace") for i in (1, 2, 4)}

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from hybridrec.operators.collaborative import IdIndex, fit_als, recommend_top, rmse, score_pairs
+from hybridrec.operators.collaborative import block_count, IdIndex, fit_als, recommend_top, rmse, score_pairs
 from hybridrec.operators.tuning import tune_als
 from hybridrec.plans import model_jobs
 from hybridrec.sources.model_store import load_model, model_factors, publish_model
@@ -166,3 +166,7 @@ def test_trained_model_serves_ids_beyond_32_bits_at_any_rank(spark):
     assert got == {(1, 1): (9, 4.25), (1, 2): (big + 7, 3.25), (big, 1): (9, 7.25), (big, 2): (big + 7, 5.25)}
     some = spark.createDataFrame([(big,), (404,), (big + 1,)], "user_id long")
     assert {r.user_id for r in recommend_top(model, 1, some).collect()} == {big}
+
+
+def test_fits_get_more_blocks_as_the_input_grows():
+    assert [block_count(n) for n in (0, 10**6, 10**8, 10**10)] == [10, 10, 100, 1000]
