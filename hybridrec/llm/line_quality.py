@@ -1,9 +1,10 @@
 """Quality rules: text statistics and line frequency across documents.
 
-Lines that many different documents of one host carry are boilerplate. They
-are found by counting, for each host and normalized line, the distinct
-documents around it, and a document that is little more than such lines is
-rejected. Only line hashes are shuffled, counted before they meet.
+Lines that many different documents of one host carry are boilerplate, and a
+document that is little more than such lines is rejected. A text that was
+copied often isn't boilerplate: documents that have hardly a line of their own
+are copies, and those of one text count once. Only line hashes are shuffled,
+counted before they meet.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ REPEAT_WORDS = 3
 #: A line is boilerplate on a host if more of its documents carry it than both limits allow.
 MIN_LINE_DOCUMENTS = 20
 MAX_LINE_SHARE = 0.01
+#: A document counts by itself if lines that few documents carry hold this share of its words; others are copies.
+MIN_OWN = 0.2
 #: A document is depleted if fewer of its words than this share are left.
 MIN_LEFT = 0.5
 
@@ -33,7 +36,7 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: What is counted in each text.
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _PROFILE = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "lines array<struct<line:long,words:int,around:long>>")
+            "words_hash long, lines array<struct<line:long,words:int>>")
 
 
 def _repeated(keys: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +64,7 @@ def find_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def profile_texts(texts: pa.Array) -> list[pa.Array]:
-    """Five statistics and the distinct normalized lines of every text."""
+    """Five statistics, a hash of all words and the distinct normalized lines of every text."""
     words = split_words(texts)
     data, bounds = words.data, words.bounds
     hashes = words.hashes()
@@ -83,35 +86,46 @@ def profile_texts(texts: pa.Array) -> list[pa.Array]:
     _, copied = _repeated(span_hashes(data, starts, ends), of)
     dup_lines = np.bincount(of[copied], minlength=len(texts))
 
-    line = words.sequence_hashes(words.hashes(lower=True), first, last)
+    folded = words.hashes(lower=True)
+    whole = words.sequence_hashes(folded, bounds[:-1], bounds[1:])
+    line = words.sequence_hashes(folded, first, last)
     order = np.lexsort((line, of))
     line, of, size = line[order], of[order], (last - first)[order]
     new = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (of[1:] != of[:-1]))[: len(line)])
     size = np.add.reduceat(size, new) if len(new) else size
     line, of = line[new], of[new]
-    # lines are sorted within a text: its least hash stands for the text, and for that line the next one does
     line_bounds = np.searchsorted(of, np.arange(len(texts) + 1))
-    around = line[line_bounds[of]] if len(of) else line
-    least = np.flatnonzero(around == line)
-    after = np.minimum(least + 1, max(len(line) - 1, 0))
-    around[least] = np.where((after > least) & (of[after] == of[least]), line[after], 0)
     lines = pa.ListArray.from_arrays(pa.array(line_bounds.astype(np.int32)), pa.StructArray.from_arrays(
-        [pa.array(line.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(around.view(np.int64))], ["line", "words", "around"]))
+        [pa.array(line.view(np.int64)), pa.array(size.astype(np.int32))], ["line", "words"]))
     numbers = (words.counts, chars, symbols, dup_lines, repeat_words)
-    return [*(pa.array(x.astype(np.int64)) for x in numbers), lines]
+    return [*(pa.array(x.astype(np.int64)) for x in numbers), pa.array(whole.view(np.int64)), lines]
 
 
-def frequent_lines(lines: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, max_share: float = MAX_LINE_SHARE) -> DataFrame:
-    """``host`` and ``line`` of the lines that more documents of their host carry than the limits allow.
+def boilerplate_lines(profiles: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, max_share: float = MAX_LINE_SHARE) -> DataFrame:
+    """``row``, ``n_boilerplate`` (words) and ``boilerplate`` (line hashes) of the rows that have boilerplate lines.
 
-    ``lines`` has ``row, host, line, around``. Documents count as distinct by
-    ``around``, a hash of their other lines: copies of one document count
-    once, however many there are.
+    ``profiles`` has ``row, host, n_words, words_hash, lines``. A line is
+    boilerplate if more documents of its host carry it than both limits allow.
+    Equal texts count as one document. So do near copies: documents that
+    consist of common lines (those in more than ``min_documents`` texts) but
+    for less than ``MIN_OWN`` of their words, and whose rarest common line is
+    the same.
     """
-    hosts = lines.groupBy("host").agg(F.count_distinct("row").alias("documents"))
-    return (lines.groupBy("host", "line").agg(F.count_distinct("around").alias("carriers"))
-            .where(F.col("carriers") > min_documents).join(hosts, "host")
-            .where(F.col("carriers") > F.col("documents") * max_share).select("host", "line"))
+    lines = profiles.select("row", "host", "n_words", "words_hash", F.inline("lines"))
+    common = lines.groupBy("host", "line").agg(F.count_distinct("words_hash").alias("texts")).where(F.col("texts") > min_documents)
+    shared = lines.join(common, ["host", "line"]).groupBy("row", "host", "n_words", "words_hash").agg(
+        F.sum("words").alias("n_common"), F.collect_list(F.struct("texts", "line", "words")).alias("common"))
+    own = F.col("n_words") - F.col("n_common") >= MIN_OWN * F.col("n_words")
+    shared = materialize(shared.select("row", "host", "common", F.when(own, F.col("words_hash")).otherwise(F.array_min("common").line).alias("document")), "common-lines")
+
+    hosts = (profiles.where("n_words > 0").select("row", "host", "words_hash").join(shared.select("row", "document"), "row", "left")
+             .groupBy("host").agg(F.count_distinct(F.coalesce("document", "words_hash")).alias("documents")))
+    carried = shared.select("row", "host", "document", F.inline("common"))
+    frequent = (carried.groupBy("host", "line").agg(F.count_distinct("document").alias("carriers"))
+                .where(F.col("carriers") > min_documents).join(hosts, "host")
+                .where(F.col("carriers") > F.col("documents") * max_share).select("host", "line"))
+    return (carried.join(frequent, ["host", "line"]).groupBy("row")
+            .agg(F.sum("words").alias("n_boilerplate"), F.collect_list("line").alias("boilerplate")))
 
 
 def _judged(documents: DataFrame, host: str, columns: list[str]) -> DataFrame:
@@ -122,16 +136,13 @@ def _judged(documents: DataFrame, host: str, columns: list[str]) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch):
-                yield pa.RecordBatch.from_arrays([part["host"], part["document"], *profile_texts(part["text"])], ["host", "document", *STATISTICS, "lines"])
+                yield pa.RecordBatch.from_arrays([part["host"], part["document"], *profile_texts(part["text"])], ["host", "document", *STATISTICS, "words_hash", "lines"])
 
     schema = f"host string, document {rows.schema['document'].dataType.simpleString()}, {_PROFILE}"
     profiles = materialize(rows.mapInArrow(profile, schema).withColumn("row", F.monotonically_increasing_id()), "line-profiles")
-    lines = profiles.select("row", "host", F.inline("lines"))
-    boilerplate = (lines.join(frequent_lines(lines), ["host", "line"]).groupBy("row")
-                   .agg(F.sum("words").alias("n_boilerplate"), F.collect_list("line").alias("boilerplate")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate")
-    return (profiles.drop("lines").join(boilerplate, "row", "left").fillna(0, ["n_boilerplate"])
+    return (profiles.drop("lines").join(boilerplate_lines(profiles), "row", "left").fillna(0, ["n_boilerplate"])
             .withColumn("base_failed", failed).withColumn("kept", ~failed & (left >= MIN_LEFT * F.col("n_words"))))
 
 

@@ -88,6 +88,19 @@ def test_documents_of_boilerplate_go_and_copies_stay(spark):
     assert kept[100] == (text("b0x", 100),) and kept[200] == (rows[-1][1],)
 
 
+def test_pages_of_one_template_count_each_and_near_copies_once(spark):
+    # made-up pages and copies: a template of ten lines with five own ones, and two articles with one line edited in each copy
+    line = lambda name: " ".join(f"{name}{i}" for i in range(12))
+    rows = [(i, "\n".join([line(f"menu{k}x") for k in range(10)] + [line(f"p{i}x{k}x") for k in range(5)]), "en", "shop", 0, "", 0) for i in range(40)]
+    for i in range(1000):
+        article = [line("header")] + [line(f"news{i % 2}x{k}x") for k in range(6)]
+        article[1 + i // 2 % 6] = line(f"edit{i}x")
+        rows.append((1000 + i, "\n".join(article), "en", "paper", 0, "", 0))
+    got = _by_id(line_quality.judge_quality(documents(spark, rows)), "kept", "n_boilerplate")
+    assert {got[i] for i in range(40)} == {(False, 120)}
+    assert {got[i] for i in range(1000, 2000)} == {(True, 0)}
+
+
 def test_maximal_segments_match_their_definition():
     scores = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5], float)
     assert toxicity.maximal_segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
