@@ -32,9 +32,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the least id, of every group of near copies."""
-    groups = near_copies.group_near_copies(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the least id, of every group of near copies, and all rows without words.
+
+    Rows are told apart by a key of their own, as ids may be missing, repeated or shared by different texts.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("document")), "keyed-rows")
+    groups = materialize(near_copies.group_near_copies(rows.select(F.col("row").alias("doc_id"), "document.text"))
+                         .select(F.col("doc_id").alias("row"), "n_shingles", "component_id"), "row-groups")
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    first = (groups.where("n_shingles > 0").join(ids, "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
+    kept = groups.where("n_shingles = 0").select("row").union(first)
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

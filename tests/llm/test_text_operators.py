@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hybridrec.llm import class_model, line_quality, near_copies, packing, repeats, token_ids, toxicity
 from tests.llm.texts import SCHEMA, corpus, documents, lower, words
 
@@ -168,6 +169,15 @@ def test_packing_keeps_every_word_once_and_copies_apart(spark):
     assert len({p.sequence for p in placed if p.doc_id in (63, 64)}) == 2
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    # made-up texts: rows delivered twice, without an id, and different texts under one id
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    texts = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (5, text("c")), (6, text("c")), (6, text("d")), (7, ""), (7, "")]
+    rows = [(i, t, "en", "s", 0, "", 0) for i, t in texts]
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, documents(spark, rows), "").collect()]
+    assert Counter(got) == Counter([texts[0], texts[2], texts[4], texts[6], texts[7], texts[8]])
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     # the bins of 7 and 6 have 3 and 4 left; the item of 3 shares a cluster with the first
     assert packing.pack([7, 6, 3], [-1, -1, -1], [0, -1, 0], 10) == [0, 1, 1]
