@@ -5,7 +5,8 @@ order in which it sees them, nearest first, and posted in the inverted files of
 its nearest few. A query reads the files of its own nearest pivots, ranks what
 it finds by the footrule distance between the two orders, and scores the best
 share exactly on the original vectors. Each block of rows has its own inverted
-files, so that the index is built and searched in parallel.
+files, so that the index is built and searched in parallel. Equal vectors are
+one point of the index, which carries as many of their ids as a result can hold.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from hybridrec.session import materialize
 from hybridrec.sources.tables import table_path
 
-#: Vectors that serve as pivots, chosen by a hash of their id. At most 255.
+#: Distinct vectors that serve as pivots, chosen by a hash of their least id. At most 255.
 PIVOTS = 128
 #: Inverted files that a vector is posted in, and that a query reads.
 NEAREST_PIVOTS = 14
@@ -43,6 +44,13 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(most), F.size("vector") == F.col("size")).drop("size")
 
 
+def distinct_vectors(vectors: DataFrame, most: int) -> DataFrame:
+    """Every distinct ``vector`` once, with the least ``most`` of its ids in ascending order as ``ids``."""
+    least = Window.partitionBy("vector").orderBy("vec_id")
+    return (vectors.distinct().withColumn("place", F.row_number().over(least)).where(F.col("place") <= most)
+            .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+
+
 def pivot_orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Place of every pivot in each vector's order, 0 for the nearest; ties keep the pivots' order."""
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
@@ -56,9 +64,14 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, pivots: np.ndarray,
+def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, bounds: np.ndarray, pivots: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's best ``k`` rows of a block: positions of query and row, and the exact inner product."""
+    """Each query's best ``k`` ids of a block: the query's position, the id found and the exact inner product.
+
+    Row ``i`` has the ascending ``ids[bounds[i]:bounds[i + 1]]``.
+    """
+    first, several = ids[bounds[:-1]], np.diff(bounds) > 1
+    second = ids[bounds[:-1] + several]
     row_places, query_places = pivot_orders(rows, pivots), pivot_orders(queries, pivots)
     files = [np.flatnonzero(row_places[:, pivot] < NEAREST_PIVOTS) for pivot in range(len(pivots))]
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -66,16 +79,22 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, r
         posted = np.zeros(len(rows), bool)
         for pivot in np.flatnonzero(query_places[query] < NEAREST_PIVOTS):
             posted[files[pivot]] = True
-        posted &= row_ids != query_ids[query]
+        own = first == query_ids[query]
+        posted &= ~own | several
         near = np.flatnonzero(posted)
         best = max(RERANK_LEAST, k, int(RERANK_SHARE * len(near)))
         if len(near) > best:
-            own, other = query_places[query], row_places[near]
-            footrule = (np.maximum(other, own) - np.minimum(other, own)).sum(axis=1, dtype=np.uint32)
+            asked, other = query_places[query], row_places[near]
+            footrule = (np.maximum(other, asked) - np.minimum(other, asked)).sum(axis=1, dtype=np.uint32)
             near = near[np.argpartition(footrule, best - 1)[:best]]
         scores = (rows[near] * queries[query]).sum(axis=1)
-        top = np.lexsort((row_ids[near], -scores))[:k]
-        found.append((np.full(len(top), query), near[top], scores[top]))
+        top = np.lexsort((np.where(own, second, first)[near], -scores))[:k]
+        sizes = np.diff(bounds)[near[top]]
+        every = np.repeat(bounds[near[top]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        others, scores = ids[every], np.repeat(scores[top], sizes)
+        best = np.lexsort((others, -scores))
+        best = best[others[best] != query_ids[query]][:k]
+        found.append((np.full(len(best), query), others[best], scores[best]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -89,23 +108,25 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     doesn't find rows with its own id. Where fewer than ``k`` other rows are
     found, all are returned. Rows that share an id count as one, by the best.
     """
-    rows = materialize(usable_vectors(vectors), "vectors")
+    # one id more than asked for, as a query's own may be among them
+    rows = materialize(distinct_vectors(usable_vectors(vectors), k + 1), "vectors")
     asked = materialize(usable_vectors(queries), "queries")
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").toArrow()
+    sample = rows.orderBy(F.xxhash64(F.col("ids")[0]), F.col("ids")[0], "vector").limit(PIVOTS).select("vector").toArrow()
     n_rows, n_queries = rows.count(), asked.count()
     row_blocks, query_blocks = max(1, -(-n_rows // BLOCK_ROWS)), max(1, -(-n_queries // BLOCK_QUERIES))
     pivots = _matrix(sample["vector"]) if n_rows else np.empty((0, 0))
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return table.select("*", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int").alias(own),
+        return table.select("*", F.pmod(F.xxhash64(*table.columns), F.lit(blocks)).cast("int").alias(own),
                             F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def meet(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(queries) or not len(rows):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-        query, row, score = search_block(_matrix(queries["vector"]), query_ids, _matrix(rows["vector"]), row_ids, pivots, k)
-        return pa.table({"query_id": query_ids[query], "vec_id": row_ids[row], "score": score})
+        query_ids, ids = queries["vec_id"].to_numpy(), rows["ids"].combine_chunks()
+        bounds = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
+        query, found, score = search_block(_matrix(queries["vector"]), query_ids, _matrix(rows["vector"]), ids.flatten().to_numpy(), bounds, pivots, k)
+        return pa.table({"query_id": query_ids[query], "vec_id": found, "score": score})
 
     cells = ["row_block", "query_block"]
     found = (dealt(asked, "query_block", query_blocks, "row_block", row_blocks).groupBy(*cells)

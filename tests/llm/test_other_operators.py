@@ -54,3 +54,18 @@ def test_neighbours_match_brute_force_and_odd_vectors_take_no_part(spark):
     assert hits >= 0.9 * 750
     assert nearest.search(table.limit(0), table.limit(0)).isEmpty()
     assert nearest.search(table.where("vec_id < 4"), table.where("vec_id = 0"), 10).count() == 3
+
+
+def test_many_equal_vectors_hide_no_neighbours(spark):
+    x = np.random.default_rng(1).normal(size=(6000, 16)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::3] = x[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found, scores = {}, x.astype(float) @ x.astype(float).T
+    for r in nearest.search(table, table.where("vec_id % 100 = 0"), 10).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    assert [found[300][rank] for rank in range(1, 11)] == [0, 3, 6, 9, 12, 15, 18, 21, 24, 27]
+    assert [found[0][rank] for rank in range(1, 11)] == [3, 6, 9, 12, 15, 18, 21, 24, 27, 30]
+    apart = [q for q in found if q % 3]
+    hits = sum(len(set(found[q].values()) & set([j for j in np.argsort(-scores[q], kind="stable") if j != q][:10])) for q in apart)
+    assert hits >= 0.9 * 10 * len(apart)
