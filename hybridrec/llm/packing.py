@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hybridrec.llm.near_copies import group_near_copies
 from hybridrec.llm.words import row_slices, split_words
+from hybridrec.session import materialize
 from hybridrec.sources.tables import table_path
 
 #: Words that a sequence holds.
@@ -86,6 +88,18 @@ def measure(documents: DataFrame, source: str = "source") -> DataFrame:
         count, "doc_id long, source string, length long, cluster long")
 
 
+def measure_near_copies(documents: DataFrame, row: Column, source: str = "source") -> DataFrame:
+    """Like :func:`measure`, but with near copies in one cluster, however they are linked.
+
+    ``row`` is a number that each row has for itself and keeps when the table is read again.
+    """
+    keyed = documents.select(row.alias("row"), "doc_id", F.col(source).alias("source"), "text")
+    lengths = measure(keyed.select(F.col("row").alias("doc_id"), "source", "text")).select(F.col("doc_id").alias("row"), "source", "length")
+    groups = group_near_copies(keyed.select(F.col("row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("cluster"))
+    return keyed.select("row", "doc_id").join(lengths, "row").join(groups, "row").select("doc_id", "source", "length", "cluster")
+
+
 def pack_documents(items: DataFrame, capacity: int = CAPACITY, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """Pack documents into sequences of ``capacity`` words.
 
@@ -130,5 +144,7 @@ def pack_documents(items: DataFrame, capacity: int = CAPACITY, block_documents:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places of all documents in training sequences; see :func:`pack_documents`."""
-    return pack_documents(measure(spark.read.parquet(table_path(tables_dir, "documents"))))
+    """Places of all documents in training sequences, near copies apart; see :func:`pack_documents`."""
+    documents = spark.read.parquet(table_path(tables_dir, "documents"))
+    row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return pack_documents(materialize(measure_near_copies(documents, row), "measured-documents"))

@@ -169,6 +169,16 @@ def test_packing_keeps_every_word_once_and_copies_apart(spark):
     assert len({p.sequence for p in placed if p.doc_id in (63, 64)}) == 2
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    # made-up texts: one word differs, and two rows have the same id
+    text = [f"c{k}" for k in range(60)]
+    rows = [(max(i, 1), " ".join([*text[:30], f"new{i}", *text[31:]]), "en", f"s{i}", 0, "", i) for i in range(20)]
+    rows += [(100, None, "en", "s", 0, "", 100)]
+    items = packing.measure_near_copies(documents(spark, rows), F.col("row").cast("long"))
+    placed = packing.pack_documents(items).where("length > 0").collect()
+    assert len(placed) == len({p.sequence for p in placed}) == 20
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     # made-up texts: rows delivered twice, without an id, and different texts under one id
     text = lambda name: " ".join(f"{name}{k}" for k in range(60))
