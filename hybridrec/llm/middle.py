@@ -12,6 +12,7 @@ the chunk that holds a given cut.
 from __future__ import annotations
 
 import hashlib
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,7 +41,10 @@ _FOLLOWING = bytes(range(0x80, 0xC0))
 
 @dataclass(frozen=True)
 class MiddleFormat:
-    """How examples look: the marks before prefix, suffix and middle, and percentages of rearranged and suffix-first texts."""
+    """How examples look: the marks before prefix, suffix and middle, and percentages of rearranged and suffix-first texts.
+
+    No mark may begin with the end of another or of itself, so that they are found again in the example.
+    """
 
     prefix: str = "<P>"
     suffix: str = "<S>"
@@ -155,7 +159,7 @@ def fill_in_middle(documents: DataFrame, form: MiddleFormat | None = None) -> Da
 
 def restored_text(text: str = "text", form: str = "form", marks: tuple[str, str, str] = MiddleFormat().marks) -> Column:
     """The original text of an example: its parts, which can't contain a mark, put back in order."""
-    parts = F.split(text, "|".join(rf"\Q{mark}\E" for mark in marks))
+    parts = F.split(text, "|".join(map(re.escape, marks)))
     order = {"psm": (1, 3, 2), "spm": (2, 3, 1)}
     chosen = F.when(F.col(form) == "plain", F.col(text))
     for name, places in order.items():
