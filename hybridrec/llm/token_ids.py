@@ -30,8 +30,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARS = 100_000
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+#: White space from this length on is encoded apart: the split pattern tries each of its ends, which takes memory.
+LONG_GAP_CHARS = 10_000
+
 # A run of letters always ends a match of the pattern, whatever follows it.
 _LETTERS_END = regex.compile(r"\p{L}(?=\P{L})")
+_LONG_GAP = regex.compile(rf"\s{{{LONG_GAP_CHARS},}}")
+_ONE_PIECE = r"(?s:.+)"
 
 
 @cache
@@ -41,18 +46,28 @@ def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def safe_pieces(text: str, chars: int = PIECE_CHARS) -> Iterator[str]:
-    """Cut a text into pieces that encode to the same ids as the whole text."""
-    first = 0
-    while len(text) - first > chars and (found := _LETTERS_END.search(text, first + chars - 1)):
-        yield text[first : found.end()]
-        first = found.end()
-    yield text[first:]
-
+def safe_pieces(text: str, chars: int = PIECE_CHARS) -> Iterator[tuple[str, bool]]:
+    """Cut a text into pieces that encode to the same ids as the whole text.
 
-def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids of one text, without special tokens."""
-    parts = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text)]
+    The flag tells pieces that are one match of the pattern as they stand: long
+    white space, but for its last character if a word follows, which goes with
+    that word.
+    """
+    begin = 0
+    for gap in [*_LONG_GAP.finditer(text), None]:
+        end = gap.start() if gap else len(text)
+        while end - begin > chars and (found := _LETTERS_END.search(text, begin + chars - 1, end)):
+            yield text[begin : found.end()], False
+            begin = found.end()
+        yield text[begin:end], False
+        if gap:
+            begin = gap.end() - (gap.end() < len(text))
+            yield text[end:begin], True
+
+
+def encode_text(encoding: tiktoken.Encoding, whole: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of one text, without special tokens; ``whole`` has the same ranks and never splits."""
+    parts = [(whole if single else encoding).encode_to_numpy(piece, disallowed_special=()) for piece, single in safe_pieces(text)]
     return (parts[0] if len(parts) == 1 else np.concatenate(parts)).astype("<u4", copy=False)
 
 
@@ -66,10 +81,10 @@ def encode_documents(documents: DataFrame, ranks: str, pattern: str = SPLIT_PATT
     shared = documents.sparkSession.sparkContext.broadcast(Path(ranks).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shared.value, pattern)
+        encoding, whole = (_encoding(shared.value, split) for split in (pattern, _ONE_PIECE))
         for batch in batches:
             for rows in row_slices(batch):
-                ids = [encode_text(encoding, text or "").tobytes() for text in rows["text"].to_pylist()]
+                ids = [encode_text(encoding, whole, text or "").tobytes() for text in rows["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids binary")

@@ -1,6 +1,7 @@
 import hashlib
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -148,13 +149,31 @@ def test_token_ids_round_trip_and_equal_whole_texts(spark, monkeypatch):
     assert isinstance(encoding, tiktoken.Encoding)
     rows = corpus(4, 20)
     for _, text, *_ in rows:
-        pieces = list(token_ids.safe_pieces(text or "", 50))
+        pieces = [piece for piece, _ in token_ids.safe_pieces(text or "", 50)]
         assert "".join(pieces) == (text or "")
         assert [t for p in pieces for t in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text or "")
     got = _by_id(token_ids.decode_documents(token_ids.encode_documents(documents(spark, rows), ranks), ranks), "decoded")
     assert got == {i: ((text or "").encode(),) for i, text, *_ in rows}
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\u3000 \t", "7", "#", "a"])
+def test_long_runs_of_one_kind_encode_like_short_ones(run, monkeypatch):
+    ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], token_ids.RANK_FILE), "rb").read()
+    plain, whole = (token_ids._encoding(ranks, pattern) for pattern in (token_ids.SPLIT_PATTERN, token_ids._ONE_PIECE))
+    long = run * 2_000_000
+    for text in (long, f"{long}word", f"word{long}", f"word {long} word"):
+        assert whole.decode_bytes(token_ids.encode_text(plain, whole, text).tolist()) == text.encode()
+    monkeypatch.setattr(token_ids, "_LONG_GAP", re.compile(r"\s{3,}"))
+    for n in (2, 3, 4, 900):
+        for text in (run * n, f"{run * n}word", f"word{run * n}", f"a{run * n}'s {run * n}\n1", f"{run * n}é{run * n}"):
+            assert token_ids.encode_text(plain, whole, text).tolist() == plain.encode_ordinary(text)
+
+
+def test_no_texts_give_no_ids(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], token_ids.RANK_FILE)
+    assert token_ids.decode_documents(token_ids.encode_documents(documents(spark, []), ranks), ranks).isEmpty()
+
+
 def test_packing_keeps_every_word_once_and_copies_apart(spark):
     rows = corpus(5)
     items = packing.measure(documents(spark, rows))
