@@ -3,22 +3,18 @@
 Items with the same token multiset (their *signature*) have the same vector,
 so neighbours are searched between signatures and then expanded to items.
 
-The search never pairs every signature with every other one that shares a
-term.  It follows the threshold algorithm (Fagin, Lotem and Naor, 2001):
-
-1. Each term has a posting list of signatures ordered by their weight for
-   that term.  A round reads every posting list to depth ``d``.
-2. A seed signature's candidates are the signatures on the read part of the
-   posting lists of its terms, plus itself; each candidate gets its exact
-   score (a sum of weight products over shared terms).
-3. No unread signature can score more than a bound, that of the best vector of
-   unit length within the next unread weights.  A seed
-   is resolved when its ``k + 1``-th best candidate item scores above the
-   bound (after rounding), or when all its posting lists are read.
-4. Unresolved seeds go to the next round with a deeper ``d``.
-
-Work per seed and round is its number of terms times ``d``, whatever the
-catalog size; the approximate search settles for a share of the bound.
+A signature is one row with its whole vector, so a pair is scored where its two
+rows meet. Two passes find each seed's neighbours without pairing all signatures
+that share a term:
+
+1. A seed meets some signatures that share two of its three heaviest terms. The
+   score ``s`` of the ``k + 1``-th best item among them is what others have to beat.
+2. Vectors have unit length, so terms that make up less than ``s`` of the seed's
+   own length can't bring a score of ``s`` by themselves (Bayardo, Ma and Srikant,
+   2007). The seed's commonest terms are left out as far as that holds, and it
+   meets all signatures that share one of the rest, mostly its rarest term only.
+
+The approximate search asks others to beat ``s`` by a margin, and leaves out more.
 
 Candidate signatures expand to their ``k + 1`` lowest member ids; padding
 adds the catalog's lowest ids at score 0 (items sharing no term).  Ranks order
@@ -29,17 +25,18 @@ Spark plans as a partial group limit before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hybridrec.operators.skew import ROWS_PER_SALT, hot_keys, salted_join
+from hybridrec.operators.skew import hot_keys, salted_join
 from hybridrec.operators.tfidf import genre_idf, genre_tokens, term_weights
 from hybridrec.session import materialize
 
 SCORE_DECIMALS = 9
-# Postings of each term that the exact search reads first; a round costs more than reading this many.
-START_DEPTH = 1024
-
+# Seeds that read the same term in one task, at most, before they are spread over several.
+PAIRS_PER_SALT = 10_000
+# Signatures with the same two terms that the first pass looks at, per neighbour asked for.
+PROBES = 4
 
 def _ranked(df: DataFrame, partition: str, score: str, item: str, limit: int, rank_col: str = "rank") -> DataFrame:
     order = Window.partitionBy(partition).orderBy(F.round(F.col(score), SCORE_DECIMALS).desc(), F.col(item).asc())
@@ -51,145 +48,120 @@ def _signatures(tokens: DataFrame) -> DataFrame:
     return tokens.select("item_id", F.array_join(F.array_sort("tokens"), " ").alias("signature"))
 
 
-def signature_vectors(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(item_signature, weights)``: each item's signature and each signature's
-    unit TF-IDF vector ``signature, term, weight`` (idf fitted on the whole catalog)."""
-    tokens = genre_tokens(movies)
-    item_sig = _signatures(tokens)
-    sig_tokens = (item_sig.select("signature").distinct()
-                  .withColumn("tokens", F.filter(F.split("signature", " "), lambda t: t != "")))
-    return item_sig, term_weights(sig_tokens, genre_idf(tokens), key="signature")
-
-
-def _posting_depth(weights: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """``(postings, next_weight)``: each term's ``depth`` heaviest signatures, and the
-    weight of the next one (the largest weight not read yet; absent when the list is done)."""
-    top = _ranked(weights, "term", "weight", "signature", depth + 1, "p_rank")
-    postings = top.where(F.col("p_rank") <= depth).select("term", F.col("signature").alias("target_sig"))
-    next_weight = top.where(F.col("p_rank") == depth + 1).select("term", F.col("weight").alias("next_w"))
-    return postings, next_weight
-
-
-def candidate_scores(seed_terms: DataFrame, weights: DataFrame, postings: DataFrame, depth: int = 1) -> DataFrame:
-    """Exact scores of each seed's candidates: ``seed_sig, target_sig, score``.
-
-    ``seed_terms`` holds ``seed_sig, term, w1`` for the seeds being searched;
-    candidates are the read postings of its terms, plus the seed itself.
-    The join with the postings salts the terms most seeds share, so a
-    popular term does not put all of its candidate pairs in one task; each
-    seed row meets up to ``depth`` postings, so the salt budget per sub-key
-    shrinks by that factor.
+def signature_table(item_sig: DataFrame, idf: DataFrame, depth: int) -> DataFrame:
+    """One stored row per signature: ``sig`` (its lowest item id), ``signature``, ``members`` (its
+    ``depth`` lowest item ids), ``vector`` (its terms, rarest first, with their unit TF-IDF weights) and
+    ``weights`` (the same by term); the last two are null without tokens."""
+    members = (_ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth)
+               .groupBy("signature").agg(F.array_sort(F.collect_list("item_id")).alias("members")))
+    tokens = item_sig.select("signature").distinct().withColumn("tokens", F.filter(F.split("signature", " "), lambda t: t != ""))
+    vectors = (term_weights(tokens, idf, key="signature").join(idf.select("term", "df"), "term").groupBy("signature")
+               .agg(F.sort_array(F.collect_list(F.struct("df", "term", "weight"))).alias("vector")))
+    weights = F.map_from_entries(F.transform("vector", lambda x: F.struct(x.term, x.weight)))
+    return materialize(members.join(vectors, "signature", "left")
+                       .select(F.col("members")[0].alias("sig"), "signature", "members", "vector", weights.alias("weights")))
+
+
+def _dealt_out(seeds: DataFrame) -> DataFrame:
+    """Seeds spread over all cores. A few megabytes of them make millions of pairs, so their size doesn't tell the work."""
+    return seeds.repartition(2 * seeds.sparkSession.sparkContext.defaultParallelism, "sig")
+
+
+def _score() -> Column:
+    """Cosine of the seed's ``vector`` and the target's ``weights``, with terms added up in the seed's order."""
+    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.weight * F.coalesce(F.try_element_at("weights", x.term), F.lit(0.0)))
+
+
+def _heavy_pairs() -> Column:
+    """All pairs of a vector's three heaviest terms; its only term twice if it has one."""
+    heaviest = F.slice(F.sort_array(F.transform("vector", lambda x: F.struct(x.weight, x.term)), asc=False), 1, 3)
+    terms = F.transform(heaviest, lambda x: x.term)
+    pairs = F.flatten(F.transform(terms, lambda a: F.transform(F.filter(terms, lambda b: a < b), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return F.when(F.size("vector") == 1, F.array(F.struct(terms[0].alias("a"), terms[0].alias("b")))).otherwise(pairs)
+
+
+def _nearby(seeds: DataFrame, table: DataFrame, depth: int) -> DataFrame:
+    """First pass: ``sig, target, score`` for each seed and some signatures with two of its heaviest terms, itself included."""
+    places = table.select(F.col("sig").alias("target"), "weights", F.explode(_heavy_pairs()).alias("pair"))
+    order = Window.partitionBy("pair").orderBy(F.xxhash64("target"), "target")
+    few = places.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= PROBES * depth).drop("nth")
+    met = _dealt_out(seeds).select("sig", "vector", F.explode(_heavy_pairs()).alias("pair")).join(few, "pair")
+    return (met.where("sig <> target").select("sig", "target", _score().alias("score")).distinct()
+            .unionByName(seeds.select("sig", F.col("sig").alias("target"), F.lit(1.0).alias("score"))))
+
+
+def _to_beat(near: DataFrame, table: DataFrame, depth: int) -> DataFrame:
+    """``sig, least``: the score that ``depth`` items reach among those a seed has met; 0 if it has met fewer."""
+    best_first = Window.partitionBy("sig").orderBy(F.desc("score"), "target").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = table.select(F.col("sig").alias("target"), F.size("members").alias("items"))
+    return (near.join(sizes, "target").withColumn("so_far", F.sum("items").over(best_first)).groupBy("sig")
+            .agg(F.coalesce(F.max(F.when(F.col("so_far") >= depth, F.col("score"))), F.lit(0.0)).alias("least")))
+
+
+def candidate_scores(seeds: DataFrame, table: DataFrame) -> DataFrame:
+    """Second pass: ``sig, target, score`` for every signature that can score ``least`` or more with a seed.
+
+    ``seeds`` has ``sig, vector, least``. A pair that meets under several terms
+    is kept under the first one only.
     """
-    hits = salted_join(seed_terms.select("seed_sig", "term"), postings, "term",
-                       hot=hot_keys(seed_terms, "term"), rows_per_salt=max(1, ROWS_PER_SALT // depth))
-    pairs = (hits.select("seed_sig", "target_sig")
-             .unionByName(seed_terms.select("seed_sig", F.col("seed_sig").alias("target_sig")))
-             .distinct())
-    targets = weights.select(F.col("signature").alias("target_sig"), "term", F.col("weight").alias("w2"))
-    return (pairs.join(seed_terms, "seed_sig").join(targets, ["target_sig", "term"])
-            .groupBy("seed_sig", "target_sig").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
-
-
-def _candidate_items(scores: DataFrame, members: DataFrame, first_member: DataFrame, depth: int) -> DataFrame:
-    """Best ``depth`` items per seed.  Target signatures are ranked first by score and
-    lowest member id: no signature outside the best ``depth`` can place an item in the top."""
-    best = _ranked(scores.join(first_member, "target_sig"), "seed_sig", "score", "first_id", depth, "t_rank")
-    items = best.join(members, "target_sig").select("seed_sig", "neighbor_id", "score")
-    return _ranked(items, "seed_sig", "score", "neighbor_id", depth, "pos")
-
-
-def _pad(lists: DataFrame, item_sig: DataFrame, depth: int, seed_signatures: DataFrame | None = None) -> DataFrame:
-    """Add the catalog's ``depth`` lowest ids at score 0 to every seed signature's list and re-rank."""
+    start = F.struct(F.lit(1.0).alias("left"), F.array().cast("array<string>").alias("terms"))
+    # a term is read if it and the commoner ones after it make up ``least`` of the vector's length
+    reads = F.aggregate("vector", start, lambda state, x: F.struct(
+        (state.left - x.weight * x.weight).alias("left"),
+        F.when(state.left >= F.col("least") * F.col("least"), F.array_append(state.terms, x.term)).otherwise(state.terms).alias("terms")),
+        lambda state: state.terms)
+    wanted = (_dealt_out(seeds).select("sig", "vector", reads.alias("reads")).select("*", F.posexplode("reads").alias("nth", "term"))
+              .select("sig", "vector", "term", F.slice("reads", F.lit(1), F.col("nth")).alias("earlier")))
+    postings = table.select(F.col("sig").alias("target"), "weights", F.explode(F.map_keys("weights")).alias("term"))
+    met = salted_join(wanted, postings, "term", hot=hot_keys(wanted, "term", PAIRS_PER_SALT), rows_per_salt=PAIRS_PER_SALT, spread_by=["sig"])
+    return met.where(~F.arrays_overlap("earlier", F.map_keys("weights"))).select("sig", "target", _score().alias("score"))
+
+
+def _pad(lists: DataFrame, item_sig: DataFrame, depth: int, seeds: DataFrame | None = None) -> DataFrame:
+    """Add the catalog's ``depth`` lowest ids at score 0 to every signature's list and re-rank."""
     # The catalog's `depth` lowest ids, as one bounded array (a top-k, then a scalar subquery).
     lowest = (item_sig.select("item_id").orderBy("item_id").limit(depth)
               .agg(F.sort_array(F.collect_list("item_id"))).scalar())
-    seeds = (item_sig.select(F.col("signature").alias("seed_sig")).distinct()
-             if seed_signatures is None else seed_signatures)
-    padding = seeds.select("seed_sig", F.explode(lowest).alias("neighbor_id"), F.lit(0.0).alias("score"))
-    merged = (lists.select("seed_sig", "neighbor_id", "score").unionByName(padding)
-              .groupBy("seed_sig", "neighbor_id").agg(F.max("score").alias("score")))
-    return _ranked(merged, "seed_sig", "score", "neighbor_id", depth, "pos")
-
-
-def _best_unread(seed_terms: DataFrame, next_weight: DataFrame) -> DataFrame:
-    """The best score that a signature on no read posting can have: ``seed_sig, bound``.
-
-    Such a signature weighs at most ``next_w`` in each term, and has unit
-    length.  The best one weighs ``min(next_w, c * w1)`` with the factor ``c``
-    that makes its length 1, or ``next_w`` throughout if that is shorter.
-    Terms are capped in the order of ``next_w / w1``, so the first term that
-    isn't capped settles ``c``.
-    """
-    terms = (seed_terms.join(next_weight, "term", "left").withColumn("next_w", F.coalesce("next_w", F.lit(0.0)))
-             .withColumn("ratio", F.col("next_w") / F.col("w1")))
-    order = Window.partitionBy("seed_sig").orderBy("ratio", "term")
-    earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
-    w, cap = F.col("w1"), F.col("next_w")
-    length = F.greatest(1 - F.coalesce(F.sum(cap * cap).over(earlier), F.lit(0.0)), F.lit(0.0))
-    rest = F.sum(w * w).over(later)
-    free = terms.select("seed_sig", (w * cap).alias("capped"), F.when(
-        length <= F.col("ratio") * F.col("ratio") * rest,
-        F.coalesce(F.sum(w * cap).over(earlier), F.lit(0.0)) + F.sqrt(length * rest)).alias("settled"))
-    return free.groupBy("seed_sig").agg(F.coalesce(F.max("settled"), F.sum("capped")).alias("bound"))
-
-
-def search_signatures(item_sig: DataFrame, weights: DataFrame, depth: int, pad: bool = True,
-                      start_depth: int | None = None, secured: float = 1.0,
-                      seed_signatures: DataFrame | None = None) -> DataFrame:
-    """Per seed signature its ``depth`` best items: ``signature, pos, neighbor_id, score``.
-
-    Each round is written to the work folder, so a long search keeps a short
-    lineage.  With ``secured`` below 1 a seed is done once its last item scores
-    at least that share of what any unread signature could, so every score is
-    at least that share of the exact list's at the same place.
-    ``seed_signatures`` (``seed_sig``) limits the search to those seeds.
+    seeds = item_sig.select("signature").distinct() if seeds is None else seeds
+    padding = seeds.select("signature", F.explode(lowest).alias("neighbor_id"), F.lit(0.0).alias("score"))
+    merged = (lists.select("signature", "neighbor_id", "score").unionByName(padding)
+              .groupBy("signature", "neighbor_id").agg(F.max("score").alias("score")))
+    return _ranked(merged, "signature", "score", "neighbor_id", depth, "pos").select("signature", "pos", "neighbor_id", "score")
+
+
+def search_signatures(table: DataFrame, depth: int, secured: float = 1.0, seeds: DataFrame | None = None) -> DataFrame:
+    """The ``depth`` best items of every signature with a vector: ``signature, pos, neighbor_id, score``.
+
+    With ``secured`` below 1 every score is at least that share of the exact
+    list's at the same place. ``seeds`` (``signature``) limits the search.
     """
-    members = _ranked(item_sig.withColumn("zero", F.lit(0.0)), "signature", "zero", "item_id", depth, "m_rank")
-    members = members.select(F.col("signature").alias("target_sig"), F.col("item_id").alias("neighbor_id"), "m_rank")
-    first_member = members.where(F.col("m_rank") == 1).select("target_sig", F.col("neighbor_id").alias("first_id"))
-    members = members.drop("m_rank")
-    weights = materialize(weights)
-    open_seeds = seed_signatures
-    posting_depth = start_depth or max(START_DEPTH, 16 * depth)
-    done = []
-    while True:
-        postings, next_weight = _posting_depth(weights, posting_depth)
-        seed_terms = weights if open_seeds is None else weights.join(
-            open_seeds, weights["signature"] == open_seeds["seed_sig"], "left_semi")
-        seed_terms = seed_terms.select(F.col("signature").alias("seed_sig"), "term", F.col("weight").alias("w1"))
-        items = _candidate_items(candidate_scores(seed_terms, weights, postings, posting_depth), members,
-                                 first_member, depth)
-        bound = _best_unread(seed_terms, next_weight)
-        last = items.where(F.col("pos") == depth).select("seed_sig", F.col("score").alias("last_score"))
-        exhausted = F.coalesce(F.col("bound"), F.lit(0.0)) == 0
-        beaten = F.round(F.col("last_score"), SCORE_DECIMALS) > F.round(F.col("bound") * secured, SCORE_DECIMALS)
-        flagged = materialize(items.join(bound, "seed_sig", "left").join(last, "seed_sig", "left")
-                              .select("seed_sig", "neighbor_id", "score", "pos",
-                                      F.coalesce(exhausted | beaten, F.lit(False)).alias("resolved")))
-        done.append(flagged.where("resolved").drop("resolved"))
-        open_seeds = flagged.where(~F.col("resolved")).select("seed_sig").distinct()
-        if open_seeds.isEmpty():
-            break
-        posting_depth *= 8
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    if pad:
-        result = _pad(result, item_sig, depth, seed_signatures)
-    return result.select(F.col("seed_sig").alias("signature"), "pos", "neighbor_id", "score")
-
-
-def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True,
-                        seeds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(item_signature, lists)`` with exact signature search, for the signatures
-    of ``seeds`` (``item_id``) or of every item."""
-    item_sig, weights = signature_vectors(movies)
-    item_sig = materialize(item_sig)
+    chosen = table if seeds is None else table.join(seeds, "signature", "left_semi")
+    chosen = chosen.where("vector is not null").select("sig", "vector")
+    near = materialize(_nearby(chosen, table, depth))
+    # scores are compared rounded, so those a trifle below the last one are read as well
+    least = F.greatest(F.col("least") / secured - 10.0 ** (1 - SCORE_DECIMALS), F.lit(0.0))
+    scores = candidate_scores(chosen.join(_to_beat(near, table, depth), "sig").withColumn("least", least), table)
+    if secured < 1:
+        scores = scores.unionByName(near).groupBy("sig", "target").agg(F.max("score").alias("score"))
+    # no signature outside the best ``depth`` can place an item among them
+    best = _ranked(scores, "sig", "score", "target", depth)
+    items = best.join(table.select(F.col("sig").alias("target"), "members"), "target").select("sig", "score", F.explode("members").alias("neighbor_id"))
+    return (_ranked(items, "sig", "score", "neighbor_id", depth, "pos").join(table.select("sig", "signature"), "sig")
+            .select("signature", "pos", "neighbor_id", "score"))
+
+
+def signature_neighbors(movies: DataFrame, depth: int, pad: bool = True, seeds: DataFrame | None = None,
+                        secured: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """``(item_signature, lists)``: each item's signature and the best ``depth`` items for those
+    of ``seeds`` (``item_id``) or of every item; the whole catalog defines similarity."""
+    tokens = genre_tokens(movies)
+    item_sig = materialize(_signatures(tokens))
+    table = signature_table(item_sig, genre_idf(tokens), depth)
     seed_sigs = None
     if seeds is not None:
-        seed_sigs = (item_sig.join(seeds.select("item_id"), "item_id", "left_semi")
-                     .select(F.col("signature").alias("seed_sig")).distinct())
-    return item_sig, search_signatures(item_sig, weights, depth, pad, seed_signatures=seed_sigs)
+        seed_sigs = item_sig.join(seeds.select("item_id"), "item_id", "left_semi").select("signature").distinct()
+    lists = search_signatures(table, depth, secured, seed_sigs)
+    return item_sig, _pad(lists, item_sig, depth, seed_sigs) if pad else lists
 
 
 def _per_item(item_sig: DataFrame, lists: DataFrame, k: int, self_match: str) -> DataFrame:
@@ -261,15 +233,12 @@ def similar_to_title(movies: DataFrame, k: int = 10, titles: DataFrame | None =
             .select("query_title", "seed_id", "rank", "item_id", "title", "genres", "score"))
 
 
-def approx_similar_items(movies: DataFrame, k: int = 10, postings: int = 64, secured: float = 0.95) -> DataFrame:
+def approx_similar_items(movies: DataFrame, k: int = 10, secured: float = 0.95) -> DataFrame:
     """Approximate ``k`` nearest items per catalog item, seed excluded, positive scores only.
 
-    The search starts at posting depth ``postings`` and goes deeper only for
-    seeds where an unread item could still score more than a listed one divided
-    by ``secured``.  Returned scores are exact, and each is at least that share
+    Only signatures that could beat the first finds by more than ``secured``
+    allows are read. Returned scores are exact, and each is at least that share
     of the exact list's score at the same rank.
     """
-    item_sig, weights = signature_vectors(movies)
-    item_sig = materialize(item_sig)
-    lists = search_signatures(item_sig, weights, k + 1, pad=False, start_depth=postings, secured=secured)
+    item_sig, lists = signature_neighbors(movies, k + 1, pad=False, secured=secured)
     return _per_item(item_sig, lists, k, "exclude")

@@ -31,13 +31,14 @@ def hot_keys(df: DataFrame, key: str, above: int = ROWS_PER_SALT, count_col: str
 
 def salted_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner",
                 hot: DataFrame | None = None, rows_per_salt: int = ROWS_PER_SALT,
-                salts: int = SALTS) -> DataFrame:
+                salts: int = SALTS, spread_by: list[str] | None = None) -> DataFrame:
     """``fact.join(other, key, how)`` with the hot keys of ``fact`` split into sub-keys.
 
     ``how`` may be inner, left, left_semi or left_anti: every fact row meets
     each matching ``other`` row exactly once.  ``hot`` lists distinct keys to
     split, by default all of ``fact`` with more than ``rows_per_salt`` rows; a key with ``count`` rows gets ``ceil(count / rows_per_salt)``
     sub-keys.  Keys listed without a ``count`` get ``salts`` sub-keys.
+    ``spread_by`` names columns that tell a key's rows apart, by default all.
     """
     if hot is None:
         hot = hot_keys(fact, key, rows_per_salt)
@@ -46,8 +47,8 @@ def salted_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner",
     else:
         per_key = F.lit(salts).cast("long")
     marks = F.broadcast(hot.select(key, per_key.alias(_SALTS)))
-    # A hash of the whole row, not its position: a retried task may see its rows in another order.
-    row_hash = F.xxhash64(*fact.columns)
+    # A hash of the row's values, not its position: a retried task may see its rows in another order.
+    row_hash = F.xxhash64(*(spread_by or fact.columns))
     fact_salted = (fact.join(marks, key, "left")
                    .withColumn(_SALT, F.coalesce(F.pmod(row_hash, F.col(_SALTS)),
                                                  F.lit(0).cast("long")))
