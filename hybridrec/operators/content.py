@@ -66,10 +66,10 @@ def recommend_content(light_ratings: DataFrame, movies: DataFrame, n: int = 5,
     return recommend_for_seeds(seeds, movies, neighbors)
 
 
-def recommend_content_for_light_users(ratings: DataFrame, movies: DataFrame, n: int = 5,
-                                      threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def recommend_content_for_light_users(ratings: DataFrame, movies: DataFrame, n: int = 5, threshold: int = DEFAULT_THRESHOLD,
+                                      neighbors: DataFrame | None = None) -> DataFrame:
     """Content-based lists for every light user in ``ratings``."""
-    return recommend_content(cohort_rows(ratings, "light", threshold), movies, n)
+    return recommend_content(cohort_rows(ratings, "light", threshold), movies, n, neighbors)
 
 
 def user_genre_profile(light_ratings: DataFrame, movies: DataFrame) -> DataFrame:

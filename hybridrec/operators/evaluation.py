@@ -37,7 +37,7 @@ def _is_listed(cutoff: str = "cutoff"):
 
 
 def evaluate_ranking(ratings: DataFrame, movies: DataFrame, model: ServedModel, user_factors: DataFrame,
-                     item_factors: DataFrame, n: int = 10, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                     item_factors: DataFrame, n: int = 10, threshold: int = DEFAULT_THRESHOLD, neighbors: DataFrame | None = None) -> DataFrame:
     """How many held-out items are among the users' ``n`` recommendations, per branch.
 
     Returns ``algo, users, relevant, hits, hit_users, recall``. Heavy users are
@@ -57,7 +57,7 @@ def evaluate_ranking(ratings: DataFrame, movies: DataFrame, model: ServedModel,
                 .select(F.lit("ALS").alias("algo"), "user_id", _is_listed().alias("hit")))
 
     seeds = cohort_seeds(labelled.where(F.col("split") == "train").drop("split"), activity, movies, n)
-    listed = recommend_for_seeds(seeds, movies).select("user_id", "item_id").distinct()
+    listed = recommend_for_seeds(seeds, movies, neighbors).select("user_id", "item_id").distinct()
     by_content = (light.join(listed.select("user_id").distinct(), "user_id", "left_semi")
                   .join(listed.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
                   .select(F.lit("CB").alias("algo"), "user_id", F.coalesce("hit", F.lit(False)).alias("hit")))
@@ -69,7 +69,7 @@ def evaluate_ranking(ratings: DataFrame, movies: DataFrame, model: ServedModel,
 
 
 def recommendation_overlap(ratings: DataFrame, movies: DataFrame, model: ServedModel, user_factors: DataFrame,
-                           item_factors: DataFrame, lengths: tuple[int, ...] = (5, 10)) -> DataFrame:
+                           item_factors: DataFrame, lengths: tuple[int, ...] = (5, 10), neighbors: DataFrame | None = None) -> DataFrame:
     """Share of users whose model list and content list have an item in common: ``n, users, overlapping, share``.
 
     One row per list length. Compared are all users that the model knows and
@@ -82,7 +82,7 @@ def recommendation_overlap(ratings: DataFrame, movies: DataFrame, model: ServedM
     every = F.explode(F.array(*map(F.lit, lengths))).alias("n")
     cutoffs = (recommend_top(model, max(lengths), users).select("user_id", "rank", "score", every).where(F.col("rank") <= F.col("n"))
                .groupBy("user_id", "n").agg(F.min("score").alias("cutoff")))
-    content = with_scores(recommend_for_seeds(seeds, movies).select("user_id", "item_id", "rank"), user_factors, item_factors)
+    content = with_scores(recommend_for_seeds(seeds, movies, neighbors).select("user_id", "item_id", "rank"), user_factors, item_factors)
     shared = (content.join(cutoffs, "user_id").where((F.col("rank") <= F.col("n")) & _is_listed())
               .select("n", "user_id").distinct().groupBy("n").agg(F.count("*").alias("overlapping")))
     return (users.agg(F.count("*").alias("users")).select(every, "users").join(shared, "n", "left").fillna(0, ["overlapping"])

@@ -92,7 +92,7 @@ def answer_requests(resolved: DataFrame, activity: DataFrame, seeds: DataFrame,
 
 
 def recommend_on_request(requests: DataFrame, ratings: DataFrame, movies: DataFrame, model: ALSModel,
-                         n: int = 5, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                         n: int = 5, threshold: int = DEFAULT_THRESHOLD, neighbors: DataFrame | None = None) -> DataFrame:
     """Answer each request: ``request_id, user_id, algo, rank, item_id, rating, title, genres``.
 
     Each request is answered on its own: a user listed in two requests gets
@@ -103,29 +103,32 @@ def recommend_on_request(requests: DataFrame, ratings: DataFrame, movies: DataFr
     activity, seeds = serving_state(rows, movies, n, threshold)
     # A requested id is known when it has ratings rows, i.e. a row in the activity table.
     resolved = parsed.join(activity.select("user_id"), "user_id", "left_semi").select("request_id", "user_id")
-    return answer_requests(resolved, activity, seeds, movies, model, n)
+    return answer_requests(resolved, activity, seeds, movies, model, n, neighbors)
 
 
 def precompute_recommendations(ratings: DataFrame, movies: DataFrame, model: ALSModel, n: int = 10,
-                               threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                               threshold: int = DEFAULT_THRESHOLD, neighbors: DataFrame | None = None) -> DataFrame:
     """Lists of depth ``n`` for every user in ``ratings``, for storage and later lookup."""
-    return recommend_users(ratings, movies, model, n, threshold)
+    return recommend_users(ratings, movies, model, n, threshold, neighbors=neighbors)
 
 
 def lookup_recommendations(stored: DataFrame, requests: DataFrame, n: int = 5) -> DataFrame:
     """Answer requests from stored lists alone: per request, user and algo, the ``n`` lowest ranks.
 
-    ``stored`` is the stored-lists table (with ``user_bucket``).  The
-    requested users' bucket numbers (at most one per storage bucket, so a
-    bounded set) become a partition filter: folders holding no requested
-    user are never listed or read.
+    ``stored`` is the stored-lists table (with ``user_bucket``).  The lowest and
+    highest requested id of each storage bucket, a bounded set, become filters:
+    folders holding no requested user are never read, nor are row groups
+    without an id in these ranges.
     """
     wanted = (parse_requests(requests).where(F.col("user_id").isNotNull())
               .select("request_id", "user_id").distinct()
               .withColumn("user_bucket", user_bucket(F.col("user_id"))))
-    buckets = [r.user_bucket for r in wanted.select("user_bucket").distinct().collect()]
+    ranges = wanted.groupBy("user_bucket").agg(F.min("user_id").alias("low"), F.max("user_id").alias("high")).collect()
+    near = F.lit(False)
+    for r in ranges:
+        near = near | ((F.col("user_bucket") == r.user_bucket) & F.col("user_id").between(r.low, r.high))
     order = Window.partitionBy("request_id", "user_id", "algo").orderBy("rank")
-    hits = stored.where(F.col("user_bucket").isin(buckets)).join(wanted, ["user_bucket", "user_id"])
+    hits = stored.where(F.col("user_bucket").isin([r.user_bucket for r in ranges]) & near).join(wanted, ["user_bucket", "user_id"])
     return (hits.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= n)
             .select("request_id", *REC_COLUMNS))
 
@@ -144,9 +147,9 @@ def changed_users(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def refresh_recommendations(merged: DataFrame, changed: DataFrame, movies: DataFrame, model: ALSModel,
-                            n: int = 10, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                            n: int = 10, threshold: int = DEFAULT_THRESHOLD, neighbors: DataFrame | None = None) -> DataFrame:
     """New stored rows for the changed users, as a full recompute on ``merged`` would give them."""
-    return recommend_users(merged, movies, model, n, threshold, users=changed)
+    return recommend_users(merged, movies, model, n, threshold, changed, neighbors)
 
 
 def replace_user_lists(stored: DataFrame, fresh: DataFrame, changed: DataFrame) -> DataFrame:

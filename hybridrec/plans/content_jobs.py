@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hybridrec.operators import activity, content, similarity, tfidf
-from hybridrec.sources.tables import read_table
+from hybridrec.session import work_scope
+from hybridrec.sources.kept import keep, stamp
+from hybridrec.sources.tables import read_table, write_table
+
+
+def nearest_items(spark: SparkSession, movies: DataFrame) -> DataFrame:
+    """The nearest other item of every catalog item: ``item_id, rank, neighbor_id, score``.
+
+    The search runs once for each state of the catalog's genres; later jobs read what it found.
+    """
+    def search(path: str) -> None:
+        with work_scope(spark):
+            write_table(similarity.similar_items(movies, k=1), path)
+
+    return spark.read.parquet(keep(spark, "nearest-items", stamp(movies.select("item_id", "genres")), search))
 
 
 def genre_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +55,9 @@ def similar_to_title(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 def recommend_content(spark: SparkSession, tables_dir: str, n: int = 5,
                       threshold: int = activity.DEFAULT_THRESHOLD) -> DataFrame:
     """Content-based lists for every light user."""
-    return content.recommend_content_for_light_users(read_table(spark, tables_dir, "ratings"),
-                                                     read_table(spark, tables_dir, "movies"), n, threshold)
+    movies = read_table(spark, tables_dir, "movies")
+    return content.recommend_content_for_light_users(read_table(spark, tables_dir, "ratings"), movies, n, threshold,
+                                                     nearest_items(spark, movies))
 
 
 # Expected results as DuckDB SQL, for the tests.  Among the tokens genre labels can produce, 'no' is

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators import activity, collaborative, splits, tuning
 from hybridrec.plans.ratings_jobs import heavy_training_rows
-from hybridrec.session import materialize, new_work_dir
+from hybridrec.session import materialize, new_work_dir, work_scope
 from hybridrec.sources import model_store
-from hybridrec.sources.tables import read_table, table_path, write_table
+from hybridrec.sources.kept import keep, stamp
+from hybridrec.sources.tables import announce_version, new_version, read_table, table_path, write_table
 
 
 def save_for_serving(spark: SparkSession, model_dir: str, path: str) -> None:
@@ -35,10 +36,9 @@ def open_served(spark: SparkSession, path: str) -> collaborative.ServedModel:
 
 
 def stored_model(spark: SparkSession, model_dir: str) -> collaborative.ServedModel:
-    """The factor tables in ``model_dir``, ready for scoring."""
-    path = new_work_dir(spark, "model")
-    save_for_serving(spark, model_dir, path)
-    return open_served(spark, path)
+    """The factor tables in ``model_dir``, ready for scoring. They are published once, however many jobs ask."""
+    state = stamp(*(read_table(spark, model_dir, f"{kind}_factors") for kind in ("user", "item")))
+    return open_served(spark, keep(spark, "model", state, lambda path: save_for_serving(spark, model_dir, path)))
 
 
 def publish_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -145,15 +145,26 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
     """Train on heavy users: hold out 20%, cross-validate the grid, score the best point on the
     held-out rows, fit the final model on the whole cohort and save it.
 
-    Writes to a new folder ``output``: ``tuning_report``, ``holdout_metrics``
-    (``scored, rmse`` of the best grid point) and the final model as
+    Each run writes a new version into ``output``, which replaces older ones for
+    readers (``sources.tables.current_version``) once it is complete: ``tuning_report``,
+    ``holdout_metrics`` (``scored, rmse`` of the best grid point) and the final model as
     ``user_factors.parquet`` / ``item_factors.parquet``.  The final model uses
     the fixed parameters (rank 10, 20 iterations, reg_param 0.1, unconstrained)
     unless ``final_params='best'``, which refits the winning grid point.
     Returns the report.
     """
+    if final_params not in (None, "best"):
+        raise ValueError(f"final_params must be None or 'best', not {final_params!r}")
     output = output or new_work_dir(spark, "trained-model")
-    ratings = read_table(spark, tables_dir, "ratings")
+    version, path = new_version(output)
+    with work_scope(spark):
+        _train_heavy_model(read_table(spark, tables_dir, "ratings"), path, grid, folds, threshold, parallelism, blocks, final_params)
+    announce_version(spark, output, version)
+    return spark.read.parquet(f"{path}/tuning_report")
+
+
+def _train_heavy_model(ratings: DataFrame, output: str, grid: dict | None, folds: int, threshold: int, parallelism: int,
+                       blocks: int | None, final_params: str | None) -> None:
     cohort = materialize(heavy_rows(ratings, threshold).select("user_id", "item_id", "rating", "ts"))
     labelled = splits.holdout_split(cohort)
     train = labelled.where(F.col("split") == "train").drop("split")
@@ -171,12 +182,9 @@ def train_heavy_model(spark: SparkSession, tables_dir: str, output: str | None =
         best_row = next(r for r in result.report.collect() if r.is_best)
         p = {"rank": best_row.rank, "max_iter": best_row.max_iter, "reg_param": best_row.reg_param,
              "nonnegative": {**tuning.DEFAULT_GRID, **(grid or {})}["nonnegative"]}
-    elif final_params is not None:
-        raise ValueError(f"final_params must be None or 'best', not {final_params!r}")
     fitted = collaborative.fit_als(cohort, p["rank"], p["max_iter"], p["reg_param"], p["nonnegative"],
                                    blocks=blocks)
     save_factor_tables(fitted, output)
-    return spark.read.parquet(f"{output}/tuning_report")
 
 
 # Expected results as DuckDB SQL, for the tests.  Scores are exact: factors are multiples of 1/64.

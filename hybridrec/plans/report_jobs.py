@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hybridrec.operators import evaluation, feed
-from hybridrec.plans.content_jobs import ALL_PAIR_SCORES_SQL
+from hybridrec.plans.content_jobs import ALL_PAIR_SCORES_SQL, nearest_items
 from hybridrec.plans.model_jobs import stored_model
 from hybridrec.plans.ratings_jobs import HOLDOUT_SPLIT_SQL
 from hybridrec.sources.tables import read_table
@@ -13,16 +13,16 @@ from hybridrec.sources.tables import read_table
 
 def evaluate_ranking(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Held-out items found among the users' recommendations, per branch."""
-    tables = (read_table(spark, tables_dir, name) for name in ("ratings", "movies"))
+    tables = [read_table(spark, tables_dir, name) for name in ("ratings", "movies")]
     factors = (read_table(spark, tables_dir, name) for name in ("user_factors", "item_factors"))
-    return evaluation.evaluate_ranking(*tables, stored_model(spark, tables_dir), *factors, n)
+    return evaluation.evaluate_ranking(*tables, stored_model(spark, tables_dir), *factors, n, neighbors=nearest_items(spark, tables[1]))
 
 
 def recommendation_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of users whose two lists have an item in common, for lists as served and as stored."""
-    tables = (read_table(spark, tables_dir, name) for name in ("ratings", "movies"))
+    tables = [read_table(spark, tables_dir, name) for name in ("ratings", "movies")]
     factors = (read_table(spark, tables_dir, name) for name in ("user_factors", "item_factors"))
-    return evaluation.recommendation_overlap(*tables, stored_model(spark, tables_dir), *factors)
+    return evaluation.recommendation_overlap(*tables, stored_model(spark, tables_dir), *factors, neighbors=nearest_items(spark, tables[1]))
 
 
 def compare_neighbour_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

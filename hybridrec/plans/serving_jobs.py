@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators import activity, hybrid, popularity, requests
 from hybridrec.operators.collaborative import ServedModel
-from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL
+from hybridrec.plans.content_jobs import ITEM_GENRE_TFIDF_SQL, nearest_items
 from hybridrec.plans.model_jobs import open_served, stored_model
-from hybridrec.session import new_work_dir
+from hybridrec.session import new_work_dir, work_scope
 from hybridrec.sources import csv_files, stored_lists
 from hybridrec.sources.tables import read_table, write_table
 
@@ -17,7 +17,7 @@ ANSWER_COLUMNS = ["request_id"] + hybrid.REC_COLUMNS
 
 
 def _model(spark: SparkSession, tables_dir: str, model_path: str | None) -> ServedModel:
-    """The model saved for serving at ``model_path``, or else the tables' own factors."""
+    """The model saved for serving at ``model_path``, or else the tables' own factors, published once."""
     return open_served(spark, model_path) if model_path else stored_model(spark, tables_dir)
 
 
@@ -35,16 +35,20 @@ def recommend_on_request(spark: SparkSession, tables_dir: str, output: str | Non
     The answers are stored as a table and exported as CSV (``<output>/csv``:
     one header row, collaborative rows before content rows, an empty field
     for a null score).  Returns the stored answers.
-    ``model_path`` names a model that ``save_for_serving`` stored; without it the tables' own
-    factors are published first, which takes longer the more users they have.
+    ``model_path`` names a model that ``save_for_serving`` stored, in place of the tables' own factors.
     """
     output = output or new_work_dir(spark, "request-answers")
-    answers = hybrid.recommend_on_request(read_table(spark, tables_dir, "rec_requests"),
-                                          read_table(spark, tables_dir, "ratings"),
-                                          read_table(spark, tables_dir, "movies"),
-                                          _model(spark, tables_dir, model_path), n, threshold)
+    movies = read_table(spark, tables_dir, "movies")
+    with work_scope(spark):
+        return store_answers(hybrid.recommend_on_request(
+            read_table(spark, tables_dir, "rec_requests"), read_table(spark, tables_dir, "ratings"), movies,
+            _model(spark, tables_dir, model_path), n, threshold, nearest_items(spark, movies)), output)
+
+
+def store_answers(answers: DataFrame, output: str) -> DataFrame:
+    """Store request answers as a table and export them as CSV; returns the stored ones."""
     write_table(answers, f"{output}/table")
-    stored = spark.read.parquet(f"{output}/table").select(*ANSWER_COLUMNS)
+    stored = answers.sparkSession.read.parquet(f"{output}/table").select(*ANSWER_COLUMNS)
     csv_files.write_recommendations_csv(stored, f"{output}/csv", extra_keys=["request_id"])
     return stored
 
@@ -54,14 +58,14 @@ def precompute_recommendations(spark: SparkSession, tables_dir: str, output: str
                                model_path: str | None = None) -> DataFrame:
     """Store ``n`` recommendations for every user in ratings, partitioned by algorithm, as the
     newest lists at ``output``.  Returns the stored lists.
-    ``model_path`` names a model that ``save_for_serving`` stored; without it the tables' own
-    factors are published first, which takes longer the more users they have.
+    ``model_path`` names a model that ``save_for_serving`` stored, in place of the tables' own factors.
     """
     output = output or new_work_dir(spark, "stored-lists")
-    lists = hybrid.precompute_recommendations(read_table(spark, tables_dir, "ratings"),
-                                              read_table(spark, tables_dir, "movies"),
-                                              _model(spark, tables_dir, model_path), n, threshold)
-    stored_lists.write_stored_lists(lists, output)
+    movies = read_table(spark, tables_dir, "movies")
+    with work_scope(spark):
+        lists = hybrid.precompute_recommendations(read_table(spark, tables_dir, "ratings"), movies, _model(spark, tables_dir, model_path),
+                                                  n, threshold, nearest_items(spark, movies))
+        stored_lists.write_stored_lists(lists, output)
     return stored_lists.read_stored_lists(spark, output).select(*hybrid.REC_COLUMNS)
 
 
@@ -78,10 +82,7 @@ def lookup_recommendations(spark: SparkSession, tables_dir: str, stored_path: st
     output = output or new_work_dir(spark, "lookup-answers")
     answers = hybrid.lookup_recommendations(stored_lists.read_stored_lists(spark, stored_path),
                                             read_table(spark, tables_dir, "rec_requests"), n)
-    write_table(answers, f"{output}/table")
-    stored = spark.read.parquet(f"{output}/table").select(*ANSWER_COLUMNS)
-    csv_files.write_recommendations_csv(stored, f"{output}/csv", extra_keys=["request_id"])
-    return stored
+    return store_answers(answers, output)
 
 
 def unanswered_request_users(spark: SparkSession, tables_dir: str, n: int = 5,
@@ -91,7 +92,7 @@ def unanswered_request_users(spark: SparkSession, tables_dir: str, n: int = 5,
     reqs = read_table(spark, tables_dir, "rec_requests")
     ratings = read_table(spark, tables_dir, "ratings")
     movies = read_table(spark, tables_dir, "movies")
-    answers = hybrid.recommend_on_request(reqs, ratings, movies, stored_model(spark, tables_dir), n, threshold)
+    answers = hybrid.recommend_on_request(reqs, ratings, movies, stored_model(spark, tables_dir), n, threshold, nearest_items(spark, movies))
     answered = answers.select("request_id", "user_id").distinct()
 
     entries = requests.parse_requests(reqs)

@@ -12,8 +12,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hybridrec.operators import activity, feed, hybrid
+from hybridrec.plans.content_jobs import nearest_items
 from hybridrec.plans.model_jobs import open_served, save_final_model, save_for_serving, stored_model
 from hybridrec.session import materialize, new_work_dir
 from hybridrec.sources import stored_lists
@@ -71,8 +73,9 @@ def refresh_changed_recommendations(spark: SparkSession, tables_dir: str, stored
     """After merging the feed, recompute stored lists only for users whose ratings changed.
 
     Returns the changed users' new rows.  When ``stored_path`` names stored
-    lists, a new version of them with those users' rows replaced (and users
-    left without ratings removed) is written, to ``output`` if given.
+    lists, those users' rows are replaced there (and users left without
+    ratings removed); only the buckets that hold such users are written. With
+    ``output`` given, all lists are written there instead.
     """
     ratings = read_table(spark, tables_dir, "ratings")
     movies = read_table(spark, tables_dir, "movies")
@@ -80,16 +83,31 @@ def refresh_changed_recommendations(spark: SparkSession, tables_dir: str, stored
     write_table(feed.merge_feed(ratings, read_table(spark, tables_dir, "rating_feed")), merged_dir)
     merged = spark.read.parquet(merged_dir)
     changed = materialize(hybrid.changed_users(ratings, merged), "changed-users")
-    fresh = hybrid.refresh_recommendations(merged, changed, movies, stored_model(spark, tables_dir), n, threshold)
+    fresh = hybrid.refresh_recommendations(merged, changed, movies, stored_model(spark, tables_dir), n, threshold, nearest_items(spark, movies))
     fresh_dir = new_work_dir(spark, "refreshed-lists")
     write_table(fresh, fresh_dir)
     fresh = spark.read.parquet(fresh_dir)
     if stored_path is not None:
-        updated = hybrid.replace_user_lists(stored_lists.read_stored_lists(spark, stored_path), fresh, changed)
-        stored_lists.write_stored_lists(updated, output or stored_path)
+        replace_stored_lists(spark, stored_path, fresh, changed, output)
     return fresh
 
 
+def replace_stored_lists(spark: SparkSession, stored_path: str, fresh: DataFrame, changed: DataFrame, output: str | None = None) -> None:
+    """Put the ``changed`` users' ``fresh`` lists in place of their stored ones.
+
+    Only buckets with a changed user are read and written, at most as many as
+    there are buckets. With ``output`` given, all lists are written there.
+    """
+    stored, buckets = stored_lists.read_stored_lists(spark, stored_path), None
+    if output is None:
+        bucket = stored_lists.user_bucket(F.col("user_id")).alias("bucket")
+        buckets = [row.bucket for row in changed.select(bucket).distinct().collect()]
+        if not buckets:
+            return
+        stored = stored.where(F.col("user_bucket").isin(buckets))
+    stored_lists.write_stored_lists(hybrid.replace_user_lists(stored, fresh, changed), output or stored_path, buckets)
+
+
 def rebuild_recommendations(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 10,
                             threshold: int = activity.DEFAULT_THRESHOLD) -> DataFrame:
     """Bring ratings, model and stored lists up to date with the live feed.
@@ -105,8 +123,8 @@ def rebuild_recommendations(spark: SparkSession, tables_dir: str, output: str |
     merged = merge_rating_feed(spark, tables_dir, f"{run}/feed")
     save_final_model(merged, f"{run}/factors", threshold)
     save_for_serving(spark, f"{run}/factors", f"{run}/model")
-    lists = hybrid.precompute_recommendations(merged, read_table(spark, tables_dir, "movies"),
-                                              open_served(spark, f"{run}/model"), n, threshold)
+    movies = read_table(spark, tables_dir, "movies")
+    lists = hybrid.precompute_recommendations(merged, movies, open_served(spark, f"{run}/model"), n, threshold, nearest_items(spark, movies))
     stored_lists.write_stored_lists(lists, f"{output}/lists")
     return stored_lists.read_stored_lists(spark, f"{output}/lists").select(*hybrid.REC_COLUMNS)
 
@@ -138,9 +156,10 @@ def stream_request_answers(spark: SparkSession, tables_dir: str, output: str | N
                            threshold: int = activity.DEFAULT_THRESHOLD) -> DataFrame:
     """Answer requests as they arrive; returns every answer written."""
     output, checkpoint = _folders(spark, "request-stream", output, checkpoint)
+    movies = read_table(spark, tables_dir, "movies")
     query = request_answers.start_request_answers(
-        stream_table(spark, tables_dir, "rec_requests"), read_table(spark, tables_dir, "ratings"),
-        read_table(spark, tables_dir, "movies"), stored_model(spark, tables_dir), output, checkpoint, n, threshold)
+        stream_table(spark, tables_dir, "rec_requests"), read_table(spark, tables_dir, "ratings"), movies,
+        stored_model(spark, tables_dir), output, checkpoint, n, threshold, neighbors=nearest_items(spark, movies))
     run_until_idle(query)
     return request_answers.answers(spark, output)
 

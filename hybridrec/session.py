@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +30,8 @@ RECOMMENDED_CONF = {
 }
 
 _local_work_roots: dict[str, str] = {}
-_created_work_dirs: list[str] = []
+# Work folders made since the innermost scope began, or since the process did.
+_created_work_dirs: ContextVar[list[str]] = ContextVar("created_work_dirs", default=[])
 
 
 def build_session(app_name: str = "hybridrec", master: str | None = None,
@@ -72,29 +76,48 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     once the results that read from it are no longer needed.
     """
     path = f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    _created_work_dirs.append(path)
+    _created_work_dirs.get().append(path)
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def release_work_dirs(spark: SparkSession) -> int:
-    """Delete the work folders this process created; returns how many were removed.
+    """Delete the work folders made in the current scope; returns how many were removed.
 
     Only folders handed out by :func:`new_work_dir` in this process are
     touched, never a path that came from an argument or a setting.  Call it
     when the DataFrames returned by the jobs have been consumed: they may
     still read from these folders.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    while _created_work_dirs:
-        path = jvm.org.apache.hadoop.fs.Path(_created_work_dirs.pop())
-        fs = path.getFileSystem(conf)
+    removed, created = 0, _created_work_dirs.get()
+    while created:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(created.pop())
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(path) and fs.delete(path, True):
             removed += 1
     return removed
 
 
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that a step made once the step is over.
+
+    The step has to store its result before the block ends, in a folder from
+    outside of it. Scopes can be nested.
+    """
+    token = _created_work_dirs.set([])
+    try:
+        yield
+    finally:
+        release_work_dirs(spark)
+        _created_work_dirs.reset(token)
+
+
 def materialize(df, purpose: str = "stage"):
     """Write ``df`` as a Parquet table under the shared work folder and read it back.
 

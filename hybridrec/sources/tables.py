@@ -39,6 +39,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
 
 
+def new_version(folder: str) -> tuple[int, str]:
+    """Stamp and path of a version yet to be written into ``folder``."""
+    stamp = time.time_ns()
+    return stamp, f"{folder.rstrip('/')}/version-{stamp}"
+
+
+def announce_version(spark: SparkSession, folder: str, stamp: int) -> None:
+    """Let readers have a version that is complete (:func:`current_version`)."""
+    spark.createDataFrame([(stamp,)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/versions")
+
+
 def write_version(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the newest version of the table kept in ``folder``; returns the version's path.
 
@@ -46,15 +57,13 @@ def write_version(df: DataFrame, folder: str, partition_by: list[str] | None = N
     once it is complete. Older versions stay until their owner removes them, so
     a job that is reading one can finish.
     """
-    stamp = time.time_ns()
-    path = f"{folder.rstrip('/')}/version-{stamp}"
+    stamp, path = new_version(folder)
     write_table(df, path, partition_by)
-    (df.sparkSession.createDataFrame([(stamp,)], _VERSIONS).coalesce(1)
-     .write.mode("append").parquet(f"{folder.rstrip('/')}/versions"))
+    announce_version(df.sparkSession, folder, stamp)
     return path
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
-    """Path of the newest complete version of the table kept in ``folder``."""
+    """Path of the newest complete version of what is kept in ``folder``."""
     stamp = spark.read.schema(_VERSIONS).parquet(f"{folder.rstrip('/')}/versions").agg({"stamp": "max"}).first()[0]
     return f"{folder.rstrip('/')}/version-{stamp}"

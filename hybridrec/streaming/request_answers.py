@@ -23,29 +23,30 @@ from hybridrec.operators import hybrid
 from hybridrec.operators.activity import DEFAULT_THRESHOLD
 from hybridrec.operators.requests import parse_requests
 from hybridrec.operators.similarity import similar_items
+from hybridrec.session import materialize
 from hybridrec.sources.stored_lists import user_bucket
 from hybridrec.sources.tables import write_table
 from hybridrec.streaming.runner import start, write_batch
 
 
 def build_state(ratings: DataFrame, movies: DataFrame, state_dir: str, n: int, threshold: int) -> None:
-    """Write the serving state (user cohorts, light users' seeds, nearest neighbours) under ``state_dir``."""
+    """Write the serving state (user cohorts and light users' seeds) under ``state_dir``."""
     activity, seeds = hybrid.serving_state(ratings, movies, n, threshold)
     for name, df in (("activity", activity), ("seeds", seeds)):
         dealt = df.withColumn("user_bucket", user_bucket(F.col("user_id"))).hint("rebalance", "user_bucket")
         write_table(dealt, f"{state_dir}/{name}", partition_by=["user_bucket"])
-    write_table(similar_items(movies, k=1), f"{state_dir}/neighbors")
 
 
 def start_request_answers(request_stream: DataFrame, ratings: DataFrame, movies: DataFrame, model: ALSModel,
                           output: str, checkpoint: str, n: int = 5, threshold: int = DEFAULT_THRESHOLD,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, neighbors: DataFrame | None = None) -> StreamingQuery:
     spark = request_stream.sparkSession
+    if neighbors is None:
+        neighbors = materialize(similar_items(movies, k=1), "neighbors")
     state_dir = f"{output}/state/{uuid.uuid4().hex}"
     build_state(ratings, movies, state_dir, n, threshold)
     activity = spark.read.parquet(f"{state_dir}/activity")
     seeds = spark.read.parquet(f"{state_dir}/seeds")
-    neighbors = spark.read.parquet(f"{state_dir}/neighbors")
 
     pairs = (parse_requests(request_stream).where(F.col("user_id").isNotNull())
              .select("request_id", "user_id").dropDuplicates(["request_id", "user_id"]))

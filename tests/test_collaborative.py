@@ -143,6 +143,7 @@ def test_training_job_can_refit_the_winning_grid_point(spark):
     import os
 
     from hybridrec.plans.model_jobs import train_heavy_model
+    from hybridrec.sources.tables import current_version
     src = tempfile.mkdtemp(prefix="tables-")
     # Made-up planted ratings; the threshold is lowered so that every user counts as heavy.
     _planted(spark, users=40, items=30).write.parquet(os.path.join(src, "ratings.parquet"))
@@ -150,9 +151,14 @@ def test_training_job_can_refit_the_winning_grid_point(spark):
     grid = {"rank": [2], "reg_param": [0.05, 0.5], "max_iter": [3], "nonnegative": True}
     report = train_heavy_model(spark, src, out, grid=grid, folds=2, threshold=5, final_params="best")
     assert report.where("is_best").count() == 1
-    factors = spark.read.parquet(os.path.join(out, "user_factors.parquet"))
+    first = current_version(spark, out)
+    factors = spark.read.parquet(os.path.join(first, "user_factors.parquet"))
     assert factors.where("size(features) != 2").count() == 0 and factors.count() > 0
-    assert spark.read.parquet(os.path.join(out, "holdout_metrics")).first().scored > 0
+    assert spark.read.parquet(os.path.join(first, "holdout_metrics")).first().scored > 0
+    # a second run replaces the first one's report for readers
+    train_heavy_model(spark, src, out, grid=grid | {"reg_param": [0.1]}, folds=2, threshold=5)
+    second = current_version(spark, out)
+    assert second != first and spark.read.parquet(f"{second}/tuning_report").count() == 1
 
 
 def test_trained_model_serves_ids_beyond_32_bits_at_any_rank(spark):
