@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins from
 # runtime sizes (broadcasting small sides, splitting skewed partitions) and
@@ -118,6 +118,14 @@ def work_scope(spark: SparkSession) -> Iterator[None]:
         _created_work_dirs.reset(token)
 
 
+def store_result(spark: SparkSession, purpose: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a step returns as a new table, and remove the work folders that the step made."""
+    path = new_work_dir(spark, purpose)
+    with work_scope(spark):
+        step().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def materialize(df, purpose: str = "stage"):
     """Write ``df`` as a Parquet table under the shared work folder and read it back.
 
