@@ -7,11 +7,13 @@ repeat are cut, and what is left is packed into sequences.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hybridrec.llm import line_quality, near_copies, packing, repeats, toxicity
-from hybridrec.session import materialize
+from hybridrec.session import materialize, store_result
 from hybridrec.sources.tables import table_path
 
 
@@ -34,15 +36,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, that with the least id, of every group of near copies, and all rows without words.
 
-    Rows are told apart by a key of their own, as ids may be missing, repeated or shared by different texts.
+    ``docs`` is a stored table. Rows are told apart by their places in its files, as ids may be missing, repeated or shared by
+    different texts.
     """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("document")), "keyed-rows")
-    groups = materialize(near_copies.group_near_copies(rows.select(F.col("row").alias("doc_id"), "document.text"))
-                         .select(F.col("doc_id").alias("row"), "n_shingles", "component_id"), "row-groups")
-    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    groups = store_result(spark, "row-groups", lambda: near_copies.group_near_copies(docs.select(row.alias("doc_id"), "text"))
+                          .select(F.col("doc_id").alias("row"), "n_shingles", "component_id"))
+    ids = docs.select(row.alias("row"), "doc_id")
     first = (groups.where("n_shingles > 0").join(ids, "row").groupBy("component_id")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
     kept = groups.where("n_shingles = 0").select("row").union(first)
+    rows = docs.select(row.alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("document"))
     return rows.join(kept, "row", "left_semi").select("document.*")
 
 
@@ -53,7 +57,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where every document lies in the training sequences."""
-    return packing.pack_documents(packing.measure(docs))
+    return packing.pack_documents(materialize(packing.measure(docs), "measured-documents"))
 
 
 STAGES = [
@@ -66,8 +70,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is stored, so that a lost executor doesn't undo earlier stages."""
+    """Apply all stages to ``documents``.
+
+    Each result is stored, so that a lost executor doesn't undo earlier stages, and a stage's own tables go with it.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), "corpus")
+        docs = store_result(spark, "corpus", partial(stage, spark, docs, sf_dir))
     return docs
