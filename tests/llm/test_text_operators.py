@@ -1,6 +1,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -198,12 +199,17 @@ def test_near_copies_never_share_a_sequence(spark):
     assert len(placed) == len({p.sequence for p in placed}) == 20
 
 
-def test_one_row_of_each_group_of_near_copies_stays(spark):
+def _stored(spark, folder, rows):
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+    return spark.read.parquet(str(folder / "documents.parquet"))
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark, tmp_path):
     # made-up texts: rows delivered twice, without an id, and different texts under one id
     text = lambda name: " ".join(f"{name}{k}" for k in range(60))
     texts = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (5, text("c")), (6, text("c")), (6, text("d")), (7, ""), (7, "")]
     rows = [(i, t, "en", "s", 0, "", 0) for i, t in texts]
-    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, documents(spark, rows), "").collect()]
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, _stored(spark, tmp_path, rows), "").collect()]
     assert Counter(got) == Counter([texts[0], texts[2], texts[4], texts[6], texts[7], texts[8]])
 
 
@@ -227,3 +233,25 @@ def test_digests_are_of_the_kept_text(spark):
     text = " ".join(f"k{i}" for i in range(25))
     out = repeats.remove_repeats(documents(spark, [(1, text, "", "", 0, "", 0), (2, "new " + text, "", "", 0, "", 0)]), counters=64)
     assert _by_id(out.select("doc_id", F.sha2("text", 256).alias("h")), "h")[2] == (hashlib.sha256(b"new").hexdigest(),)
+
+
+def test_the_whole_pipeline_on_odd_rows(spark, tmp_path):
+    # made-up words and labels
+    rng = random.Random(8)
+    draw = lambda n: [f"word{rng.randrange(4000)}" for _ in range(n)]
+    texts = {i: " ".join(draw(120)) + f"\n{' '.join(draw(60))}" for i in range(120)}
+    passage = " ".join(draw(40))
+    for i in range(0, 120, 4):  # a quarter is abusive
+        texts[i] += " " + " ".join(rng.choice(["vile", "nasty"]) for _ in range(12))
+    texts[1] += " " + passage
+    texts[2] += " " + passage
+    texts[200] = texts[3].replace(texts[3].split()[50], "changed", 1)
+    rows = [(i, text, "en", f"s{i % 3}", len(text), "clash", i) for i, text in texts.items()]
+    rows += [rows[5], (300, None, None, None, None, None, None), (301, "", "en", "s0", 0, "", 0), (None, " ".join(draw(200)), "en", "s0", 0, "", 0)]
+    _stored(spark, tmp_path, rows)
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(120)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    placed = Counter(row["doc_id"] for row in packed if row["piece"] == 0)
+    assert placed == Counter([None, *(i for i in range(120) if i % 4)])
+    length = {row["doc_id"]: row["length"] for row in packed}
+    assert length[1] == 220 and length[2] == 180
