@@ -2,11 +2,12 @@
 
 Every word belongs to a class, and a text's probability is that of its classes,
 each given the one before, times that of each word within its class. The
-exchange algorithm finds the classes of frequent words: a word moves to the
-class that makes the training text likeliest. Spark counts in which classes'
-company each word stands, and between these counts the words are moved; that
-step only sees tables whose size the parameters fix. Rarer words have a class
-by their ending.
+exchange algorithm finds the classes: a word moves to the class that makes the
+training text likeliest. The most frequent words are moved in turn, each seeing
+the moves before it, between counts by Spark of the company they keep. They
+make the classes what they are. All others change the counts between classes too
+little to need turns: Spark tasks move each by its own company alone. Words that
+hardly occur have a class by their ending.
 
 Counts of all words are exact. The most frequent ones are broadcast, up to a
 fixed number, and the other words of each text are looked up by a join.
@@ -26,9 +27,11 @@ from hybridrec.llm.words import fold, mix, row_slices, split_words
 from hybridrec.session import materialize
 from hybridrec.sources.tables import table_path
 
-#: Words that the exchange algorithm sorts into classes, at most, and those classes.
+#: Words that are moved in turn, at most, and the classes that words are sorted into.
 FREQUENT_WORDS, LEARNED_CLASSES = 4096, 64
-#: Classes of all other words, by their last two bytes (a power of two).
+#: Rarer words aren't moved: their company says too little.
+MIN_COUNT = 5
+#: Classes of such words, by their last two bytes (a power of two).
 ENDINGS = 32
 ROUNDS = 3
 #: Words whose counts are broadcast, at most.
@@ -82,20 +85,20 @@ def _most_frequent(histogram: list, most: int) -> int:
     return 1
 
 
-def _company(texts: DataFrame, frequent: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _company(texts: DataFrame, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """How often each symbol stands before and after each class: an array (2, symbols, classes).
 
-    ``texts`` has symbol sequences; symbols are the frequent words, then the endings.
+    ``texts`` has the places of tokens in ``symbols``, which says what stands there.
     """
     size, parts = 2 * len(classes) * CLASSES, 16
-    shared = texts.sparkSession.sparkContext.broadcast(classes)
+    shared = texts.sparkSession.sparkContext.broadcast((symbols, classes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, total = shared.value, np.zeros(size, np.int64)
+        (symbols, classes), total = shared.value, np.zeros(size, np.int64)
         for batch in batches:
-            for symbols in batch["symbols"]:
-                symbols = np.frombuffer(symbols.as_buffer(), np.uint16).astype(np.int64)
-                before, after = symbols[:-1], symbols[1:]
+            for places in batch["places"]:
+                found = symbols[np.frombuffer(places.as_buffer(), np.int32)]
+                before, after = found[:-1], found[1:]
                 total[: size // 2] += np.bincount(before * CLASSES + classes[after], minlength=size // 2)
                 total[size // 2 :] += np.bincount(after * CLASSES + classes[before], minlength=size // 2)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), pa.array([x.tobytes() for x in np.array_split(total, parts)], pa.binary())], ["part", "counts"])
@@ -142,6 +145,66 @@ def exchange(company: np.ndarray, classes: np.ndarray, movable: np.ndarray) -> n
     return classes
 
 
+def likeliest_classes(company: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The learned class in whose place each word's company is likeliest.
+
+    ``company`` has a row per word: how often it stands before each class, then
+    after each. ``pairs`` (2, classes, classes) has the same for whole classes.
+    """
+    share = (pairs.sum(axis=1) + 1) / (pairs.sum(axis=(1, 2))[:, None] + CLASSES)
+    chance = np.log((pairs + SMOOTHING * share[:, None]) / (pairs.sum(axis=2)[:, :, None] + SMOOTHING))
+    return np.argmax(company @ np.concatenate(chance[:, :LEARNED_CLASSES], axis=1).T, axis=1)
+
+
+def _move_apart(texts: DataFrame, classes: np.ndarray, movable: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """New ``classes`` after each of the ``movable`` places has moved by its own company.
+
+    The company is counted per word and class before it is shuffled, and each
+    word is moved by the task that gets its counts.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((classes, movable, pairs))
+    cells = 2 * CLASSES
+
+    def summed(keys: np.ndarray, times: np.ndarray | None = None) -> pa.RecordBatch:
+        keys, inverse = np.unique(keys, return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys // cells), pa.array((keys % cells).astype(np.int32)), pa.array(np.bincount(inverse, times).astype(np.int64))],
+                                          ["place", "cell", "times"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, movable, _ = shared.value
+        gathered: list[np.ndarray] = []
+        for batch in batches:
+            for places in batch["places"]:
+                places = np.frombuffer(places.as_buffer(), np.int32).astype(np.int64)
+                around = classes[places]
+                first, then = np.flatnonzero(movable[places[:-1]]), np.flatnonzero(movable[places[1:]]) + 1
+                gathered += [places[first] * cells + around[first + 1], places[then] * cells + CLASSES + around[then - 1]]
+                if sum(map(len, gathered)) >= _GATHER:
+                    yield summed(np.concatenate(gathered))
+                    gathered = []
+        if gathered:
+            yield summed(np.concatenate(gathered))
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches), pa.schema([("place", pa.int64()), ("cell", pa.int32()), ("times", pa.int64())]))
+        place, cell, times = (table[name].to_numpy() for name in table.schema.names)
+        order = np.argsort(place, kind="stable")
+        place, cell, times = place[order], cell[order], times[order]
+        words, first = np.unique(place, return_index=True)
+        ends = np.append(first, len(place))
+        for at in range(0, len(words), 4096):
+            some = slice(ends[at], ends[min(at + 4096, len(words))])
+            company = np.zeros((len(words[at : at + 4096]), cells))
+            np.add.at(company, (np.searchsorted(words, place[some]) - at, cell[some]), times[some])
+            yield pa.RecordBatch.from_arrays([pa.array(words[at : at + 4096]), pa.array(likeliest_classes(company, shared.value[2]))], ["place", "class"])
+
+    moved = (texts.mapInArrow(count, "place long, cell int, times long").repartition("place")
+             .mapInArrow(move, "place long, class long").toArrow())
+    classes = classes.copy()
+    classes[moved["place"].to_numpy()] = moved["class"].to_numpy()
+    return classes
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """What scoring needs besides the table of all counts. Logarithms are to base 10."""
@@ -174,24 +237,32 @@ def fit_classes(documents: DataFrame) -> tuple[ClassModel, DataFrame]:
     classes = np.concatenate((np.empty(len(frequent), np.int64), END_CLASS + 1 + np.arange(ENDINGS)))
     classes[by_count] = np.arange(len(frequent)) % LEARNED_CLASSES
     classes[np.flatnonzero(frequent == END)] = END_CLASS
-    shared = spark.sparkContext.broadcast(frequent)
-
-    def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
+    # a token's place is that in the table or, where it has none, behind the table by its ending
+    endings = np.concatenate((ids % np.uint64(ENDINGS), np.arange(ENDINGS, dtype=np.uint64))).astype(np.int64)
+    symbols = len(frequent) + endings
+    symbols[np.flatnonzero(n >= least)] = np.arange(len(frequent))
+    shared = spark.sparkContext.broadcast(ids)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = shared.value
         for batch in batches:
             for rows in row_slices(batch):
                 stream = np.append(END, token_ids(rows["text"])[0])
-                at = np.searchsorted(frequent, stream)
-                known = frequent[np.minimum(at, len(frequent) - 1)] == stream if len(frequent) else np.zeros(len(stream), bool)
-                found = np.where(known, at, len(frequent) + (stream % np.uint64(ENDINGS)).astype(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.uint16).tobytes()], pa.binary())], ["symbols"])
+                at = np.searchsorted(ids, stream)
+                known = ids[np.minimum(at, len(ids) - 1)] == stream if len(ids) else np.zeros(len(stream), bool)
+                found = np.where(known, at, len(ids) + (stream % np.uint64(ENDINGS)).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.int32).tobytes()], pa.binary())], ["places"])
 
-    texts = materialize(documents.select("text").mapInArrow(symbols, "symbols binary"), "symbols")
+    texts = materialize(documents.select("text").mapInArrow(places, "places binary"), "token-places")
     movable = by_count[frequent[by_count] != END]
     for _ in range(ROUNDS):
-        classes = exchange(_company(texts, frequent, classes), classes, movable)
-    after = np.zeros((CLASSES, CLASSES))
-    np.add.at(after, classes, _company(texts, frequent, classes)[0])
+        classes = exchange(_company(texts, symbols, classes), classes, movable)
+    pairs = np.zeros((2, CLASSES, CLASSES))
+    for side, company in enumerate(_company(texts, symbols, classes)):
+        np.add.at(pairs[side], classes, company)
+    apart = np.append((n < least) & (n >= MIN_COUNT), np.zeros(ENDINGS, bool))
+    own = _move_apart(texts, classes[symbols], apart, pairs)
+    after = _company(texts, own, np.arange(CLASSES))[0].astype(float)
 
     sizes = after.sum(axis=0)
     share = (sizes + 1) / (sizes.sum() + CLASSES)
@@ -200,8 +271,9 @@ def fit_classes(documents: DataFrame) -> tuple[ClassModel, DataFrame]:
     class_sizes = np.concatenate((sizes[: END_CLASS + 1], np.ones(ENDINGS)))
     for row in rare:
         class_sizes[END_CLASS + 1 + row["ending"]] += row["n"] + row["words"]
-    own = END_CLASS + 1 + (ids % np.uint64(ENDINGS)).astype(np.int64)
-    own[n >= least] = classes[: len(frequent)]
+    own = own[: len(ids)]
+    moved = np.flatnonzero((n < least) & (own < END_CLASS))
+    np.subtract.at(class_sizes, END_CLASS + 1 + endings[moved], n[moved] + 1)
     return ClassModel(ids, n, own.astype(np.uint8), transitions, class_sizes, tokens, distinct), counts
 
 

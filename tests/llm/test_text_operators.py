@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -143,6 +144,51 @@ def test_class_model_counts_exactly_and_beats_word_frequencies(spark, monkeypatc
     assert sum(got[i][3] - got[i][2] for i in range(200, 240)) > 0
 
 
+def test_exchange_steps_raise_the_likelihood_most():
+    rng = np.random.default_rng(4)
+    classes, size = np.arange(12) % 3, class_model.CLASSES
+    text = rng.integers(0, 12, 3000)
+
+    def likelihood(classes):
+        pairs = Counter(zip(classes[text[:-1]].tolist(), classes[text[1:]].tolist(), strict=True))
+        # the first word has nothing before it, the last one nothing after it
+        ones = Counter(classes[text[:-1]].tolist()), Counter(classes[text[1:]].tolist())
+        return sum(n * math.log(n) for n in pairs.values()) - sum(n * math.log(n) for side in ones for n in side.values())
+
+    company = np.zeros((2, 12, size))
+    np.add.at(company[0], (text[:-1], classes[text[1:]]), 1)
+    np.add.at(company[1], (text[1:], classes[text[:-1]]), 1)
+    pairs = np.zeros((2, size, size))
+    for side in range(2):
+        np.add.at(pairs[side], classes, company[side])
+    # a word by itself goes where its neighbours are likeliest
+    share = (pairs.sum(1) + 1) / (pairs.sum((1, 2))[:, None] + size)
+    chance = lambda side, own, other: math.log((pairs[side, own, other] + class_model.SMOOTHING * share[side, other]) / (pairs[side, own].sum() + class_model.SMOOTHING))
+    best = [max(range(class_model.LEARNED_CLASSES), key=lambda c: sum(company[side, w, o] * chance(side, c, o) for side in range(2) for o in range(3))) for w in range(12)]
+    assert class_model.likeliest_classes(np.concatenate(company, axis=1), pairs).tolist() == best
+    moved = classes
+    for _ in range(4):
+        company = np.zeros((2, 12, size))
+        np.add.at(company[0], (text[:-1], moved[text[1:]]), 1)
+        np.add.at(company[1], (text[1:], moved[text[:-1]]), 1)
+        moved = class_model.exchange(company, moved, np.arange(12))
+    assert likelihood(moved) > likelihood(classes)
+
+
+def test_all_words_above_the_least_count_have_learned_classes(spark, monkeypatch):
+    # two made-up tongues; words alternate between two kinds, and only a few are moved in turn
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 40)
+    rng = random.Random(6)
+    kinds = [[f"{kind}{i}" for i in range(100)] for kind in ("noun", "verb")]
+    rows = [(i, " ".join(kinds[k % 2][min(int(rng.expovariate(0.05)), 99)] for k in range(200)), "", "s", 0, "", 0) for i in range(100)]
+    model, _ = class_model.fit_classes(documents(spark, rows))
+    known = model.counts >= class_model.MIN_COUNT
+    assert known.sum() > 120 and (model.classes[known] <= class_model.END_CLASS).all() and (model.classes[~known] > class_model.END_CLASS).all()
+    of = dict(zip(model.ids[known].tolist(), model.classes[known].tolist(), strict=True))
+    nouns, verbs = ({of[i] for i in class_model.token_ids(pa.array([" ".join(kind)]))[0].tolist() if i in of} - {class_model.END_CLASS} for kind in kinds)
+    assert len(nouns & verbs) <= 0.1 * len(nouns | verbs)
+
+
 def test_token_ids_round_trip_and_equal_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(token_ids, "PIECE_CHARS", 50)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], token_ids.RANK_FILE)
