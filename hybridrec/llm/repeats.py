@@ -25,10 +25,12 @@ from hybridrec.sources.tables import table_path
 
 WINDOW = 20
 ANCHOR = 8
-#: Counters in each of the sketch's rows (a power of two), one bit each once merged. This fixes the
-#: size of what is broadcast. With more anchors than counters the filter passes more windows on to
-#: exact grouping; the result stays the same.
-COUNTERS = 1 << 27
+#: Bytes of text for each counter in a row of the sketch. A counter is one bit once merged, and about one in
+#: two counts an anchor.
+COUNTER_BYTES = 32
+#: Counters in a row, at most: 256 MB for two rows, which are broadcast. A corpus of over some 40 GB of text
+#: has more anchors than that, and the filter passes more windows on to exact grouping; the result stays the same.
+MOST_COUNTERS = 1 << 30
 #: Counters in a segment, the unit in which partial sketches are merged.
 SEGMENT = 1 << 16
 SKETCH_ROWS = 2
@@ -139,7 +141,13 @@ def _suspects(words: Words, sketch: np.ndarray, width: int) -> tuple[np.ndarray,
     return at, first[told], (second[at] >> np.uint64(33)).astype(np.int32) if len(second) else np.empty(0, np.int32)
 
 
-def remove_repeats(documents: DataFrame, width: int = WINDOW, counters: int = COUNTERS) -> DataFrame:
+def sketch_size(documents: DataFrame) -> int:
+    """Counters for a row of the sketch, a power of two that grows with the corpus."""
+    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return min(max(1 << 16, 1 << (size // COUNTER_BYTES).bit_length()), MOST_COUNTERS)
+
+
+def remove_repeats(documents: DataFrame, width: int = WINDOW, counters: int | None = None) -> DataFrame:
     """Remove every word covered by a window of ``width`` words that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or sooner in the
@@ -150,8 +158,10 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW, counters: int = CO
     a ``doc_id`` are taken as one document's and keep what is first in it; a
     null ``doc_id`` comes after all others.
 
-    Windows are compared by 95 bits of hash.
+    Windows are compared by 95 bits of hash. ``counters`` sets the size of the
+    sketch, by default that of :func:`sketch_size`.
     """
+    counters = counters or sketch_size(documents)
     if width < 2 or counters & (counters - 1) or counters < 8:
         raise ValueError("width has to be 2 or more, and counters a power of two from 8")
     spark = documents.sparkSession

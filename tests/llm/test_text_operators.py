@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hybridrec.llm import class_model, line_quality, near_copies, packing, repeats, token_ids, toxicity
+from hybridrec.llm.words import split_words
 from tests.llm.texts import SCHEMA, corpus, documents, lower, words
 
 
@@ -189,6 +190,19 @@ def test_all_words_above_the_least_count_have_learned_classes(spark, monkeypatch
     assert len(nouns & verbs) <= 0.1 * len(nouns | verbs)
 
 
+def test_the_sketch_grows_with_the_corpus_and_passes_little_else(spark):
+    rng = random.Random(2)
+    passed = []
+    for n in (400, 4000):  # made-up texts without repeats, but for one in ten
+        texts = [" ".join(f"{rng.randrange(10**6):x}" for _ in range(200)) for _ in range(n)]
+        texts += texts[: n // 10]
+        docs = documents(spark, [(i, text, "", "", 0, "", 0) for i, text in enumerate(texts)])
+        sketch = repeats.build_sketch(docs, repeats.WINDOW, repeats.sketch_size(docs))
+        told = [repeats.maybe_repeated(sketch, split_words(pa.array([text])).hashes(), repeats.WINDOW).mean() for text in texts[n // 10 : n : 7]]
+        passed.append(np.mean(told))
+    assert max(passed) < 0.1 and repeats.sketch_size(docs.where("false")) == 1 << 16
+
+
 def test_token_ids_round_trip_and_equal_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(token_ids, "PIECE_CHARS", 50)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], token_ids.RANK_FILE)
