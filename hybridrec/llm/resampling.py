@@ -130,7 +130,8 @@ def resample(documents: DataFrame, target: DataFrame, order: int = ORDER, bucket
     Returns ``doc_id, n_words, n_features, weight, score, rank``.
     """
     gains = bucket_gains(bucket_counts(documents, order, buckets), bucket_counts(target, order, buckets))
-    return draw_documents(weigh_documents(documents, gains, order), share, min_words, seed)
+    # stored, as a distributed sort reads its input twice
+    return draw_documents(materialize(weigh_documents(documents, gains, order), "weighed"), share, min_words, seed)
 
 
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
