@@ -26,9 +26,9 @@ from hybridrec.sources.tables import table_path
 WINDOW = 20
 ANCHOR = 8
 #: Bytes of text for each counter in a row of the sketch. A counter is one bit once merged, and about one in
-#: two counts an anchor.
-COUNTER_BYTES = 32
-#: Counters in a row, at most: 256 MB for two rows, which are broadcast. A corpus of over some 40 GB of text
+#: four counts an anchor.
+COUNTER_BYTES = 16
+#: Counters in a row, at most: 256 MB for two rows, which are broadcast. A corpus of over some 20 GB of text
 #: has more anchors than that, and the filter passes more windows on to exact grouping; the result stays the same.
 MOST_COUNTERS = 1 << 30
 #: Counters in a segment, the unit in which partial sketches are merged.
