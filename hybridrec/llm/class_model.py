@@ -165,9 +165,9 @@ def _move_apart(texts: DataFrame, classes: np.ndarray, movable: np.ndarray, pair
     shared = texts.sparkSession.sparkContext.broadcast((classes, movable, pairs))
     cells = 2 * CLASSES
 
-    def summed(keys: np.ndarray, times: np.ndarray | None = None) -> pa.RecordBatch:
-        keys, inverse = np.unique(keys, return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys // cells), pa.array((keys % cells).astype(np.int32)), pa.array(np.bincount(inverse, times).astype(np.int64))],
+    def summed(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(gathered), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys // cells), pa.array((keys % cells).astype(np.int32)), pa.array(times.astype(np.int64))],
                                           ["place", "cell", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,11 +179,11 @@ def _move_apart(texts: DataFrame, classes: np.ndarray, movable: np.ndarray, pair
                 around = classes[places]
                 first, then = np.flatnonzero(movable[places[:-1]]), np.flatnonzero(movable[places[1:]]) + 1
                 gathered += [places[first] * cells + around[first + 1], places[then] * cells + CLASSES + around[then - 1]]
-                if sum(map(len, gathered)) >= _GATHER:
-                    yield summed(np.concatenate(gathered))
+                if sum(map(len, gathered)) >= _GATHER // 2:
+                    yield summed(gathered)
                     gathered = []
         if gathered:
-            yield summed(np.concatenate(gathered))
+            yield summed(gathered)
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), pa.schema([("place", pa.int64()), ("cell", pa.int32()), ("times", pa.int64())]))
