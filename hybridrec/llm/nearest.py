@@ -4,7 +4,8 @@ A bounded set of pivots stands for the space. A vector is represented by the
 order in which it sees them, nearest first, and posted in the inverted files of
 its nearest few. A query reads the files of its own nearest pivots, ranks what
 it finds by the footrule distance between the two orders, and scores the best
-share exactly on the original vectors. Each block of rows has its own inverted
+share exactly on the original vectors. Orders tell directions only, while a
+longer vector has a larger inner product, so the rank takes lengths into account. Each block of rows has its own inverted
 files, so that the index is built and searched in parallel. Equal vectors are
 one point of the index, which carries as many of their ids as a result can hold.
 """
@@ -71,6 +72,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
     Row ``i`` has the ascending ``ids[bounds[i]:bounds[i + 1]]``.
     """
     first, several = ids[bounds[:-1]], np.diff(bounds) > 1
+    lengths = np.linalg.norm(rows, axis=1)
     second = ids[bounds[:-1] + several]
     row_places, query_places = pivot_orders(rows, pivots), pivot_orders(queries, pivots)
     files = [np.flatnonzero(row_places[:, pivot] < NEAREST_PIVOTS) for pivot in range(len(pivots))]
@@ -82,11 +84,15 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
         own = first == query_ids[query]
         posted &= ~own | several
         near = np.flatnonzero(posted)
+        if len(near) < k:
+            near = np.flatnonzero(~own | several)
         best = max(RERANK_LEAST, k, int(RERANK_SHARE * len(near)))
         if len(near) > best:
             asked, other = query_places[query], row_places[near]
             footrule = (np.maximum(other, asked) - np.minimum(other, asked)).sum(axis=1, dtype=np.uint32)
-            near = near[np.argpartition(footrule, best - 1)[:best]]
+            # orders without relation are a third of the squared number of pivots apart
+            likely = lengths[near] * (1 - footrule / (len(pivots) ** 2 / 3))
+            near = near[np.argpartition(-likely, best - 1)[:best]]
         scores = (rows[near] * queries[query]).sum(axis=1)
         top = np.lexsort((np.where(own, second, first)[near], -scores))[:k]
         sizes = np.diff(bounds)[near[top]]
@@ -115,6 +121,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     n_rows, n_queries = rows.count(), asked.count()
     row_blocks, query_blocks = max(1, -(-n_rows // BLOCK_ROWS)), max(1, -(-n_queries // BLOCK_QUERIES))
     pivots = _matrix(sample["vector"]) if n_rows else np.empty((0, 0))
+    pivots = pivots / np.abs(pivots).max(axis=1, keepdims=True, initial=0)
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         return table.select("*", F.pmod(F.xxhash64(*table.columns), F.lit(blocks)).cast("int").alias(own),

@@ -93,3 +93,20 @@ def test_many_equal_vectors_hide_no_neighbours(spark):
     apart = [q for q in found if q % 3]
     hits = sum(len(set(found[q].values()) & set([j for j in np.argsort(-scores[q], kind="stable") if j != q][:10])) for q in apart)
     assert hits >= 0.9 * 10 * len(apart)
+
+
+def test_recall_over_several_blocks_of_vectors_of_uneven_length(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(20_000, 32))
+    x *= np.exp(rng.normal(size=(len(x), 1)) / 2) / np.linalg.norm(x, axis=1, keepdims=True)
+    x[::10] = x[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = np.arange(7, len(x), 15)
+    found = {}
+    for r in nearest.search(table, table.where("vec_id % 15 = 7"), 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(asked) > nearest.BLOCK_QUERIES and len(x) > 2 * nearest.BLOCK_ROWS and set(found) == set(asked.tolist())
+    scores = x[asked] @ x.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :20]
+    assert np.mean([len(found[q] & set(own)) / 20 for q, own in zip(asked.tolist(), best.tolist(), strict=True)]) >= 0.9
