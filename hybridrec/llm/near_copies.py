@@ -1,23 +1,23 @@
 """N-gram Jaccard join: documents whose sets of word shingles overlap almost wholly.
 
 Documents meet in tiles, keyed by hashes that similar sets most likely share.
-In a tile, ordered by set size, only neighbours of compatible size are
-compared, by bitmaps into which each set is hashed: bits of one set that the
-other lacks bound their overlap from above. Pairs that pass are settled
-exactly, by intersecting their sorted shingles.
-
-A group of many copies is never spelled out in pairs. Equal sets count as one,
-each tile first gives only the strongest pairs that could hold it together,
-and afterwards only pairs between documents that are still apart.
+In a tile, ordered by set size, only sets of compatible size are compared, by
+bitmaps into which each set is hashed: bits of one set that the other lacks
+bound their overlap from above. Pairs that pass are settled exactly, by
+intersecting their sorted shingles.
+
+A group of many copies is never spelled out in pairs. Equal sets count as one.
+The members of a tile are first compared with a few leaders only, and afterwards
+those that are still apart with all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hybridrec.llm.components import connect
@@ -31,7 +31,7 @@ THRESHOLD = 80
 #: Tiles that each document is in, and least hashes that make up a tile's key. Two sets at the
 #: threshold share no tile with a probability of (1 - 0.8**4)**40, under one in a billion.
 TILES, HASHES = 40, 4
-#: Documents compared at once; larger tiles are split into blocks that meet in pairs.
+#: Documents compared at once; larger tiles are split into blocks.
 TILE_DOCUMENTS = 2048
 
 
@@ -87,8 +87,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = np.packbits(bits, bitorder="little")
             tiles = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum((sizes > 0) * TILES)).astype(np.int32)), pa.array(keys[full].ravel().view(np.int64)))
             bitmaps = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.append(begin, len(packed)).astype(np.int32)), pa.py_buffer(packed)])
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sizes.astype(np.int64)), *map(pa.array, fingerprints(sets)), tiles, bitmaps],
-                                             ["doc_id", "n_shingles", "print1", "print2", "tiles", "bitmap"])
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text_hash"], pa.array(sizes.astype(np.int64)), *map(pa.array, fingerprints(sets)), tiles, bitmaps],
+                                             ["doc_id", "text_hash", "n_shingles", "print1", "print2", "tiles", "bitmap"])
 
 
 def _overlap_bounds(sizes: np.ndarray, bitmaps: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -111,41 +111,69 @@ def _overlap_bounds(sizes: np.ndarray, bitmaps: pa.Array, a: np.ndarray, b: np.n
     return most
 
 
-def _pairs_of_tiles(rows: pa.Table, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs within tiles that may link, with their bound on similarity. Rows are ordered by tile, then size."""
-    tile, sizes = rows["cell"].to_numpy(), rows["n_shingles"].to_numpy()
-    label, side, cross = rows["label"].to_numpy(), rows["block"].to_numpy(), rows["cross"].to_numpy()
-    bitmaps = rows["bitmap"].combine_chunks()
-    found, first, step = [], np.arange(len(tile)), 1
-    while len(first := first[first + step < len(tile)]):
-        # sizes ascend within a tile, so once a partner is too large all later ones are
-        first = first[(tile[first] == tile[first + step]) & (100 * sizes[first] >= threshold * sizes[first + step])]
-        a = first[(label[first] != label[first + step]) & (~cross[first] | (side[first] != side[first + step]))]
-        if len(a):
-            most = _overlap_bounds(sizes, bitmaps, a, a + step)
-            union = sizes[a] + sizes[a + step] - most
-            near = 100 * most >= threshold * union
-            found.append((a[near], a[near] + step, most[near] / union[near]))
-        step += 1
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
-
-
-def _spanning(a: np.ndarray, b: np.ndarray, weight: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The strongest pairs that hold together what all pairs do; ties go to the smaller nodes."""
-    parent: dict[int, int] = {}
-
-    def top(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = x = parent.get(up, up)
-        return x
-
-    chosen = []
-    for i in np.lexsort((np.maximum(node[a], node[b]), np.minimum(node[a], node[b]), -weight)).tolist():
-        x, y = top(int(a[i])), top(int(b[i]))
-        if x != y:
-            parent[y] = x
-            chosen.append(i)
-    return np.array(chosen, np.int64)
+def _pairs_to_settle(rows: pa.Table, low: np.ndarray, high: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of rows may link, and the bound on similarity of those. ``low`` are the smaller sets."""
+    sizes = rows["n_shingles"].to_numpy()
+    fit = np.flatnonzero(100 * sizes[low] >= threshold * sizes[high])
+    most = _overlap_bounds(sizes, rows["bitmap"].combine_chunks(), low[fit], high[fit])
+    union = sizes[low[fit]] + sizes[high[fit]] - most
+    near = 100 * most >= threshold * union
+    return fit[near], most[near] / union[near]
+
+
+def _spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``first`` on, as many as ``counts`` says."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _led_pairs(rows: pa.Table, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that tie the members of each tile to a few leaders. Rows are ordered by tile, then size.
+
+    The first member without a leader becomes one and is compared with all
+    members, so the work is leaders times members. Every member that may link
+    with another is in a pair; a member that a later leader is nearer to is
+    tied to both.
+    """
+    cell, node = rows["cell"].to_numpy(), rows["node"].to_numpy()
+    first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[: len(cell)])
+    counts = np.diff(np.append(first, len(cell)))
+    tile = np.repeat(np.arange(len(first)), counts)
+    free, leads, best = np.ones(len(cell), bool), np.zeros(len(cell), bool), np.zeros(len(cell))
+    found, waiting = [(np.empty(0, np.int64),) * 2], np.lexsort((node, tile))
+    while len(waiting := waiting[free[waiting]]):
+        now = waiting[np.append(True, tile[waiting[1:]] != tile[waiting[:-1]])]
+        leads[now], free[now] = True, False
+        leader, member = np.repeat(now, counts[tile[now]]), _spread(first[tile[now]], counts[tile[now]])
+        # earlier leaders were compared with this one when they led
+        other = ~leads[member]
+        leader, member = leader[other], member[other]
+        near, weight = _pairs_to_settle(rows, np.minimum(leader, member), np.maximum(leader, member), threshold)
+        leader, member = leader[near], member[near]
+        order = np.lexsort((node[member], -weight, leader))
+        strongest = np.zeros(len(order), bool)
+        strongest[order[np.append(True, leader[order[1:]] != leader[order[:-1]])[: len(order)]]] = True
+        chosen = strongest | (weight > best[member])
+        found.append((leader[chosen], member[chosen]))
+        best[member] = np.maximum(best[member], weight)
+        free[member] = False
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _pairs_apart(rows: pa.Table, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of an asking and another member of a cell that may link and have different labels. Rows are ordered by cell, then size."""
+    cell, node, label, asks = (rows[c].to_numpy() for c in ("cell", "node", "label", "asks"))
+    first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[: len(cell)])
+    counts = np.diff(np.append(first, len(cell)))
+    tile = np.repeat(np.arange(len(first)), counts)
+    asking, found = np.flatnonzero(asks), [(np.empty(0, np.int64),) * 2]
+    ends = np.cumsum(counts[tile[asking]])
+    for part in np.split(asking, np.flatnonzero(np.diff(ends // (1 << 20))) + 1):
+        left, right = np.repeat(part, counts[tile[part]]), _spread(first[tile[part]], counts[tile[part]])
+        other = ~asks[right] & (label[left] != label[right])
+        left, right = left[other], right[other]
+        near, _ = _pairs_to_settle(rows, np.minimum(left, right), np.maximum(left, right), threshold)
+        found.append((left[near], right[near]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -165,54 +193,79 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _tile_members(sets: DataFrame) -> DataFrame:
-    """The tiles that several sets share, as (node, cell, block, cross); large ones are split into pairs of blocks."""
+    """The tiles that several sets share, as (node, tile, members, least)."""
     places = sets.select("node", F.explode("tiles").alias("tile"))
-    shared = places.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / TILE_DOCUMENTS)
-    return (places.join(shared, "tile").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-            .select("node", "tile", "block", blocks.alias("blocks"), F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))).alias("other"))
-            .select("node", F.when(F.col("blocks") == 1, F.col("tile")).otherwise(F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other"))).alias("cell"),
-                    "block", (F.col("block") != F.col("other")).alias("cross")))
+    shared = places.groupBy("tile").agg(F.count("*").alias("members"), F.min("node").alias("least")).where("members > 1")
+    return places.join(shared, "tile")
 
 
-def _candidates(members: DataFrame, sets: DataFrame, labels: DataFrame | None, threshold: int) -> DataFrame:
-    """Pairs (a, b) of nodes to settle exactly: the strongest of each tile or, given ``labels``, all between different labels."""
-    rows = members.join(sets.select("node", "n_shingles", "bitmap"), "node")
-    if labels is None:
-        rows = rows.withColumn("label", F.col("node"))
-    else:
-        rows = rows.join(labels, "node", "left").withColumn("label", F.coalesce("root", "node"))
+def _blocks(members: Column) -> Column:
+    """Blocks that so many members of a tile are dealt to."""
+    return F.ceil(members / TILE_DOCUMENTS).cast("int")
 
-    strongest = labels is None
 
+def _compare(rows: DataFrame, sets: DataFrame, pairs_of: Callable[[pa.Table, int], tuple[np.ndarray, np.ndarray]], threshold: int) -> DataFrame:
+    """The pairs (a, b) of nodes that ``pairs_of`` finds in the cells of ``rows``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
-            a, b, weight = _pairs_of_tiles(tiles, threshold)
-            node = tiles["node"].to_numpy()
-            if strongest:
-                chosen = _spanning(a, b, weight, node)
-                a, b = a[chosen], b[chosen]
-            a, b = node[a], node[b]
+        for cells in _whole_tiles(batches):
+            a, b = (cells["node"].to_numpy()[x] for x in pairs_of(cells, threshold))
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return (rows.select("cell", "n_shingles", "node", "label", "block", "cross", "bitmap").repartition("cell")
+    return (rows.join(sets.select("node", "n_shingles", "bitmap"), "node").repartition("cell")
             .sortWithinPartitions("cell", "n_shingles", "node").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _shingles(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The sorted shingles of every set in ``pairs``, read again from one of its documents."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "first_id", "print1", "print2"), "node")
+def _likely_pairs(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs that most likely hold each tile together. Blocks of a large tile have its least node in common, which leads in all of them."""
+    blocks = _blocks(F.col("members"))
+    own = F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    block = F.explode(F.when(F.col("node") == F.col("least"), F.sequence(F.lit(0), blocks - 1)).otherwise(own))
+    rows = members.select("node", "tile", "members", block.alias("block"))
+    return _compare(rows.select("node", F.when(_blocks(F.col("members")) == 1, F.col("tile")).otherwise(F.xxhash64("tile", "block")).alias("cell")),
+                    sets, _led_pairs, threshold)
+
+
+def _pairs_between(members: DataFrame, sets: DataFrame, roots: DataFrame, threshold: int) -> DataFrame:
+    """All pairs of a tile that may link and are still apart by ``roots``.
+
+    Tiles in one piece are left out. In the others, all members outside the
+    largest piece ask all members, in pairs of blocks.
+    """
+    labelled = members.join(roots, "node", "left").select("node", "tile", F.coalesce("root", "node").alias("label"))
+    pieces = labelled.groupBy("tile", "label").agg(F.count("*").alias("n"))
+    split = (pieces.groupBy("tile").agg(F.count("*").alias("pieces"), F.sum("n").alias("members"), F.max(F.struct("n", "label")).alias("largest"))
+             .where("pieces > 1").select("tile", "members", F.col("members") - F.col("largest.n"), F.col("largest.label")).toDF("tile", "members", "apart", "main"))
+    rows = labelled.join(split, "tile")
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("apart", "members") if asks else ("members", "apart")
+        block = F.pmod(F.xxhash64("node"), _blocks(F.col(own))).cast("int").alias("own")
+        rows = rows.select("node", "label", "tile", block, F.explode(F.sequence(F.lit(0), _blocks(F.col(other)) - 1)).alias("other"))
+        return rows.select("node", "label", F.xxhash64("tile", *(("own", "other") if asks else ("other", "own"))).alias("cell"), F.lit(asks).alias("asks"))
+
+    return _compare(dealt(rows.where("label <> main"), True).union(dealt(rows, False)), sets, _pairs_apart, threshold)
+
+
+def _nodes(pairs: DataFrame) -> DataFrame:
+    """Every ``node`` that is in a pair."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _shingles(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sorted shingles of every set in ``nodes``, read again from one of its documents."""
+    wanted = nodes.join(sets.select("node", "first.*"), "node")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # rows that repeat give the same set
         for batch in batches:
             for rows in row_slices(batch):
-                found = shingle_sets(rows["text"])
-                prints = fingerprints(found)
-                same = np.flatnonzero((prints[0] == rows["print1"].to_numpy()) & (prints[1] == rows["print2"].to_numpy()))
-                yield pa.RecordBatch.from_arrays([rows["node"].take(pa.array(same)), pa.array([found[i].tobytes() for i in same], pa.binary())], ["node", "shingles"])
+                new = [i for i, node in enumerate(rows["node"].to_pylist()) if not (node in seen or seen.add(node))]
+                rows = rows.take(pa.array(new, pa.int64()))
+                if not len(rows):
+                    continue
+                yield pa.RecordBatch.from_arrays([rows["node"], pa.array([x.tobytes() for x in shingle_sets(rows["text"])], pa.binary())], ["node", "shingles"])
 
-    return (documents.join(wanted, documents["doc_id"] == wanted["first_id"]).select("text", "node", "print1", "print2")
-            .mapInArrow(gather, "node long, shingles binary"))
+    return documents.join(wanted, ["doc_id", "text_hash"]).select("text", "node").mapInArrow(gather, "node long, shingles binary")
 
 
 def _settle(pairs: DataFrame, shingles: DataFrame, threshold: int) -> DataFrame:
@@ -243,25 +296,26 @@ def group_near_copies(documents: DataFrame, threshold: int = THRESHOLD) -> DataF
     if not 80 <= threshold <= 100:
         raise ValueError("tiles are laid out for thresholds from 80 to 100")
     last = F.lit((1 << 63) - 1)
-    documents = documents.select(F.coalesce("doc_id", last).alias("doc_id"), "text")
+    documents = documents.select(F.coalesce("doc_id", last).alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     signed = materialize(documents.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, print1 long, print2 long, tiles array<long>, bitmap binary"), "shingle-signatures")
+        _signatures, "doc_id long, text_hash long, n_shingles long, print1 long, print2 long, tiles array<long>, bitmap binary"), "shingle-signatures")
     key = ["n_shingles", "print1", "print2"]
     sets = materialize(signed.where("n_shingles > 0").groupBy(*key)
-                       .agg(F.min("doc_id").alias("first_id"), F.first("tiles").alias("tiles"), F.first("bitmap").alias("bitmap"))
+                       .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("tiles").alias("tiles"), F.first("bitmap").alias("bitmap"))
                        .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     members = materialize(_tile_members(sets), "tile-members")
-    pairs = materialize(_candidates(members, sets, None, threshold), "likely-pairs")
-    shingles = materialize(_shingles(documents, sets, pairs), "shingles")
+    pairs = materialize(_likely_pairs(members, sets, threshold), "likely-pairs")
+    shingles = materialize(_shingles(documents, sets, _nodes(pairs)), "shingles")
     links = materialize(_settle(pairs, shingles, threshold), "links")
     roots = connect(links)
-    # what is still apart after the strongest pairs is compared in full
-    more = materialize(_settle(_candidates(members, sets, roots, threshold), shingles, threshold), "links")
-    if not more.isEmpty():
-        roots = connect(links.union(more))
-
-    grouped = sets.select(*key, "first_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # what the leaders leave apart is compared in full
+    pairs = materialize(_pairs_between(members, sets, roots, threshold), "pairs-apart")
+    if not pairs.isEmpty():
+        others = materialize(_shingles(documents, sets, _nodes(pairs).join(shingles, "node", "left_anti")), "shingles")
+        roots = connect(links.union(materialize(_settle(pairs, shingles.union(others), threshold), "links")))
+
+    grouped = sets.select(*key, "first", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = grouped.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
     components = grouped.join(least, "root").select(*key, "component_id")
     return (signed.select("doc_id", *key).join(components, key, "left")
             .select(F.nullif("doc_id", last).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component_id", "doc_id"), last).alias("component_id")))
