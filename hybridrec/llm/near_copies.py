@@ -311,8 +311,10 @@ def group_near_copies(documents: DataFrame, threshold: int = THRESHOLD) -> DataF
     # what the leaders leave apart is compared in full
     pairs = materialize(_pairs_between(members, sets, roots, threshold), "pairs-apart")
     if not pairs.isEmpty():
-        others = materialize(_shingles(documents, sets, _nodes(pairs).join(shingles, "node", "left_anti")), "shingles")
-        roots = connect(links.union(materialize(_settle(pairs, shingles.union(others), threshold), "links")))
+        others = materialize(_nodes(pairs).join(shingles, "node", "left_anti"), "nodes-apart")
+        if not others.isEmpty():
+            shingles = shingles.union(materialize(_shingles(documents, sets, others), "shingles"))
+        roots = connect(links.union(materialize(_settle(pairs, shingles, threshold), "links")))
 
     grouped = sets.select(*key, "first", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))

@@ -52,6 +52,14 @@ def test_split_tiles_lose_no_link(spark, monkeypatch):
     assert set(got.values()) == {(0,)}
 
 
+def test_every_row_without_an_id_is_grouped_by_its_text(spark):
+    base = [f"v{i}" for i in range(100)]
+    texts = [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in range(6)] + ["another text of some six words"] * 3
+    rows = [(None, text, "en", "s", 0, "", 0) for text in texts] + [(7, " ".join(base), "en", "s", 0, "", 0)]
+    got = near_copies.group_near_copies(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 2, 0)] * 3 + [(0, 96, 7)] * 6 + [(7, 96, 7)]
+
+
 @pytest.mark.parametrize("counters", [1 << 20, 64], ids=["sparse_sketch", "full_sketch"])
 def test_repeats_match_a_scan_of_all_windows(spark, counters):
     rows, seen, want = corpus(2), set(), {}
