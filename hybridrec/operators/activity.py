@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hybridrec.functions.ratings import cohort
-from hybridrec.operators.skew import hot_keys, salted_join
+from hybridrec.operators.skew import hot_keys, lookup_join
+from hybridrec.session import materialize
 
 DEFAULT_THRESHOLD = 200
 
@@ -31,13 +32,16 @@ def label_cohorts(ratings: DataFrame, threshold: int = DEFAULT_THRESHOLD,
                   activity: DataFrame | None = None) -> DataFrame:
     """Every ratings row, unchanged, plus its user's ``cohort``.
 
-    The per-user counts are joined back with the busiest users salted, so the
-    join does not funnel a hot user's rows into one task.
+    ``activity``, if given, covers all of these users. Only the heavy users are
+    looked up: they are at most the rows divided by the threshold, and few
+    enough to broadcast unless there are hundreds of millions of rows.
     """
     if activity is None:
         activity = user_activity(ratings, threshold)
-    hot = hot_keys(activity, "user_id", count_col="ratings")
-    return salted_join(ratings, activity.select("user_id", "cohort"), "user_id", hot=hot)
+    heavy = materialize(activity.where(F.col("cohort") == "heavy").select("user_id", "ratings", "cohort"), "heavy-users")
+    labelled = lookup_join(ratings.where(F.col("user_id").isNotNull()), heavy.drop("ratings"), "user_id", "left",
+                           hot=hot_keys(heavy, "user_id", count_col="ratings"))
+    return labelled.withColumn("cohort", F.coalesce("cohort", F.lit("light")))
 
 
 def cohort_rows(ratings: DataFrame, which: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

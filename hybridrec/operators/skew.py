@@ -13,11 +13,17 @@ of fact rows divided by ``rows_per_salt``, plus one per hot key.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 1_000_000
 SALTS = 32
+#: Rows of a narrow table that are broadcast at most, some 100 MB.
+BROADCAST_ROWS = 1_000_000
+#: Rows that a task sorts at most where rows are dealt out by a key without hot values.
+ROWS_PER_TASK = 2_000_000
 
 _SALTS = "__salts"
 _SALT = "__salt"
@@ -59,3 +65,22 @@ def salted_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner",
                     .withColumn(_SALT, F.explode(spread))
                     .drop(_SALTS))
     return fact_salted.join(other_salted, [key, _SALT], how).drop(_SALT)
+
+
+def lookup_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
+    """``fact.join(other, key, how)`` for a narrow ``other`` that is cheap to count, such as a stored list of ids.
+
+    Up to ``BROADCAST_ROWS`` rows are broadcast, so ``fact`` is neither shuffled
+    nor sorted. More are joined with the hot keys split (:func:`salted_join`).
+    """
+    if other.count() <= BROADCAST_ROWS:
+        return fact.join(F.broadcast(other), key, how)
+    return salted_join(fact, other, key, how, hot=hot)
+
+
+def deal_by(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df``, of about ``rows`` rows, with each key's rows in one partition of ``ROWS_PER_TASK`` rows or so.
+
+    What a task sorts stays the same as the table grows. For keys with few rows each.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK)), key)

@@ -1,5 +1,6 @@
 
 from hybridrec.operators.activity import activity_quantiles, label_cohorts, split_by_activity, user_activity
+from hybridrec.operators import skew
 from hybridrec.operators.quality import latest_ratings
 from hybridrec.operators.quality import item_popularity_by_cohort
 from hybridrec.operators.skew import salted_join
@@ -80,3 +81,18 @@ def test_titles_that_end_in_any_white_space_are_reported(spark):
     from hybridrec.operators.quality import validate_catalog
     movies = spark.createDataFrame([(1, "A\u00a0", "War"), (2, "\u2003B", "War"), (3, "C D", "War"), (4, "E\n", "War")], "item_id long, title string, genres string")
     assert {(r.item_id, r.problem) for r in validate_catalog(movies).collect()} == {(i, "title_whitespace") for i in (1, 2, 4)}
+
+
+def test_cohorts_are_labelled_without_sorting_the_ratings(spark, monkeypatch):
+    ratings = fixtures.ratings(spark)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelled = label_cohorts(ratings, threshold=3)
+        plan = labelled._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        want = sorted(map(str, labelled.collect()))
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)  # as with too many heavy users to broadcast
+        assert sorted(map(str, label_cohorts(ratings, threshold=3).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
