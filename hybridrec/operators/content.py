@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators.activity import DEFAULT_THRESHOLD, cohort_rows
 from hybridrec.operators.similarity import similar_items
+from hybridrec.operators.skew import deal_by, lookup_join
 from hybridrec.session import materialize
 
 
 def in_catalog(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings rows whose item is in the catalog (a semi-join; columns unchanged)."""
-    return ratings.join(movies.select("item_id"), "item_id", "left_semi")
+    return lookup_join(ratings, movies.select("item_id"), "item_id", "left_semi")
 
 
 def best_rated(ratings: DataFrame, n: int) -> DataFrame:
@@ -79,7 +80,8 @@ def user_genre_profile(light_ratings: DataFrame, movies: DataFrame) -> DataFrame
     empty genres stay as empty pieces.  A light user has a bounded number of
     rows, so collecting them per user is bounded too.
     """
-    rows = (light_ratings.join(movies.where(F.col("genres").isNotNull()).select("item_id", "genres"), "item_id")
+    described = lookup_join(light_ratings, movies.where(F.col("genres").isNotNull()).select("item_id", "genres"), "item_id")
+    rows = (deal_by(described, "user_id", light_ratings.count())
             .select("user_id", F.struct(F.col("rating").isNull().alias("no_rating"), (-F.col("rating")).alias("neg"),
                                         "item_id", "genres").alias("entry")))
     grouped = rows.groupBy("user_id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))

@@ -1,5 +1,8 @@
+from pyspark.sql import functions as F
+
 from hybridrec.operators.activity import cohort_rows
 from hybridrec.operators.content import recommend_content, top_rated_per_user, user_genre_profile
+from hybridrec.operators.skew import ROWS_PER_TASK, deal_by
 from tests import fixtures
 
 
@@ -37,3 +40,11 @@ def test_genre_profile_best_rated_first(spark):
     got = {r.user_id: (r.profile, r.items_used) for r in user_genre_profile(light, fixtures.items(spark)).collect()}
     assert got[2] == ("Action|Sci-Fi|Drama|Action|Drama", 3)
     assert 6 not in got
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    rows = spark.createDataFrame([(k % 7, k) for k in range(100)], "user_id long, item_id long")
+    dealt = deal_by(rows, "user_id", 50 * ROWS_PER_TASK)
+    assert dealt.rdd.getNumPartitions() == 50
+    places = dealt.select("user_id", F.spark_partition_id().alias("at")).distinct()
+    assert dealt.count() == 100 and places.count() == 7
