@@ -14,7 +14,7 @@ from hybridrec.functions.ratings import is_half_step
 from hybridrec.operators.activity import DEFAULT_THRESHOLD, user_activity
 from hybridrec.operators.collaborative import ServedModel, dot, recommend_top
 from hybridrec.operators.content import best_rated, in_catalog, recommend_for_seeds
-from hybridrec.operators.hybrid import cohort_seeds
+from hybridrec.operators.hybrid import light_seeds
 from hybridrec.operators.similarity import nearest_by_rule
 from hybridrec.operators.skew import salted_join
 from hybridrec.operators.splits import holdout_split
@@ -56,7 +56,7 @@ def evaluate_ranking(ratings: DataFrame, movies: DataFrame, model: ServedModel,
     by_model = (with_scores(heavy.join(cutoffs, "user_id"), user_factors, item_factors)
                 .select(F.lit("ALS").alias("algo"), "user_id", _is_listed().alias("hit")))
 
-    seeds = cohort_seeds(labelled.where(F.col("split") == "train").drop("split"), activity, movies, n)
+    seeds = light_seeds(labelled.where(F.col("split") == "train").drop("split"), activity, movies, n)
     listed = recommend_for_seeds(seeds, movies, neighbors).select("user_id", "item_id").distinct()
     by_content = (light.join(listed.select("user_id").distinct(), "user_id", "left_semi")
                   .join(listed.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
@@ -96,7 +96,7 @@ def compare_neighbour_rules(ratings: DataFrame, movies: DataFrame, n: int = 5, t
     of the user's list, the ranks at which the other rule gives another item,
     and those at which it gives the seed back.
     """
-    seeds = cohort_seeds(ratings, materialize(user_activity(ratings, threshold)), movies, n)
+    seeds = light_seeds(ratings, materialize(user_activity(ratings, threshold)), movies, n)
     lists = seeds.join(nearest_by_rule(movies, seeds), "item_id")
     return lists.groupBy("user_id").agg(F.count("*").alias("recommendations"),
                                         F.count_if(F.col("other_id") != F.col("first_dropped_id")).alias("changed"),

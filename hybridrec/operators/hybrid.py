@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hybridrec import schemas
-from hybridrec.operators.activity import DEFAULT_THRESHOLD, user_activity
+from hybridrec.operators.activity import DEFAULT_THRESHOLD, label_cohorts, user_activity
 from hybridrec.operators.collaborative import recommend_top
 from hybridrec.operators.content import best_rated, in_catalog, recommend_for_seeds
 from hybridrec.operators.requests import parse_requests
-from hybridrec.operators.skew import hot_keys, salted_join
+from hybridrec.operators.skew import deal_by
 from hybridrec.session import materialize
 from hybridrec.sources.stored_lists import user_bucket
 
@@ -32,15 +32,15 @@ def als_lists(model: ALSModel, users: DataFrame, movies: DataFrame, n: int) -> D
                     F.col("score").cast("double").alias("rating"), "title", "genres"))
 
 
-def cohort_seeds(ratings: DataFrame, activity: DataFrame, movies: DataFrame, n: int, cohort: str = "light") -> DataFrame:
-    """``user_id, rank, item_id``: the ``n`` best-rated catalog items of every user in ``cohort``, stored.
+def light_seeds(ratings: DataFrame, activity: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    """``user_id, rank, item_id``: the ``n`` best-rated catalog items of every light user, stored.
 
-    ``activity`` has each user's ``ratings`` and ``cohort``; ``ratings`` may hold only some of those rows.
+    ``activity`` has the ``ratings`` and ``cohort`` of all these users; ``ratings`` may hold only some of their rows.
     """
-    users = activity.where(F.col("cohort") == cohort).select("user_id")
-    # a shared account's rows are spread even where they are only dropped here
-    rows = salted_join(ratings, users, "user_id", "left_semi", hot=hot_keys(activity, "user_id", count_col="ratings"))
-    return materialize(best_rated(in_catalog(rows, movies), n).select("user_id", "rank", "item_id"))
+    light = label_cohorts(ratings, activity=activity).where(F.col("cohort") == "light").drop("cohort")
+    rows = activity.where(F.col("cohort") == "light").agg(F.coalesce(F.sum("ratings"), F.lit(0))).first()[0]
+    dealt = deal_by(in_catalog(light, movies).select("user_id", "item_id", "rating"), "user_id", rows)
+    return materialize(best_rated(dealt, n).select("user_id", "rank", "item_id"))
 
 
 def serving_state(ratings: DataFrame, movies: DataFrame, n: int,
@@ -53,7 +53,7 @@ def serving_state(ratings: DataFrame, movies: DataFrame, n: int,
     requests from them.
     """
     activity = materialize(user_activity(ratings, threshold))
-    return activity, cohort_seeds(ratings, activity, movies, n)
+    return activity, light_seeds(ratings, activity, movies, n)
 
 
 def lists_from_state(activity: DataFrame, seeds: DataFrame, movies: DataFrame, model: ALSModel, n: int,
