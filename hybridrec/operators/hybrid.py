@@ -134,16 +134,14 @@ def lookup_recommendations(stored: DataFrame, requests: DataFrame, n: int = 5) -
 
 
 def changed_users(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Users whose multiset of ``(item_id, rating, ts)`` rows differs between two ratings tables."""
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("user_id", "item_id", "rating", "ts").agg(F.count(F.lit(1)).alias(name))
+    """Users whose multiset of ``(item_id, rating, ts)`` rows differs between two ratings tables.
+
+    Rows of one table count up and those of the other down, so what is in both
+    leaves zero. That takes one hash aggregate, without sorting or joining the tables.
+    """
     keys = ["user_id", "item_id", "rating", "ts"]
-    b, a = counted(before, "n_before"), counted(after, "n_after")
-    cond = [b[k].eqNullSafe(a[k]) for k in keys]
-    joined = b.join(a, cond, "full_outer")
-    uid = F.coalesce(b["user_id"], a["user_id"])
-    differs = ~F.coalesce(b["n_before"], F.lit(0)).eqNullSafe(F.coalesce(a["n_after"], F.lit(0)))
-    return joined.where(differs).select(uid.alias("user_id")).distinct()
+    both = before.select(*keys, F.lit(-1).alias("n")).unionByName(after.select(*keys, F.lit(1).alias("n")))
+    return both.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0).select("user_id").distinct()
 
 
 def refresh_recommendations(merged: DataFrame, changed: DataFrame, movies: DataFrame, model: ALSModel,

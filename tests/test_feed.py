@@ -1,6 +1,6 @@
 import datetime
 
-from hybridrec.operators import feed, uploads
+from hybridrec.operators import feed, hybrid, uploads
 from tests import fixtures
 
 FEED_SCHEMA = ("event_id long, user_id long, item_id long, action string, rating double, "
@@ -94,3 +94,11 @@ def test_hourly_counts_lateness_boundary(spark):
     got = {(r.item_id, r.window_start): (r.rate_events, r.mean_rating)
            for r in hourly_item_counts(events).collect()}
     assert got == {(5, h): (3, 3.0), (5, h + datetime.timedelta(hours=1)): (1, 3.0)}
+
+
+def test_changed_users_are_found_without_joining_the_tables(spark):
+    before = [(1, 1, 3.0, 5), (1, 1, 3.0, 5), (2, 1, None, None), (3, 1, 4.0, 5), (4, 1, 4.0, 5), (6, 1, 1.0, 1), (6, 2, 2.0, 1)]
+    after = [(1, 1, 3.0, 5), (2, 1, None, None), (3, 1, 4.0, None), (5, 1, 4.0, 5), (6, 2, 2.0, 1), (6, 1, 1.0, 1)]
+    changed = hybrid.changed_users(*(spark.createDataFrame(rows, fixtures.RATINGS_SCHEMA) for rows in (before, after)))
+    assert sorted(r.user_id for r in changed.collect()) == [1, 3, 4, 5]
+    assert "Join" not in changed._jdf.queryExecution().executedPlan().toString()
