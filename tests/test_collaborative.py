@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hybridrec.operators.collaborative import block_count, IdIndex, fit_als, recommend_top, rmse, score_pairs
-from hybridrec.operators.tuning import tune_als
+from hybridrec.operators.tuning import tune_als, tuning_blocks
 from hybridrec.plans import model_jobs
 from hybridrec.sources.model_store import load_model, model_factors, publish_model
 from tests import fixtures
@@ -176,3 +176,8 @@ def test_trained_model_serves_ids_beyond_32_bits_at_any_rank(spark):
 
 def test_fits_get_more_blocks_as_the_input_grows():
     assert [block_count(n) for n in (0, 10**6, 10**8, 10**10)] == [10, 10, 100, 1000]
+
+
+def test_fits_that_run_at_once_get_fewer_blocks_each():
+    assert [tuning_blocks(rows) for rows in (1_000, 2_450_000, 10**8)] == [4, 4, 25]
+    assert all(tuning_blocks(rows) < block_count(rows) for rows in (1_000, 10**6, 10**9))
