@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hybridrec.functions.ids import fits_int32
+from hybridrec.operators.factor_search import best_items
 from hybridrec.operators.skew import salted_join
 from hybridrec.session import work_root
 
@@ -166,26 +167,18 @@ def rmse(scored: DataFrame, label: str = "rating", prediction: str = "prediction
 def recommend_top(model: ALSModel | ServedModel, n: int, users: DataFrame | None = None) -> DataFrame:
     """Top ``n`` items by score per user: ``user_id, rank, item_id, score``.
 
-    Uses the model's blocked scoring (user and item factor blocks, per-block
-    top-n merged by a bounded aggregator), so no user's full score list is
-    ever materialized.  ``users`` (``user_id``) limits it to those users;
-    ids the model cannot hold are skipped.
+    Exact, with few pairs scored (:func:`factor_search.best_items`), so no
+    user's full score list is ever materialized. Equal scores go by item id.
+    ``users`` (``user_id``) limits it to those users; ids the model cannot
+    hold are skipped.
     """
     if isinstance(model, ServedModel):
         wanted = None if users is None else model.users.encode(users.select("user_id"))
         return model.items.restore(model.users.restore(recommend_top(model.model, n, wanted)))
-    if users is None:
-        nested = model.recommendForAllUsers(n)
-    else:
-        subset = (users.where(fits_int32(F.col("user_id")))
-                  .select(F.col("user_id").cast("int").alias(model.getUserCol())))
-        nested = model.recommendForUserSubset(subset, n)
-    ranked = nested.select(F.col(model.getUserCol()).alias("user_id"),
-                           F.posexplode("recommendations").alias("pos", "rec"))
-    return ranked.select(F.col("user_id").cast("bigint").alias("user_id"),
-                         (F.col("pos") + 1).cast("int").alias("rank"),
-                         F.col(f"rec.{model.getItemCol()}").cast("bigint").alias("item_id"),
-                         F.col("rec.rating").alias("score"))
+    chosen = model.userFactors
+    if users is not None:
+        chosen = chosen.join(users.where(fits_int32(F.col("user_id"))).select(F.col("user_id").cast("int").alias("id")), "id", "left_semi")
+    return best_items(chosen, model.itemFactors, n)
 
 
 def predict_ratings(model: ALSModel, pairs: DataFrame) -> DataFrame:

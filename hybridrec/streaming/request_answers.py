@@ -23,7 +23,7 @@ from hybridrec.operators import hybrid
 from hybridrec.operators.activity import DEFAULT_THRESHOLD
 from hybridrec.operators.requests import parse_requests
 from hybridrec.operators.similarity import similar_items
-from hybridrec.session import materialize
+from hybridrec.session import materialize, work_scope
 from hybridrec.sources.stored_lists import user_bucket
 from hybridrec.sources.tables import write_table
 from hybridrec.streaming.runner import start, write_batch
@@ -57,8 +57,9 @@ def start_request_answers(request_stream: DataFrame, ratings: DataFrame, movies:
         users = activity.where(F.col("user_bucket").isin(buckets)).drop("user_bucket")
         their_seeds = seeds.where(F.col("user_bucket").isin(buckets)).drop("user_bucket")
         known = batch.join(users.select("user_id"), "user_id", "left_semi")
-        write_batch(hybrid.answer_requests(known, users, their_seeds, movies, model, n, neighbors),
-                    f"{output}/answers", batch_id)
+        with work_scope(spark):
+            write_batch(hybrid.answer_requests(known, users, their_seeds, movies, model, n, neighbors),
+                        f"{output}/answers", batch_id)
 
     return start(pairs.writeStream.foreachBatch(answer), checkpoint, trigger)
 
