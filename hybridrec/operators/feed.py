@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hybridrec.functions.ratings import cohort, is_half_step
-from hybridrec.operators.quality import latest_ratings
 from hybridrec.session import materialize
 
 PAIR = ["user_id", "item_id"]
@@ -34,14 +33,14 @@ def feed_problems(feed: DataFrame) -> DataFrame:
     Reasons: missing_rating, off_scale, unknown_action, and independently
     arrived_before_event.  Copies of an event count once.
     """
-    events = feed.dropDuplicates(["event_id"])
     rate = F.col("action") == "rate"
     validity = (F.when(rate & F.col("rating").isNull(), F.lit("missing_rating"))
                 .when(rate & ~is_half_step(F.col("rating")), F.lit("off_scale"))
                 .when(~F.coalesce(F.col("action").isin("rate", "remove"), F.lit(False)), F.lit("unknown_action")))
     timing = F.when(F.col("arrival_time") < F.col("event_time"), F.lit("arrived_before_event"))
-    reasons = F.array_compact(F.array(validity, timing))
-    return events.select("event_id", F.explode(reasons).alias("reason"), "user_id", "item_id", "action",
+    # copies have the same problems, so only events with one have to be told apart
+    events = feed.withColumn("reasons", F.array_compact(F.array(validity, timing))).where(F.size("reasons") > 0).dropDuplicates(["event_id"])
+    return events.select("event_id", F.explode("reasons").alias("reason"), "user_id", "item_id", "action",
                          "rating", "event_time", "arrival_time", "source")
 
 
@@ -66,15 +65,12 @@ def apply_events(snapshot: DataFrame, events: DataFrame) -> DataFrame:
 
     ``events`` is a per-pair latest-event table (see :func:`latest_events`).
     """
-    base = latest_ratings(snapshot)
-    decided = events.select(*PAIR, F.col("action").alias("e_action"), F.col("rating").alias("e_rating"),
-                            F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("bigint").alias("e_ts"))
-    joined = base.join(decided, PAIR, "full_outer")
-    from_feed = F.col("e_action").isNotNull()
-    return (joined.where(~from_feed | (F.col("e_action") == "rate"))
-            .select(*PAIR,
-                    F.when(from_feed, F.col("e_rating")).otherwise(F.col("rating")).alias("rating"),
-                    F.when(from_feed, F.col("e_ts")).otherwise(F.col("ts")).alias("ts")))
+    decided = events.select(*PAIR, F.lit(True).alias("decided"), F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("bigint").alias("ts"),
+                            "rating", (F.col("action") == "remove").alias("removed"))
+    rows = snapshot.select(*PAIR, F.lit(False).alias("decided"), "ts", "rating", F.lit(False).alias("removed")).unionByName(decided)
+    # A deciding event comes before any snapshot row, and of these the latest counts, ties going to the larger rating.
+    last = rows.groupBy(*PAIR).agg(F.max(F.struct("decided", "ts", "rating", "removed")).alias("last"))
+    return last.where(~F.col("last.removed")).select(*PAIR, "last.rating", "last.ts")
 
 
 def merge_feed(snapshot: DataFrame, feed: DataFrame) -> DataFrame:

@@ -29,10 +29,9 @@ EVENTS_SCHEMA = T.StructType([
 
 def _process(output: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        events = batch.dropDuplicates(["event_id"])
-        invalid = feed.feed_problems(events).where(F.col("reason") != "arrived_before_event")
+        invalid = feed.feed_problems(batch).where(F.col("reason") != "arrived_before_event")
         write_batch(invalid, f"{output}/quarantine", batch_id)
-        write_batch(feed.latest_events(events), f"{output}/events", batch_id)
+        write_batch(feed.latest_events(batch), f"{output}/events", batch_id)
     return process
 
 

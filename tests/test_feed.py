@@ -50,6 +50,17 @@ def test_feed_problems_one_row_per_event_and_reason(spark):
                    (3, "arrived_before_event"), (4, "unknown_action")]
 
 
+def test_merging_and_checking_the_feed_sort_no_more_than_they_need(spark):
+    snapshot = spark.createDataFrame([(1, 10, 3.0, 5), (1, 10, 4.0, 5), (1, 10, 5.0, None)], fixtures.RATINGS_SCHEMA)
+    events = _feed(spark, [(1, 2, 20, "rate", 2.0, _t(1), _t(1))])
+    merged = feed.merge_feed(snapshot, events)
+    assert sorted((r.user_id, r.item_id, r.rating) for r in merged.collect()) == [(1, 10, 4.0), (2, 20, 2.0)]
+    assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
+    # events without a problem are left out before copies are looked for
+    plan = feed.feed_problems(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan[plan.index("Aggregate"):]
+
+
 def test_cohort_transitions_count_rows_on_both_sides(spark):
     before = spark.createDataFrame([(1, i, 3.0, 0) for i in range(3)] + [(2, 1, 3.0, 0)], fixtures.RATINGS_SCHEMA)
     after = spark.createDataFrame([(1, 0, 3.0, 0)] + [(2, i, 3.0, 0) for i in range(3)] + [(3, 1, 1.0, 0)] * 3,
