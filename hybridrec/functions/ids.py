@@ -29,7 +29,9 @@ def parse_id(col: Column) -> Column:
     """Text to a 64-bit id, or null when the text is not a valid id."""
     text = trim_ascii(col)
     digits = F.regexp_extract(text, "^([0-9]+)(\\.0+)?\\z", 1)
-    return F.when(text.rlike("^[0-9]+(\\.0+)?\\z"), digits.try_cast("bigint"))
+    # most ids are written just as Spark writes them, and patterns take far longer than that comparison
+    plain = col.try_cast("bigint")
+    return F.when((plain >= 0) & (plain.cast("string") == col), plain).when(text.rlike("^[0-9]+(\\.0+)?\\z"), digits.try_cast("bigint"))
 
 
 def parse_rating(col: Column) -> Column:

@@ -17,6 +17,13 @@ def test_parse_id_accepts_digits_and_integral_decimals(spark):
     assert got == [17, 17, 17, 17, 17, 42, 9223372036854775807]
 
 
+def test_parse_id_tries_patterns_only_on_ids_not_written_plainly(spark):
+    ids = spark.createDataFrame([("17",), ("+17",), ("-17",), ("017",)], "v string").select(parse_id(F.col("v")).alias("id"))
+    assert [r.id for r in ids.collect()] == [17, None, None, 17]
+    plan = ids._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.index("try_cast") < plan.index("rlike")
+
+
 def test_parse_id_rejects_everything_else(spark):
     bad = ["", " ", "17.5", "-3", "+3", "n/a", "NULL", "-", "１７", "1e3", "17.", ".0", "9223372036854775808", None]
     assert _one_col(spark, bad, parse_id) == [None] * len(bad)
