refresh_changed_recommendations: find changed users from the merge

Symptom: After merging the feed, the job read all ratings and all merged ratings again, and shuffled both, only to find the users whose rows differ.
Evidence: Over 10.6 million ratings and 1.3 million feed events, that comparison read 21.2 of 59.9 million rows and wrote 353 of 821 MB of shuffle. 9.4 of 10.5 million merged rows were the same as before.
Fix: The merge notes which pairs it touched and what they held before. Only those are compared, so the ratings are read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1578 -> 1276 s, shuffle 8.85 -> 5.83 GB, spill 0.01 -> 0.01 GB, read 4.11 -> 3.73 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 6950 -> 5548 s, shuffle 54.99 -> 36.39 GB, spill 13.04 -> 0.29 GB, read 27.05 -> 24.04 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 990 -> 990 MB; with hot keys, at 1 GB of input CPU 1553 -> 1118 s, shuffle 6.94 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.14 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -60,22 +60,48 @@ def combine_latest(*parts: DataFrame) -> DataFrame:
     return latest.select(*PAIR, "e.event_time", "e.event_id", "e.action", "e.rating")
 
 
-def apply_events(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+def apply_events(snapshot: DataFrame, events: DataFrame, track: bool = False) -> DataFrame:
     """The merged ratings: one row per pair that exists after applying the deciding events.
 
-    ``events`` is a per-pair latest-event table (see :func:`latest_events`).
+    ``events`` is a per-pair latest-event table (see :func:`latest_events`). With ``track``,
+    removed pairs have a row too, and more columns say what became of each pair: store this
+    table, and :func:`merged_rows` and :func:`touched_rows` tell both states from it.
     """
     decided = events.select(*PAIR, F.lit(True).alias("decided"), F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("bigint").alias("ts"),
                             "rating", (F.col("action") == "remove").alias("removed"))
     rows = snapshot.select(*PAIR, F.lit(False).alias("decided"), "ts", "rating", F.lit(False).alias("removed")).unionByName(decided)
     # A deciding event comes before any snapshot row, and of these the latest counts, ties going to the larger rating.
-    last = rows.groupBy(*PAIR).agg(F.max(F.struct("decided", "ts", "rating", "removed")).alias("last"))
-    return last.where(~F.col("last.removed")).select(*PAIR, "last.rating", "last.ts")
+    last = F.max(F.struct("decided", "ts", "rating", "removed")).alias("last")
+    if not track:
+        return rows.groupBy(*PAIR).agg(last).where(~F.col("last.removed")).select(*PAIR, "last.rating", "last.ts")
+    earlier = ~F.col("decided")
+    pairs = rows.groupBy(*PAIR).agg(last, F.count_if(earlier).alias("rows_before"), F.max(F.when(earlier, F.col("rating"))).alias("rating_before"),
+                                    F.max(F.when(earlier, F.col("ts"))).alias("ts_before"))
+    touched = F.col("last.decided") | (F.col("rows_before") > 1)
+    return pairs.select(*PAIR, "last.rating", "last.ts", "last.removed", touched.alias("touched"), "rows_before",
+                        *(F.when(touched, F.col(c)).alias(c) for c in ("rating_before", "ts_before")))
 
 
-def merge_feed(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert the whole feed into the snapshot (batch form of the streaming merge)."""
-    return apply_events(snapshot, latest_events(feed))
+def merged_rows(tracked: DataFrame) -> DataFrame:
+    """The merged ratings in a tracked merge (:func:`apply_events`)."""
+    return tracked.where(~F.col("removed")).select(*PAIR, "rating", "ts")
+
+
+def touched_rows(tracked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ratings before and after a tracked merge, without the rows that it left alone.
+
+    Those are in both tables, so the same users differ as in the whole tables. A pair
+    that had several rows has one at most now. It differs whatever they were, so one of
+    its earlier rows stands for it.
+    """
+    touched = materialize(tracked.where("touched").drop("touched"), "touched-pairs")
+    before = touched.where("rows_before > 0").select(*PAIR, F.col("rating_before").alias("rating"), F.col("ts_before").alias("ts"))
+    return before, merged_rows(touched.where("rows_before <= 1"))
+
+
+def merge_feed(snapshot: DataFrame, feed: DataFrame, track: bool = False) -> DataFrame:
+    """Upsert the whole feed into the snapshot (batch form of the streaming merge). ``track`` is that of :func:`apply_events`."""
+    return apply_events(snapshot, latest_events(feed), track)
 
 
 def cohort_transitions(before: DataFrame, after: DataFrame, threshold: int = 200) -> DataFrame:

@@ -80,9 +80,10 @@ def refresh_changed_recommendations(spark: SparkSession, tables_dir: str, stored
     ratings = read_table(spark, tables_dir, "ratings")
     movies = read_table(spark, tables_dir, "movies")
     merged_dir = new_work_dir(spark, "merged-ratings")
-    write_table(feed.merge_feed(ratings, read_table(spark, tables_dir, "rating_feed")), merged_dir)
-    merged = spark.read.parquet(merged_dir)
-    changed = materialize(hybrid.changed_users(ratings, merged), "changed-users")
+    write_table(feed.merge_feed(ratings, read_table(spark, tables_dir, "rating_feed"), track=True), merged_dir)
+    tracked = spark.read.parquet(merged_dir)
+    changed = materialize(hybrid.changed_users(*feed.touched_rows(tracked)), "changed-users")
+    merged = feed.merged_rows(tracked)
     fresh = hybrid.refresh_recommendations(merged, changed, movies, stored_model(spark, tables_dir), n, threshold, nearest_items(spark, movies))
     fresh_dir = new_work_dir(spark, "refreshed-lists")
     write_table(fresh, fresh_dir)

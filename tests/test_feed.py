@@ -113,3 +113,27 @@ def test_changed_users_are_found_without_joining_the_tables(spark):
     changed = hybrid.changed_users(*(spark.createDataFrame(rows, fixtures.RATINGS_SCHEMA) for rows in (before, after)))
     assert sorted(r.user_id for r in changed.collect()) == [1, 3, 4, 5]
     assert "Join" not in changed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_tracked_merge_tells_both_states_from_one_reading(spark):
+    ts = int(_t(1).replace(tzinfo=datetime.timezone.utc).timestamp())
+    snapshot = spark.createDataFrame([
+        (1, 1, 3.0, 5), (1, 2, None, None),                   # left alone
+        (2, 1, 3.0, 5), (2, 1, 3.0, 5),                       # a repeated row goes
+        (3, 1, 2.0, ts),                                      # rated again, the same way
+        (4, 1, 2.0, ts), (4, 1, 1.0, 1),                      # the same, but an older row goes
+        (5, 1, 2.0, None),                                    # given a time
+        (6, 1, 2.0, 5), (6, 2, 2.0, 5),                       # one item removed
+        (7, 1, 2.0, 5),                                       # the only item removed
+        (8, None, 1.0, 5), (8, None, 2.0, None),              # repeats without an item
+        (9, 1, None, 7), (9, 2, None, None)], fixtures.RATINGS_SCHEMA)
+    events = _feed(spark, [(u, u, i, a, r, _t(1), _t(2)) for u, i, a, r in [
+        (3, 1, "rate", 2.0), (4, 1, "rate", 2.0), (5, 1, "rate", 2.0), (6, 1, "remove", 4.0), (7, 1, "remove", None),
+        (9, 3, "remove", None), (10, 1, "rate", 5.0), (11, 1, "remove", None), (1, 1, "rate", 7.0)]])
+    merged, tracked = feed.merge_feed(snapshot, events), feed.merge_feed(snapshot, events, track=True)
+    assert feed.merged_rows(tracked).exceptAll(merged).count() == merged.exceptAll(feed.merged_rows(tracked)).count() == 0
+    changed = [sorted(r.user_id for r in hybrid.changed_users(*tables).collect())
+               for tables in ((snapshot, merged), feed.touched_rows(tracked))]
+    assert changed == [[2, 4, 5, 6, 7, 8, 10]] * 2
+    nothing = feed.merge_feed(snapshot.limit(0), events.limit(0), track=True)
+    assert hybrid.changed_users(*feed.touched_rows(nothing)).count() == 0
