user_genre_profile: look up genres after the shuffle

Symptom: The job shuffled twice as many bytes as it read.
Evidence: Over 10.6 million ratings (80 MB), 155 of 157 MB of shuffle were the light users' ratings dealt out by user. Each of these rows carried the genres text of its item.
Fix: Rows are dealt out with user, item and rating only, and get their genres afterwards from the catalog, which was broadcast before, too. A catalog of over a million items is still joined first, as that join shuffles rows by item.
Effect: at 1 GB of input CPU 357 -> 331 s, shuffle 1.58 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1096 -> 1073 s, shuffle 9.46 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 473 -> 367 MB; with hot keys, at 1 GB of input CPU 359 -> 308 s, shuffle 1.25 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators.activity import DEFAULT_THRESHOLD, cohort_rows
 from hybridrec.operators.similarity import similar_items
-from hybridrec.operators.skew import deal_by, lookup_join
+from hybridrec.operators.skew import can_broadcast, deal_by, lookup_join
 from hybridrec.session import materialize
 
 
@@ -80,10 +80,15 @@ def user_genre_profile(light_ratings: DataFrame, movies: DataFrame) -> DataFrame
     empty genres stay as empty pieces.  A light user has a bounded number of
     rows, so collecting them per user is bounded too.
     """
-    described = lookup_join(light_ratings, movies.where(F.col("genres").isNotNull()).select("item_id", "genres"), "item_id")
-    rows = (deal_by(described, "user_id", light_ratings.count())
-            .select("user_id", F.struct(F.col("rating").isNull().alias("no_rating"), (-F.col("rating")).alias("neg"),
-                                        "item_id", "genres").alias("entry")))
+    genres = movies.where(F.col("genres").isNotNull()).select("item_id", "genres")
+    light, count = light_ratings.select("user_id", "item_id", "rating"), light_ratings.count()
+    if can_broadcast(genres):
+        # Each task can look up its rows' genres, which are longer than the rest of a row and needn't be shuffled then.
+        described = lookup_join(deal_by(light, "user_id", count), genres, "item_id")
+    else:
+        described = deal_by(lookup_join(light, genres, "item_id"), "user_id", count)
+    rows = described.select("user_id", F.struct(F.col("rating").isNull().alias("no_rating"), (-F.col("rating")).alias("neg"),
+                                                "item_id", "genres").alias("entry"))
     grouped = rows.groupBy("user_id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     return grouped.select(
         "user_id",

@@ -67,13 +67,18 @@ def salted_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner",
     return fact_salted.join(other_salted, [key, _SALT], how).drop(_SALT)
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a narrow table that is cheap to count has few enough rows for every executor to hold."""
+    return table.count() <= BROADCAST_ROWS
+
+
 def lookup_join(fact: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
     """``fact.join(other, key, how)`` for a narrow ``other`` that is cheap to count, such as a stored list of ids.
 
     Up to ``BROADCAST_ROWS`` rows are broadcast, so ``fact`` is neither shuffled
     nor sorted. More are joined with the hot keys split (:func:`salted_join`).
     """
-    if other.count() <= BROADCAST_ROWS:
+    if can_broadcast(other):
         return fact.join(F.broadcast(other), key, how)
     return salted_join(fact, other, key, how, hot=hot)
 

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from hybridrec.operators import content, skew
 from hybridrec.operators.activity import cohort_rows
 from hybridrec.operators.content import recommend_content, top_rated_per_user, user_genre_profile
 from hybridrec.operators.skew import ROWS_PER_TASK, deal_by
@@ -42,6 +43,20 @@ def test_genre_profile_best_rated_first(spark):
     assert 6 not in got
 
 
+def test_genre_profile_deals_out_rows_without_their_genres(spark, monkeypatch):
+    # repeats, null ratings, an item without genres, one not in the catalog and a null item
+    light = spark.createDataFrame([(1, 4, None, 1), (1, 1, 3.0, 1), (1, 1, 3.0, 1), (1, 5, 4.0, None), (2, 8, 5.0, 1), (2, 99, 5.0, 1),
+                                   (3, None, 2.0, 1), (3, 9, 2.0, 1), (3, 4, 2.0, 1)], fixtures.RATINGS_SCHEMA)
+    items = fixtures.items(spark).unionByName(spark.createDataFrame([(9, "Hotel", "")], fixtures.ITEMS_SCHEMA))
+    dealt = []
+    monkeypatch.setattr(content, "deal_by", lambda df, key, rows: dealt.append(df.columns) or deal_by(df, key, rows))
+    want = {1: ("Drama|Film-Noir|Action|Sci-Fi|Action|Sci-Fi|Drama", 4), 3: ("Drama|", 2)}
+    assert {r.user_id: (r.profile, r.items_used) for r in user_genre_profile(light, items).collect()} == want
+    assert dealt == [["user_id", "item_id", "rating"]]
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)  # as with a catalog too large to broadcast
+    assert {r.user_id: (r.profile, r.items_used) for r in user_genre_profile(light, items).collect()} == want
+
+
 def test_more_rows_are_dealt_to_more_tasks(spark):
     rows = spark.createDataFrame([(k % 7, k) for k in range(100)], "user_id long, item_id long")
     dealt = deal_by(rows, "user_id", 50 * ROWS_PER_TASK)
