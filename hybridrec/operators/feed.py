refresh_changed_recommendations: sort narrower rows in the merge

Symptom: Since the merge notes what it touched, its first tasks sorted wider rows and became the largest of the job.
Evidence: The plan added a column to every row only to count the earlier ones. Over 53.2 million ratings such a task took 805 MB, the plain merge 738 MB.
Fix: The rows are counted by an expression that needs no column of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1578 -> 1276 s, shuffle 8.85 -> 5.83 GB, spill 0.01 -> 0.01 GB, read 4.11 -> 3.73 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 6950 -> 5548 s, shuffle 54.99 -> 36.39 GB, spill 13.04 -> 0.29 GB, read 27.05 -> 24.04 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 990 -> 990 MB; with hot keys, at 1 GB of input CPU 1553 -> 1118 s, shuffle 6.94 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.14 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -75,7 +75,7 @@ def apply_events(snapshot: DataFrame, events: DataFrame, track: bool = False) ->
     if not track:
         return rows.groupBy(*PAIR).agg(last).where(~F.col("last.removed")).select(*PAIR, "last.rating", "last.ts")
     earlier = ~F.col("decided")
-    pairs = rows.groupBy(*PAIR).agg(last, F.count_if(earlier).alias("rows_before"), F.max(F.when(earlier, F.col("rating"))).alias("rating_before"),
+    pairs = rows.groupBy(*PAIR).agg(last, F.count(F.when(earlier, True)).alias("rows_before"), F.max(F.when(earlier, F.col("rating"))).alias("rating_before"),
                                     F.max(F.when(earlier, F.col("ts"))).alias("ts_before"))
     touched = F.col("last.decided") | (F.col("rows_before") > 1)
     return pairs.select(*PAIR, "last.rating", "last.ts", "last.removed", touched.alias("touched"), "rows_before",
